@@ -74,6 +74,8 @@ def domain_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     checked = [(c, domain_violation(c)) for c in spec.columns]
     checked = [(c, v) for c, v in checked if v is not None and c.name in df.columns]
     aliases = [(f"{spec.name}.{c.name}", f"_bad_{i}") for i, (c, _) in enumerate(checked)]
+    if not checked:
+        return df.sparkSession.createDataFrame([], "column_name string, violations bigint")
     one = df.agg(
         *[
             F.count_if(F.col(c.name).isNotNull() & v).alias(a)

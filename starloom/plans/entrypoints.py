@@ -10,11 +10,15 @@ raw tables in the same plan; a stored star can be read with
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import checks, normalized, star_reports
+from starloom.plans import checks, load, normalized, rental, star_reports
 from starloom.plans.rental import DEFAULT_AS_OF, Star, build_star_frames
 from starloom.sources.raw import Sources, read_sources
+from starloom.sources.specs import DIM_STORE
+from starloom.sources.store import VersionedTable, warehouse_root
 
 
 def sources(spark: SparkSession, base_dir: str) -> Sources:
@@ -294,3 +298,50 @@ def check_column_domains(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.profile_sources(sources(spark, base_dir))
+
+
+# --------------------------------------------------------------------------- loads into stored tables
+# Stored tables go under the session's checkpoint folder (spark.checkpoint.dir),
+# in a folder derived from the source path.
+
+#: Cut-over between the first and the second load of the incremental jobs.
+FIRST_LOAD_BEFORE = dt.datetime(2001, 1, 1)
+FIRST_LOAD_AS_OF = dt.date(2001, 1, 1)
+
+
+def build_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = warehouse_root(spark, "star", base_dir)
+    return load.build_star(spark, sources(spark, base_dir), root, DEFAULT_AS_OF)
+
+
+def reload_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = sources(spark, base_dir)
+    root = warehouse_root(spark, "reload", base_dir)
+    table = VersionedTable(spark, f"{root}/dim_store")
+    fresh = rental.dim_store(src.stores, src.addresses, src.cities, src.countries, src.staff, DEFAULT_AS_OF)
+    table.commit(DIM_STORE.conform(fresh))
+    stored = load.reload_table(table, fresh, DIM_STORE)
+    return stored.select("store_key", "store_id", "city", "country", "start_date")
+
+
+def incremental_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = sources(spark, base_dir)
+    root = warehouse_root(spark, "incremental", base_dir)
+    load.incremental_fact_load(spark, src, root, arrived_before=FIRST_LOAD_BEFORE)
+    stored = load.incremental_fact_load(spark, src, root)
+    if stored is None:
+        stored = VersionedTable(spark, f"{root}/fact_sales").current()
+    return stored.select(
+        "payment_id", "sales_key", "date_key", "customer_key", "movie_key", "store_key", "sales_amount"
+    )
+
+
+def dim_customer_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = sources(spark, base_dir)
+    root = warehouse_root(spark, "customer-upsert", base_dir)
+    load.customer_upsert(spark, src, root, None, FIRST_LOAD_BEFORE, FIRST_LOAD_AS_OF)
+    stored = load.customer_upsert(spark, src, root, FIRST_LOAD_BEFORE, None, DEFAULT_AS_OF)
+    return stored.select(
+        "customer_key", "first_name", "last_name", "email", "city", "country", "active",
+        "start_date", "end_date",
+    )

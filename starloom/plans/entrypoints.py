@@ -345,3 +345,23 @@ def dim_customer_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
         "customer_key", "first_name", "last_name", "email", "city", "country", "active",
         "start_date", "end_date",
     )
+
+
+BUILD_STAR_SQL = rental.STAR_SQL + """
+SELECT 'dim_date' AS table_name, count(*) AS rows FROM dim_date
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'dim_movie', count(*) FROM dim_movie
+UNION ALL SELECT 'dim_store', count(*) FROM dim_store
+UNION ALL SELECT 'fact_sales', count(*) FROM facts
+"""
+
+RELOAD_TABLE_SQL = rental.STAR_SQL + "SELECT store_key, store_id, city, country, start_date FROM dim_store"
+
+DIM_CUSTOMER_UPSERT_SQL = rental.STAR_SQL + """
+SELECT d.customer_key, d.first_name, d.last_name, d.email, d.city, d.country, d.active,
+       CASE WHEN c.last_update < TIMESTAMP '2001-01-01' THEN DATE '2001-01-01'
+            ELSE DATE '2003-04-01' END AS start_date,
+       CASE WHEN c.last_update < TIMESTAMP '2001-01-01' THEN DATE '2001-01-01'
+            ELSE DATE '2003-04-01' END AS end_date
+FROM dim_customer d JOIN customers c ON c.customer_id = d.customer_id
+"""

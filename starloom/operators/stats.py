@@ -51,23 +51,6 @@ def exact_median_by_group(df: DataFrame, group_by: list[str], value: str) -> Dat
     return mid.select(*group_by, ((F.col("_a") + F.col("_b")) / 2).alias("median"))
 
 
-def _misra_gries(batches, key: str, counters: int):
-    """Per-task Misra-Gries summary of ``key``: at most ``counters`` (key, count) rows."""
-    summary = pd.Series(dtype="int64")
-    for pdf in batches:
-        counts = pdf[key].dropna().value_counts()
-        summary = summary.add(counts, fill_value=0).astype("int64")
-        if len(summary) > counters:
-            # Subtracting the (counters+1)-th largest count keeps at most
-            # ``counters`` positive counters and loses at most that much per key.
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary - cut
-            summary = summary[summary > 0]
-    yield pd.DataFrame(
-        {key: summary.index.to_numpy(dtype="int64"), "_count": summary.to_numpy(dtype="int64")}
-    )
-
-
 def heavy_hitters(
     df: DataFrame, key: str, support: float, counters: int = 2000
 ) -> DataFrame:
@@ -87,9 +70,25 @@ def heavy_hitters(
             T.StructField("_count", T.LongType(), False),
         ]
     )
-    summaries = df.select(F.col(key).cast("long").alias(key)).mapInPandas(
-        lambda it: _misra_gries(it, key, counters), schema
-    )
+
+    # Defined here so that it is shipped to the executors with the job.
+    def misra_gries(batches):
+        """Per-task summary: at most ``counters`` (key, count) rows."""
+        summary = pd.Series(dtype="int64")
+        for pdf in batches:
+            counts = pdf[key].dropna().value_counts()
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > counters:
+                # Subtracting the (counters+1)-th largest count keeps at most
+                # ``counters`` positive counters and loses at most that much per key.
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary - cut
+                summary = summary[summary > 0]
+        yield pd.DataFrame(
+            {key: summary.index.to_numpy(dtype="int64"), "_count": summary.to_numpy(dtype="int64")}
+        )
+
+    summaries = df.select(F.col(key).cast("long").alias(key)).mapInPandas(misra_gries, schema)
     merged = summaries.groupBy(key).agg(F.sum("_count").alias("_est"))
     total = df.agg(F.count(F.lit(1))).scalar()
     threshold = F.lit(support - eps) * total

@@ -94,3 +94,50 @@ class VersionedTable:
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         return version
+
+
+@dataclass(frozen=True)
+class AppendLog:
+    """An append-only table written one micro-batch at a time.
+
+    Each batch goes to its own folder and is then recorded in
+    ``<root>/_commits`` with its batch id.  A batch that is replayed after a
+    restart is recognised by its id and skipped, so every batch is applied
+    exactly once; a folder left by a batch that stopped before its commit is
+    never read.  ``extra`` carries a per-batch value (for example the largest
+    event time seen so far).
+    """
+
+    spark: SparkSession
+    root: str
+
+    def _log(self) -> DataFrame | None:
+        return try_read(self.spark, f"{self.root}/_commits")
+
+    def last_commit(self) -> Commit | None:
+        log = self._log()
+        if log is None:
+            return None
+        row = log.orderBy(F.col("batch_id").desc()).limit(1).collect()
+        if not row:
+            return None
+        r = row[0]
+        return Commit(r["version"], r["path"], r["high_water_mark"], r["batch_id"], r["extra"])
+
+    def has_batch(self, batch_id: int) -> bool:
+        log = self._log()
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def append(self, df: DataFrame, batch_id: int, extra: dt.datetime | None = None) -> None:
+        path = f"{self.root}/b={batch_id}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        record = self.spark.createDataFrame([(batch_id, path, None, batch_id, extra)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+
+    def read(self, schema: str) -> DataFrame:
+        """All committed batches as one DataFrame (empty with ``schema`` when none)."""
+        log = self._log()
+        paths = [] if log is None else [r["path"] for r in log.select("path").collect()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import checks, load, normalized, rental, star_reports
+from starloom.plans import checks, load, normalized, rental, rental_activity, star_reports
 from starloom.plans.rental import DEFAULT_AS_OF, Star, build_star_frames
 from starloom.sources.raw import Sources, read_sources
 from starloom.sources.specs import DIM_STORE
@@ -365,3 +365,12 @@ SELECT d.customer_key, d.first_name, d.last_name, d.email, d.city, d.country, d.
             ELSE DATE '2003-04-01' END AS end_date
 FROM dim_customer d JOIN customers c ON c.customer_id = d.customer_id
 """
+
+
+def olap_cube_api(spark: SparkSession, base_dir: str) -> DataFrame:
+    return star_reports.cube_report(star(spark, base_dir))
+
+
+def star_from_spec(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rental-activity fact, built from declared specs (see ``rental_activity``)."""
+    return rental_activity.rental_activity_star(sources(spark, base_dir))["fact_rentals"]

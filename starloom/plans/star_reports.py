@@ -785,3 +785,29 @@ DESCRIBE_STAR_SQL = (
     + _describe_values()
     + "\n) AS t(table_name, position, field, type, nullable, key)"
 )
+
+
+def cube_report(star: Star) -> DataFrame:
+    """An example of the cube API chosen at call time.
+
+    Revenue, facts and distinct customers by year, store country and rating
+    for the ratings PG and PG-13, with rollup subtotals along that order.
+    """
+    cube = rental_cube(star).dice({"movie.rating": ["PG", "PG-13"]})
+    return cube.query(
+        ["date.year", "store.country", "movie.rating"],
+        ["revenue", "facts", "customers"],
+        subtotals="rollup",
+        grouping_id="grouping_id",
+    )
+
+
+CUBE_REPORT_SQL = STAR_SQL + """
+SELECT d.year, s.country, m.rating, CAST(sum(f.sales_amount) AS DECIMAL(38,2)) AS revenue,
+       count(*) AS facts, count(DISTINCT f.customer_key) AS customers,
+       CAST(grouping(d.year, s.country, m.rating) AS INTEGER) AS grouping_id
+FROM facts f JOIN dim_date d USING (date_key) JOIN dim_movie m USING (movie_key)
+JOIN dim_store s USING (store_key)
+WHERE m.rating IN ('PG', 'PG-13')
+GROUP BY ROLLUP (d.year, s.country, m.rating)
+"""

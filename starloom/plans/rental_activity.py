@@ -58,32 +58,35 @@ DIM_STAFF = DimensionSpec(
     columns={"first_name": "first_name", "last_name": "last_name", "home_store_id": "store_id"},
 )
 
-FACT_RENTALS = FactSpec(
-    name="fact_rentals",
-    base="rentals",
-    path=(
-        JoinStep("inventory", "inventory_id", "inventory_id", {"copy_film_id": "film_id", "copy_store_id": "store_id"}),
-        JoinStep("films", "copy_film_id", "film_id", {"allowed_days": "rental_duration"}),
-    ),
-    foreign_keys={
-        "film_key": ("dim_film", "copy_film_id"),
-        "store_key": ("dim_store", "copy_store_id"),
-        "staff_key": ("dim_staff", "staff_id"),
-    },
-    measures={
-        "rental_id": "rental_id",
-        "rental_date_key": date_key("rental_date", four_digit_year=True),
-        "days_out": F.datediff(F.to_date("return_date"), F.to_date("rental_date")),
-        "overdue": F.datediff(F.to_date("return_date"), F.to_date("rental_date")) > F.col("allowed_days"),
-    },
-    surrogate_key="rental_key",
-    key_order=("rental_date_key", "rental_id"),
-)
+
+def fact_rentals_spec() -> FactSpec:
+    """The rental fact; built on call because its measures are Spark columns."""
+    return FactSpec(
+        name="fact_rentals",
+        base="rentals",
+        path=(
+            JoinStep("inventory", "inventory_id", "inventory_id", {"copy_film_id": "film_id", "copy_store_id": "store_id"}),
+            JoinStep("films", "copy_film_id", "film_id", {"allowed_days": "rental_duration"}),
+        ),
+        foreign_keys={
+            "film_key": ("dim_film", "copy_film_id"),
+            "store_key": ("dim_store", "copy_store_id"),
+            "staff_key": ("dim_staff", "staff_id"),
+        },
+        measures={
+            "rental_id": "rental_id",
+            "rental_date_key": date_key("rental_date", four_digit_year=True),
+            "days_out": F.datediff(F.to_date("return_date"), F.to_date("rental_date")),
+            "overdue": F.datediff(F.to_date("return_date"), F.to_date("rental_date")) > F.col("allowed_days"),
+        },
+        surrogate_key="rental_key",
+        key_order=("rental_date_key", "rental_id"),
+    )
 
 
 def rental_activity_star(src: Sources) -> dict[str, DataFrame]:
     tables = {t: src.table(t) for t in RAW_TABLES}
-    return build_star_from_spec(tables, [DIM_FILM, DIM_STORE, DIM_STAFF], FACT_RENTALS)
+    return build_star_from_spec(tables, [DIM_FILM, DIM_STORE, DIM_STAFF], fact_rentals_spec())
 
 
 RENTAL_ACTIVITY_FACT_SQL = """

@@ -8,6 +8,14 @@ help from the plan itself:
 * Left outer joins whose left key is often null.  A null key hashes to a
   single partition, so every null row would land in one task although it
   can never match.  ``left_join_nullable`` routes those rows around the join.
+* Joins where a few keys of the large side hold a big share of its rows
+  (one shared account, a few copies rented all the time).  ``salted_join``
+  spreads each hot key's rows over several salt buckets and copies only
+  the other side's rows for those keys into every bucket, so no task
+  receives a whole hot key.  A key is hot when it holds more rows than an
+  average shuffle partition; there are at most as many hot keys as
+  partitions, so the hot-key list is broadcast with a bound by
+  construction.
 * Lookups against tables whose size is bounded by construction (for example
   a calendar of at most a hundred years).  ``bounded_broadcast`` documents
   the bound where the broadcast hint is placed.
@@ -43,3 +51,48 @@ def bounded_broadcast(df: DataFrame, bound_reason: str) -> DataFrame:
     if not bound_reason:
         raise ValueError("a broadcast needs a stated size bound")
     return F.broadcast(df)
+
+
+def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Keys of ``df`` holding more rows than an average shuffle partition (at most ``partitions`` keys)."""
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_hot_n"))
+    return counts.where(F.col("_hot_n") > total / F.lit(partitions)).select(key)
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str,
+    salt_by: str,
+    hot: DataFrame,
+    buckets: int = 32,
+) -> DataFrame:
+    """``big`` JOIN ``small`` USING (key) with hot keys of ``big`` spread over ``buckets`` tasks.
+
+    ``hot`` lists the hot keys (see ``hot_keys``; it may be computed from a
+    cheaper table with the same key distribution, such as the raw column).
+    Rows of ``big`` with a hot key get a salt from a hash of ``salt_by``
+    (deterministic, so a retried task salts the same way); rows of
+    ``small`` with a hot key are copied once per salt value.  ``how`` is
+    ``inner`` or ``left``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    flags = F.broadcast(hot.select(key, F.lit(True).alias("_hot")).distinct())
+    salted_big = (
+        big.join(flags, key, "left")
+        .withColumn(
+            "_salt",
+            F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_by)), F.lit(buckets))).otherwise(F.lit(0)),
+        )
+        .drop("_hot")
+    )
+    copies = F.when(
+        F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
+    ).otherwise(F.array(F.lit(0).cast("long")))
+    salted_small = small.join(flags, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

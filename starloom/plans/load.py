@@ -21,13 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import dense_sequence, materialize
-from starloom.operators.quality import (
-    domain_violations,
-    null_counts,
-    orphan_references,
-    primary_key_violations,
-    union_all,
-)
+from starloom.operators.quality import orphan_references, primary_key_violations, union_all
 from starloom.operators.versions import latest_version
 from starloom.plans.rental import (
     DEFAULT_AS_OF,
@@ -40,7 +34,7 @@ from starloom.plans.rental import (
     resolve_payments,
 )
 from starloom.sources.raw import Sources
-from starloom.sources.specs import STAR_SPECS, TableSpec, star_spec
+from starloom.sources.specs import STAR_SPECS, TableSpec, domain_violation, star_spec
 from starloom.sources.store import VersionedTable
 
 QUARANTINE = "payment_quarantine"
@@ -50,28 +44,54 @@ class ConstraintViolation(RuntimeError):
     """Raised when a star fails its checks; nothing has been written."""
 
 
-def star_violations(tables: dict[str, DataFrame]) -> DataFrame:
+def _column_rule_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Nulls in required columns and length or range breaks, in one aggregation."""
+    rules = []
+    for c in spec.columns:
+        if not c.nullable:
+            rules.append(("not_null", f"{spec.name}.{c.name}", F.col(c.name).isNull()))
+        bad = domain_violation(c)
+        if bad is not None:
+            rules.append(("domain", f"{spec.name}.{c.name}", F.col(c.name).isNotNull() & bad))
+    one = df.agg(*[F.count_if(cond).alias(f"_r{i}") for i, (_, _, cond) in enumerate(rules)])
+    return one.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(check).alias("check"),
+                        F.lit(subject).alias("subject"),
+                        F.col(f"_r{i}").cast("bigint").alias("n"),
+                    )
+                    for i, (check, subject, _) in enumerate(rules)
+                ]
+            )
+        ).alias("_v")
+    ).select("_v.*")
+
+
+def star_violations(tables: dict[str, DataFrame], numbered_keys: tuple[str, ...] = ("fact_sales",)) -> DataFrame:
     """All constraint violations of the five star tables: (check, subject, n).
 
-    Checks primary keys, required columns, foreign keys of the fact and
-    declared text lengths and ranges.  An empty result means the star is valid.
+    Checks primary keys, required columns, declared text lengths and
+    ranges, and the fact's foreign keys.  Tables named in ``numbered_keys``
+    carry a key made by ``dense_sequence``, which is unique by construction,
+    so their key is not re-checked with a full shuffle.  An empty result
+    means the star is valid.
     """
     frames = []
     for spec in STAR_SPECS:
         df = tables[spec.name]
-        pk = primary_key_violations(df, spec.key, spec.name)
-        frames.append(
-            pk.select(
-                F.lit("primary_key").alias("check"),
-                F.concat_ws("=", "table_name", F.col("key_value").cast("string")).alias("subject"),
-                "n",
+        if spec.name not in numbered_keys:
+            pk = primary_key_violations(df, spec.key, spec.name)
+            frames.append(
+                pk.select(
+                    F.lit("primary_key").alias("check"),
+                    F.concat_ws("=", "table_name", F.col("key_value").cast("string")).alias("subject"),
+                    "n",
+                )
             )
-        )
-        required = [c.name for c in spec.columns if not c.nullable]
-        nn = null_counts(df, required, spec.name)
-        frames.append(nn.select(F.lit("not_null").alias("check"), F.col("source").alias("subject"), F.col("violations").alias("n")))
-        dom = domain_violations(df, spec)
-        frames.append(dom.select(F.lit("domain").alias("check"), F.col("column_name").alias("subject"), F.col("violations").alias("n")))
+        frames.append(_column_rule_violations(df, spec))
         for col, (parent, key) in spec.foreign_keys.items():
             orphans = orphan_references(df, col, tables[parent], key, f"{spec.name}.{col}")
             frames.append(
@@ -123,12 +143,12 @@ def build_star(spark: SparkSession, src: Sources, root: str, as_of: dt.date = DE
 
     Raises ``ConstraintViolation`` before any write when a check fails.
     """
-    frames = build_star_frames(src, as_of)
+    frames = build_star_frames(src, as_of, stage=materialize)
     staged = {
-        "dim_date": materialize(frames.dim_date),
-        "dim_customer": materialize(frames.dim_customer),
-        "dim_movie": materialize(frames.dim_movie),
-        "dim_store": materialize(frames.dim_store),
+        "dim_date": frames.dim_date,
+        "dim_customer": frames.dim_customer,
+        "dim_movie": frames.dim_movie,
+        "dim_store": frames.dim_store,
         "fact_sales": frames.fact_sales(),
     }
     _raise_if_any(star_violations(staged))

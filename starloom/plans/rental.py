@@ -22,13 +22,14 @@ and Catalyst prunes every table to the columns used.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import date_key, in_key_window, week_of_year_sunday, weekend_flag
-from starloom.operators.joins import bounded_broadcast, left_join_nullable
+from starloom.operators.joins import bounded_broadcast, hot_keys, left_join_nullable, salted_join
 from starloom.operators.keys import dense_sequence
 from starloom.operators.versions import latest_version
 from starloom.sources.raw import Sources
@@ -237,9 +238,10 @@ def rental_films(rentals: DataFrame, inventory: DataFrame, films: DataFrame) ->
         "inventory_id", "film_id", "store_id", F.lit(True).alias("_copy_found")
     )
     known_films = films.select("film_id", F.lit(True).alias("_film_found"))
+    # A few copies are rented very often: their rentals are salted over several tasks.
+    hot = hot_keys(rentals, "inventory_id")
     return (
-        rentals.select("rental_id", "inventory_id")
-        .join(copies, "inventory_id", "left")
+        salted_join(rentals.select("rental_id", "inventory_id"), copies, "inventory_id", "left", "rental_id", hot)
         .join(known_films, "film_id", "left")
         .select(
             "rental_id",
@@ -262,7 +264,11 @@ def resolve_payments(current: DataFrame, sources: Sources, customer_keys: DataFr
     known_customers = customer_keys.select(
         F.col("customer_key").alias("customer_id"), F.lit(True).alias("_customer_found")
     )
-    joined = left_join_nullable(current, rf, "rental_id").join(known_customers, "customer_id", "left")
+    # One shared account can hold a large share of all payments: its rows are
+    # salted over several tasks.  Hot accounts are found on the raw column.
+    hot = hot_keys(sources.payments, "customer_id")
+    with_rentals = left_join_nullable(current, rf, "rental_id")
+    joined = salted_join(with_rentals, known_customers, "customer_id", "left", "payment_id", hot)
     reason = (
         F.when(F.col("amount").isNull(), "null_amount")
         .when(F.col("payment_date").isNull(), "null_date")
@@ -327,19 +333,32 @@ class Star:
         )
 
 
-def build_star_frames(sources: Sources, as_of: dt.date = DEFAULT_AS_OF) -> Star:
-    """Lazy star over the raw tables."""
+def build_star_frames(
+    sources: Sources,
+    as_of: dt.date = DEFAULT_AS_OF,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> Star:
+    """The star over the raw tables.
+
+    Without ``stage`` every table is a lazy plan.  A load passes a ``stage``
+    function (for example a checkpoint) that materialises the customer
+    dimension and the resolved payments once; the date dimension, the facts
+    and the quarantine are then all derived from that one copy.
+    """
+    keep = stage or (lambda df: df)
     current = current_payments(sources.payments)
-    customers = dim_customer(
-        sources.customers, sources.addresses, sources.cities, sources.countries, as_of
+    customers = keep(
+        dim_customer(sources.customers, sources.addresses, sources.cities, sources.countries, as_of)
     )
-    resolved = resolve_payments(current, sources, customers.select("customer_key"))
+    resolved = keep(resolve_payments(current, sources, customers.select("customer_key")))
     return Star(
-        dim_date=dim_date(current),
+        dim_date=keep(dim_date(resolved if stage else current)),
         dim_customer=customers,
-        dim_movie=dim_movie(sources.films, sources.languages),
-        dim_store=dim_store(
-            sources.stores, sources.addresses, sources.cities, sources.countries, sources.staff, as_of
+        dim_movie=keep(dim_movie(sources.films, sources.languages)),
+        dim_store=keep(
+            dim_store(
+                sources.stores, sources.addresses, sources.cities, sources.countries, sources.staff, as_of
+            )
         ),
         facts=fact_rows(resolved),
         quarantine=quarantine_rows(resolved),

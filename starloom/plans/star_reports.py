@@ -415,8 +415,8 @@ def revenue_by_language(star: Star) -> DataFrame:
         F.sum("sales_amount").cast(MONEY).alias("revenue"),
         F.count_distinct("movie_key").alias("films"),
     )
-    # One row per language: the grand total is a window over a handful of rows.
-    total = F.sum("revenue").over(Window.partitionBy())
+    # The grand total is an uncorrelated scalar subquery over the per-language rows.
+    total = langs.agg(F.sum("revenue")).scalar()
     out = langs.select(
         "language",
         "revenue",

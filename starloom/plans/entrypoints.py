@@ -11,13 +11,15 @@ raw tables in the same plan; a stored star can be read with
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.plans import building_blocks as blocks
 from starloom.plans import checks, load, normalized, rental, rental_activity, star_reports
 from starloom.plans.rental import DEFAULT_AS_OF, Star, build_star_frames
 from starloom.sources.raw import Sources, read_sources
-from starloom.sources.specs import DIM_STORE
+from starloom.sources.specs import DIM_CUSTOMER, DIM_DATE, DIM_STORE
 from starloom.sources.store import VersionedTable, warehouse_root
 
 
@@ -374,3 +376,114 @@ def olap_cube_api(spark: SparkSession, base_dir: str) -> DataFrame:
 def star_from_spec(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rental-activity fact, built from declared specs (see ``rental_activity``)."""
     return rental_activity.rental_activity_star(sources(spark, base_dir))["fact_rentals"]
+
+
+
+# --------------------------------------------------------------------------- building blocks
+
+
+def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.scan_table(sources(spark, base_dir))
+
+
+def insert_select(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Create an empty typed store table, then append the built stores by position."""
+    src = sources(spark, base_dir)
+    root = warehouse_root(spark, f"insert-{uuid.uuid4().hex[:8]}", base_dir)
+    table = blocks.create_table(spark, DIM_STORE, root)
+    rows = rental.dim_store(src.stores, src.addresses, src.cities, src.countries, src.staff, DEFAULT_AS_OF)
+    return blocks.insert_select(table, DIM_STORE, rows.toDF(*[f"c{i}" for i in range(len(rows.columns))]))
+
+
+def describe_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.describe_table(star(spark, base_dir).dim_customer, DIM_CUSTOMER)
+
+
+def alter_column_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the date dimension, then widen its week column to int."""
+    root = warehouse_root(spark, f"alter-{uuid.uuid4().hex[:8]}", base_dir)
+    table = VersionedTable(spark, f"{root}/dim_date")
+    table.commit(star(spark, base_dir).dim_date)
+    return blocks.alter_column_type(table, "week", "int")
+
+
+def surrogate_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.surrogate_key(sources(spark, base_dir))
+
+
+def project_alias(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.project_alias(sources(spark, base_dir))
+
+
+def derived_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.derived_table(sources(spark, base_dir))
+
+
+def filter_equals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.filter_equals(sources(spark, base_dir))
+
+
+def filter_in_and(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.filter_in_and(sources(spark, base_dir))
+
+
+def join_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.join_chain(sources(spark, base_dir))
+
+
+def join_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.join_star(star(spark, base_dir))
+
+
+def lookup_scalar(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.lookup_scalar(sources(spark, base_dir))
+
+
+def group_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.group_sum(sources(spark, base_dir))
+
+
+def distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.distinct_rows(sources(spark, base_dir))
+
+
+def sort_desc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.sort_desc(sources(spark, base_dir))
+
+
+def top_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.top_k_payments(sources(spark, base_dir))
+
+
+def date_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.date_key_values(sources(spark, base_dir))
+
+
+def date_of_timestamp(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.date_of_timestamp(sources(spark, base_dir))
+
+
+def date_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.date_parts(sources(spark, base_dir))
+
+
+def week_of_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.week_of_year(sources(spark, base_dir))
+
+
+def weekend_flag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.weekend_flags(sources(spark, base_dir))
+
+
+def conditional_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.conditional_value(sources(spark, base_dir))
+
+
+def load_date_stamp(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.load_date_stamp(sources(spark, base_dir))
+
+
+DESCRIBE_TABLE_SQL = "SELECT * FROM (VALUES\n" + ",\n".join(
+    f"('{name}', '{dtype}', '{'YES' if nullable else 'NO'}', '{role}', NULL, '')"
+    for _, _, name, dtype, nullable, role in DIM_CUSTOMER.describe_rows()
+) + "\n) AS t(field, type, \"null\", key, \"default\", extra)"

@@ -3,7 +3,7 @@
 ``build_star`` validates everything before it writes anything: the star is
 first materialised (checkpointed), all constraint checks run on that copy,
 and only when every check passes are the five tables and the quarantine
-committed.  Each stored table is a ``VersionedTable``, so rerunning a load,
+committed, all together as one ``TableSet`` version, so rerunning a load,
 or rerunning it after a stop part-way, leaves the same tables and never
 duplicates rows.
 
@@ -15,7 +15,6 @@ a stored high-water mark deciding which rows are new.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +34,7 @@ from starloom.plans.rental import (
 )
 from starloom.sources.raw import Sources
 from starloom.sources.specs import STAR_SPECS, TableSpec, domain_violation, star_spec
-from starloom.sources.store import VersionedTable
+from starloom.sources.store import TableSet, VersionedTable
 
 QUARANTINE = "payment_quarantine"
 
@@ -111,22 +110,10 @@ def _raise_if_any(violations: DataFrame, limit: int = 20) -> None:
         raise ConstraintViolation(f"star failed its checks: {detail}")
 
 
-@dataclass(frozen=True)
-class StoredStar:
-    """Where a star lives: one versioned table per star table, plus the quarantine."""
-
-    spark: SparkSession
-    root: str
-
-    def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root.rstrip('/')}/{name}")
-
-
 def read_star(spark: SparkSession, root: str) -> Star:
     """The committed star under ``root`` as a ``Star`` for the report functions."""
-    stored = StoredStar(spark, root)
-    cur = {s.name: stored.table(s.name).current() for s in STAR_SPECS}
-    if any(v is None for v in cur.values()):
+    cur = TableSet(spark, root).current()
+    if cur is None or any(s.name not in cur for s in STAR_SPECS):
         raise FileNotFoundError(f"no complete star under {root}")
     return Star(
         dim_date=cur["dim_date"],
@@ -134,14 +121,16 @@ def read_star(spark: SparkSession, root: str) -> Star:
         dim_movie=cur["dim_movie"],
         dim_store=cur["dim_store"],
         facts=cur["fact_sales"],
-        quarantine=stored.table(QUARANTINE).current(),
+        quarantine=cur.get(QUARANTINE),
     )
 
 
 def build_star(spark: SparkSession, src: Sources, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Validate and write the star under ``root``; returns (table_name, rows) read back.
 
-    Raises ``ConstraintViolation`` before any write when a check fails.
+    Raises ``ConstraintViolation`` before any write when a check fails.  The
+    five tables and the quarantine are committed together, so readers never
+    see a new fact beside old dimensions.
     """
     frames = build_star_frames(src, as_of, stage=materialize)
     staged = {
@@ -152,10 +141,7 @@ def build_star(spark: SparkSession, src: Sources, root: str, as_of: dt.date = DE
         "fact_sales": frames.fact_sales(),
     }
     _raise_if_any(star_violations(staged))
-    stored = StoredStar(spark, root)
-    stored.table(QUARANTINE).commit(frames.quarantine)
-    for spec in STAR_SPECS:  # dimensions first, then the fact
-        stored.table(spec.name).commit(staged[spec.name])
+    TableSet(spark, root).commit({**staged, QUARANTINE: frames.quarantine})
     star = read_star(spark, root)
     counts = [
         getattr(star, "facts" if s.name == "fact_sales" else s.name)

@@ -141,3 +141,49 @@ class AppendLog:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+_SET_COMMIT_SCHEMA = "version int, name string, path string"
+
+
+@dataclass(frozen=True)
+class TableSet:
+    """Several tables replaced together: readers see all old or all new versions.
+
+    Each table of a commit is written to its own new folder; one small file
+    then records the folders of every table under a new version number.  A
+    commit that stops before that file is written is invisible.
+    """
+
+    spark: SparkSession
+    root: str
+
+    def _log(self) -> DataFrame | None:
+        return try_read(self.spark, f"{self.root}/_commits")
+
+    def last_version(self) -> int | None:
+        log = self._log()
+        if log is None:
+            return None
+        return log.agg(F.max("version")).first()[0]
+
+    def current(self) -> dict[str, DataFrame] | None:
+        log = self._log()
+        if log is None:
+            return None
+        version = log.agg(F.max("version")).first()[0]
+        rows = log.where(F.col("version") == version).collect()
+        return {r["name"]: self.spark.read.parquet(r["path"]) for r in rows}
+
+    def commit(self, tables: dict[str, DataFrame]) -> int:
+        """Write every table, then record them all as the next version."""
+        last = self.last_version()
+        version = 1 if last is None else last + 1
+        written = []
+        for name, df in tables.items():
+            path = f"{self.root}/{name}/v={version}-{uuid.uuid4().hex[:12]}"
+            df.write.mode("errorifexists").parquet(path)
+            written.append((version, name, path))
+        record = self.spark.createDataFrame(written, _SET_COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        return version

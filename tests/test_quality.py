@@ -58,7 +58,7 @@ def test_invalid_star_writes_nothing(spark, scratch):
     custs = [(7001, 1, "x" * 46, "Lee", None, 301, 1, TS, TS)]
     with pytest.raises(ConstraintViolation, match="first_name"):
         build_star(spark, _src(spark, customers=custs), scratch)
-    assert try_read(spark, f"{scratch}/dim_date/_commits") is None
+    assert try_read(spark, f"{scratch}/_commits") is None
 
 
 def test_build_star_twice_gives_the_same_tables(spark, scratch):

@@ -57,8 +57,9 @@ def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFram
     """Keys of ``df`` holding more rows than an average shuffle partition (at most ``partitions`` keys)."""
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    total = df.agg(F.count(F.lit(1))).scalar()
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_hot_n"))
+    # The total is summed from the same per-key counts, so the table is scanned once.
+    total = counts.agg(F.sum("_hot_n")).scalar()
     return counts.where(F.col("_hot_n") > total / F.lit(partitions)).select(key)
 
 

@@ -487,3 +487,11 @@ DESCRIBE_TABLE_SQL = "SELECT * FROM (VALUES\n" + ",\n".join(
     f"('{name}', '{dtype}', '{'YES' if nullable else 'NO'}', '{role}', NULL, '')"
     for _, _, name, dtype, nullable, role in DIM_CUSTOMER.describe_rows()
 ) + "\n) AS t(field, type, \"null\", key, \"default\", extra)"
+
+
+def late_returns_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    return normalized.late_returns_by_store(sources(spark, base_dir))
+
+
+def staff_revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return normalized.staff_revenue_by_month(sources(spark, base_dir))

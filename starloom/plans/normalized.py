@@ -20,7 +20,6 @@ from starloom.plans.rental import (
     STAR_SQL,
     current_payments,
     dim_customer,
-    fact_rows,
     rental_films,
     resolve_payments,
 )
@@ -160,11 +159,17 @@ def top_payments(src: Sources, k: int = 10) -> DataFrame:
 
 
 def valid_payments(src: Sources) -> DataFrame:
-    """Current payments that become facts: fact rows carrying payment_date and amount."""
+    """Current payments that become facts, with their customer, film, amount and timestamp."""
     cur = current_payments(src.payments)
     customers = dim_customer(src.customers, src.addresses, src.cities, src.countries)
     resolved = resolve_payments(cur, src, customers.select("customer_key"))
-    return fact_rows(resolved).join(cur.select("payment_id", "payment_date"), "payment_id")
+    return resolved.where(F.col("reason").isNull()).select(
+        "payment_id",
+        F.col("customer_id").alias("customer_key"),
+        F.col("film_id").alias("movie_key"),
+        F.col("amount").alias("sales_amount"),
+        "payment_date",
+    )
 
 
 def normalized_revenue_cube(src: Sources) -> DataFrame:
@@ -493,3 +498,63 @@ SELECT i.inventory_id, i.film_id, i.store_id, count(r.rental_id) AS rentals,
 FROM inventory i LEFT JOIN rentals r ON r.inventory_id = i.inventory_id
 GROUP BY i.inventory_id, i.film_id, i.store_id
 """
+
+
+# --------------------------------------------------------------------------- rental operations
+
+
+def late_returns_by_store(src: Sources) -> DataFrame:
+    """Per copy's store and month of rental: rentals, returned, returned late, still out.
+
+    A rental is late when it came back more whole days after the rental day
+    than the film's rental_duration.  Rentals are first counted per (copy,
+    month, days out), which collapses copies rented very often before the
+    joins with the copy and its film.
+    """
+    days_out = F.datediff(F.to_date("return_date"), F.to_date("rental_date"))
+    per_copy = src.rentals.groupBy(
+        "inventory_id", month_start("rental_date").alias("month"), days_out.alias("days_out")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    df = per_copy.join(src.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id").join(
+        src.films.select("film_id", "rental_duration"), "film_id"
+    )
+    return df.groupBy("store_id", "month").agg(
+        F.sum("n").cast("bigint").alias("rentals"),
+        F.sum(F.when(F.col("days_out").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("returned"),
+        F.sum(F.when(F.col("days_out") > F.col("rental_duration"), F.col("n")).otherwise(0))
+        .cast("bigint")
+        .alias("late"),
+        F.sum(F.when(F.col("days_out").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("still_out"),
+    )
+
+
+def staff_revenue_by_month(src: Sources) -> DataFrame:
+    """Current payments taken per staff member and calendar month, with the staff member's name."""
+    per = current_payments(src.payments).groupBy(
+        "staff_id", month_start("payment_date").alias("month")
+    ).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(MONEY).alias("revenue"))
+    names = src.staff.select("staff_id", "first_name", "last_name", F.col("store_id").alias("home_store_id"))
+    return per.join(names, "staff_id", "left").select(
+        "staff_id", "month", "first_name", "last_name", "home_store_id", "payments", "revenue"
+    )
+
+
+LATE_RETURNS_BY_STORE_SQL = """
+SELECT i.store_id, CAST(date_trunc('month', r.rental_date) AS DATE) AS month,
+       count(*) AS rentals, count(r.return_date) AS returned,
+       count(*) FILTER (WHERE CAST(r.return_date AS DATE) - CAST(r.rental_date AS DATE)
+                              > f.rental_duration) AS late,
+       count(*) FILTER (WHERE r.return_date IS NULL) AS still_out
+FROM rentals r JOIN inventory i ON i.inventory_id = r.inventory_id
+JOIN films f ON f.film_id = i.film_id
+GROUP BY 1, 2
+"""
+
+STAFF_REVENUE_BY_MONTH_SQL = _CURRENT + """
+SELECT p.staff_id, CAST(date_trunc('month', p.payment_date) AS DATE) AS month,
+       any_value(s.first_name) AS first_name, any_value(s.last_name) AS last_name,
+       any_value(s.store_id) AS home_store_id, count(*) AS payments,
+       CAST(sum(p.amount) AS DECIMAL(38,2)) AS revenue
+FROM current_payments p LEFT JOIN staff s ON s.staff_id = p.staff_id
+GROUP BY 1, 2
+"""

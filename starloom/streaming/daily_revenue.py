@@ -37,7 +37,8 @@ HORIZON_DAYS = 150
 _EPOCH = dt.datetime(1970, 1, 1)
 
 VERSIONS_SCHEMA = (
-    "payment_id bigint, last_update timestamp_ntz, payment_date timestamp_ntz, amount decimal(5,2)"
+    "payment_id bigint, last_update timestamp_ntz, payment_date timestamp_ntz, amount decimal(5,2), "
+    "batch_id bigint"
 )
 DELTAS_SCHEMA = "day date, revenue decimal(38,2), payments bigint"
 
@@ -94,8 +95,11 @@ class DailyRevenueSink:
             new = latest_version(
                 kept.select("payment_id", "last_update", "payment_date", "amount"), "payment_id", "last_update"
             )
-            stored = self.versions.read(VERSIONS_SCHEMA)
-            old = latest_version(stored.join(new.select("payment_id"), "payment_id", "left_semi"), "payment_id", "last_update")
+            # Versions of earlier batches only: a replayed batch may already have appended its own.
+            stored = self.versions.read(VERSIONS_SCHEMA).where(F.col("batch_id") < batch_id).drop("batch_id")
+            old = latest_version(
+                stored.join(new.select("payment_id"), "payment_id", "left_semi"), "payment_id", "last_update"
+            )
             olds = old.select(*[F.col(c).alias(f"old_{c}") for c in old.columns])
             paired = new.join(olds, new.payment_id == olds.old_payment_id, "left")
             wins = paired.where(F.col("old_last_update").isNull() | (F.col("last_update") > F.col("old_last_update")))
@@ -113,7 +117,7 @@ class DailyRevenueSink:
                 .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("payments").alias("payments"))
             )
             if not self.versions.has_batch(batch_id):
-                self.versions.append(winners, batch_id)
+                self.versions.append(winners.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
             seen = max([d for d in (prior_max, batch_max) if d is not None], default=None)
             self.deltas.append(delta, batch_id, extra=seen)
         finally:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 KEY_WINDOW_START = dt.date(1950, 1, 1)
 KEY_WINDOW_END = dt.date(2050, 1, 1)
 
-#: Weekend rule of the source model: Monday-based weekday numbers 6 and 7.
+#: Weekend rule of the warehouse: Monday-based weekday numbers 6 and 7.
 #: Monday is 0, so only Sunday (6) matches; pass (5, 6) for Saturday and Sunday.
 SOURCE_WEEKEND_DAYS: tuple[int, ...] = (6, 7)
 

@@ -221,7 +221,7 @@ def week_of_year(src: Sources) -> DataFrame:
 
 
 def weekend_flags(src: Sources) -> DataFrame:
-    """The source model's weekend flag (Sunday only) of every current payment."""
+    """The warehouse's weekend flag (Sunday only) of every current payment."""
     return _dated(src).select("payment_id", weekend_flag("payment_date").alias("is_weekend"))
 
 
@@ -240,7 +240,7 @@ def load_date_stamp(src: Sources, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements of the same results, used by the tests
 
 _CUR = """WITH current_payments AS (
   SELECT * EXCLUDE (rn) FROM (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import date_key, week_of_year_sunday, weekend_flag
 
-# (date, date_key, Sunday-based week, weekend by the source rule)
+# (date, date_key, Sunday-based week, weekend by the warehouse rule)
 CASES = [
     (dt.date(1999, 12, 31), 991231, 52, False),
     (dt.date(2000, 1, 1), 101, 0, False),

@@ -55,7 +55,8 @@ def test_slice_filter_reaches_the_film_scan(spark, sf001):
 
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = physical_plan(jobs.top_districts(spark, sf001))
-    assert "ReadSchema: struct<city_id:bigint,district:string>" in plan
+    schemas = re.findall(r"ReadSchema: struct<(.*?)>", plan)
+    assert [sorted(s.split(",")) for s in schemas] == [["city_id:bigint", "district:string"]]
 
 
 def test_heavy_hitters_is_the_only_python_step(spark, sf001):

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.operators.keys import materialize
+
 
 def exact_median_by_group(df: DataFrame, group_by: list[str], value: str) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of the two middle values.
@@ -60,22 +62,28 @@ def heavy_hitters(
     1)``, every key with count >= support * N is returned, no key with count
     below (support - eps) * N is returned, and each estimate lies in
     [count - eps * N, count].  ``key`` must be a non-null integer column.
+
+    Each task emits at most ``counters`` summary rows plus one row with its
+    row count; the summaries (at most ``counters`` rows per task) are
+    materialised once, so the input is read a single time.
     """
     eps = 1.0 / (counters + 1)
     if support <= eps:
         raise ValueError("support must exceed 1 / (counters + 1)")
     schema = T.StructType(
         [
-            T.StructField(key, T.LongType(), False),
+            T.StructField(key, T.LongType(), True),
             T.StructField("_count", T.LongType(), False),
         ]
     )
 
     # Defined here so that it is shipped to the executors with the job.
     def misra_gries(batches):
-        """Per-task summary: at most ``counters`` (key, count) rows."""
+        """Per-task summary: at most ``counters`` (key, count) rows and a (null, rows) row."""
         summary = pd.Series(dtype="int64")
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             counts = pdf[key].dropna().value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > counters:
@@ -84,13 +92,13 @@ def heavy_hitters(
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary - cut
                 summary = summary[summary > 0]
-        yield pd.DataFrame(
-            {key: summary.index.to_numpy(dtype="int64"), "_count": summary.to_numpy(dtype="int64")}
-        )
+        keys = pd.array(list(summary.index) + [None], dtype="Int64")
+        values = list(summary.to_numpy(dtype="int64")) + [rows]
+        yield pd.DataFrame({key: keys, "_count": pd.array(values, dtype="int64")})
 
-    summaries = df.select(F.col(key).cast("long").alias(key)).mapInPandas(misra_gries, schema)
-    merged = summaries.groupBy(key).agg(F.sum("_count").alias("_est"))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    summaries = materialize(df.select(F.col(key).cast("long").alias(key)).mapInPandas(misra_gries, schema))
+    total = summaries.where(F.col(key).isNull()).agg(F.sum("_count")).scalar()
+    merged = summaries.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_count").alias("_est"))
     threshold = F.lit(support - eps) * total
     return merged.where(F.col("_est") >= threshold).select(
         key, F.col("_est").cast("double").alias("estimate")

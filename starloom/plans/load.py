@@ -125,12 +125,20 @@ def read_star(spark: SparkSession, root: str) -> Star:
     )
 
 
-def build_star(spark: SparkSession, src: Sources, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def build_star(
+    spark: SparkSession,
+    src: Sources,
+    root: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    fact_partition_by: list[str] | None = None,
+) -> DataFrame:
     """Validate and write the star under ``root``; returns (table_name, rows) read back.
 
     Raises ``ConstraintViolation`` before any write when a check fails.  The
     five tables and the quarantine are committed together, so readers never
-    see a new fact beside old dimensions.
+    see a new fact beside old dimensions.  At full size pass
+    ``fact_partition_by=["date_key"]``: joins with a filtered date dimension
+    then prune fact folders at run time (dynamic partition pruning).
     """
     frames = build_star_frames(src, as_of, stage=materialize)
     staged = {
@@ -141,7 +149,8 @@ def build_star(spark: SparkSession, src: Sources, root: str, as_of: dt.date = DE
         "fact_sales": frames.fact_sales(),
     }
     _raise_if_any(star_violations(staged))
-    TableSet(spark, root).commit({**staged, QUARANTINE: frames.quarantine})
+    partitions = {"fact_sales": fact_partition_by} if fact_partition_by else None
+    TableSet(spark, root).commit({**staged, QUARANTINE: frames.quarantine}, partition_by=partitions)
     star = read_star(spark, root)
     counts = [
         getattr(star, "facts" if s.name == "fact_sales" else s.name)

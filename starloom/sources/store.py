@@ -175,14 +175,25 @@ class TableSet:
         rows = log.where(F.col("version") == version).collect()
         return {r["name"]: self.spark.read.parquet(r["path"]) for r in rows}
 
-    def commit(self, tables: dict[str, DataFrame]) -> int:
-        """Write every table, then record them all as the next version."""
+    def commit(
+        self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None
+    ) -> int:
+        """Write every table, then record them all as the next version.
+
+        ``partition_by`` names Parquet partition columns per table, for
+        example the fact's date key, so that filters and dynamic partition
+        pruning on that column skip whole folders.
+        """
         last = self.last_version()
         version = 1 if last is None else last + 1
         written = []
         for name, df in tables.items():
             path = f"{self.root}/{name}/v={version}-{uuid.uuid4().hex[:12]}"
-            df.write.mode("errorifexists").parquet(path)
+            writer = df.write.mode("errorifexists")
+            cols = (partition_by or {}).get(name)
+            if cols:
+                writer = writer.partitionBy(*cols)
+            writer.parquet(path)
             written.append((version, name, path))
         record = self.spark.createDataFrame(written, _SET_COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")

@@ -70,3 +70,13 @@ def test_build_star_twice_gives_the_same_tables(spark, scratch):
     facts2 = sorted(tuple(r) for r in read_star(spark, scratch).facts.collect())
     assert first == second and facts1 == facts2
     assert dict(first)["fact_sales"] == 1
+
+
+def test_partitioned_fact_reads_back_the_same_rows(spark, scratch):
+    src = _src(spark)
+    build_star(spark, src, f"{scratch}/flat").collect()
+    build_star(spark, src, f"{scratch}/parted", fact_partition_by=["date_key"]).collect()
+    cols = ["sales_key", "date_key", "customer_key", "movie_key", "store_key", "sales_amount"]
+    flat = sorted(tuple(r) for r in read_star(spark, f"{scratch}/flat").facts.select(cols).collect())
+    parted = sorted(tuple(r) for r in read_star(spark, f"{scratch}/parted").facts.select(cols).collect())
+    assert flat == parted

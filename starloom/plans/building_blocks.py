@@ -240,7 +240,7 @@ def load_date_stamp(src: Sources, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- DuckDB statements of the same results, used by the tests
+# ----------------------------------------- DuckDB statements of the same results, used by the tests
 
 _CUR = """WITH current_payments AS (
   SELECT * EXCLUDE (rn) FROM (

@@ -97,7 +97,7 @@ def profile_sources(src: Sources) -> DataFrame:
     return union_all([profile_columns(src.table(t), t) for t in RAW_TABLES])
 
 
-# --------------------------------------------------------------------------- DuckDB statements of the same results, used by the tests
+# ----------------------------------------- DuckDB statements of the same results, used by the tests
 
 
 def _pk_sql(table: str) -> str:

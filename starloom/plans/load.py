@@ -178,7 +178,11 @@ def reload_table(
     new = spec.conform(df)
     if check_foreign_keys and fact is not None:
         orphans = orphan_references(fact, fact_column or spec.key, new, spec.key, spec.name)
-        _raise_if_any(orphans.select(F.lit("foreign_key").alias("check"), F.col("value").cast("string").alias("subject"), "n"))
+        _raise_if_any(
+            orphans.select(
+                F.lit("foreign_key").alias("check"), F.col("value").cast("string").alias("subject"), "n"
+            )
+        )
     table.commit(new)
     return table.current()
 

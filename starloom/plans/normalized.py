@@ -366,7 +366,7 @@ def inventory_utilization(src: Sources) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- DuckDB statements of the same results, used by the tests
+# ----------------------------------------- DuckDB statements of the same results, used by the tests
 
 _CURRENT = "WITH" + CURRENT_PAYMENTS_SQL + "\n"
 

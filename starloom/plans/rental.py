@@ -365,7 +365,7 @@ def build_star_frames(
     )
 
 
-# --------------------------------------------------------------------------- DuckDB statements of the same results, used by the tests
+# ----------------------------------------- DuckDB statements of the same results, used by the tests
 # DuckDB SQL stating the same tables over views named like the raw tables.
 # The report modules append their final SELECT to STAR_SQL.
 

@@ -65,7 +65,12 @@ def fact_rentals_spec() -> FactSpec:
         name="fact_rentals",
         base="rentals",
         path=(
-            JoinStep("inventory", "inventory_id", "inventory_id", {"copy_film_id": "film_id", "copy_store_id": "store_id"}),
+            JoinStep(
+                "inventory",
+                "inventory_id",
+                "inventory_id",
+                {"copy_film_id": "film_id", "copy_store_id": "store_id"},
+            ),
             JoinStep("films", "copy_film_id", "film_id", {"allowed_days": "rental_duration"}),
         ),
         foreign_keys={

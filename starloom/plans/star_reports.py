@@ -530,7 +530,7 @@ def describe_star(star: Star) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- DuckDB statements of the same results, used by the tests
+# ----------------------------------------- DuckDB statements of the same results, used by the tests
 
 _FACTS_JOINED = """
 fj AS (

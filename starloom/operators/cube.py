@@ -24,6 +24,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import broadcast_if_small
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -35,6 +37,10 @@ class Dimension:
     fact_key: str
     #: Why the table's size is bounded, when it may be broadcast regardless of statistics.
     size_bound: str | None = None
+    #: Count the (pruned, filtered) table's rows and broadcast it when few enough.
+    broadcast_when_small: bool = False
+    #: A table with at least as many rows as ``table``, counted instead of it.
+    row_bound: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -141,6 +147,8 @@ class Cube:
                     )
             if d.size_bound:
                 table = F.broadcast(table)
+            elif d.broadcast_when_small:
+                table = broadcast_if_small(table, bound=d.row_bound)
             df = df.join(table, df[d.fact_key] == table[f"__{dim_name}_key"]).drop(
                 f"__{dim_name}_key"
             )

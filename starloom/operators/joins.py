@@ -97,3 +97,60 @@ def salted_join(
     ).otherwise(F.array(F.lit(0).cast("long")))
     salted_small = small.join(flags, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
     return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+
+
+#: Largest table, in rows, that ``broadcast_if_small`` ships to every task,
+#: unless the session sets ``starloom.broadcast.maxRows``.
+BROADCAST_MAX_ROWS = 200_000
+MAX_ROWS_SETTING = "starloom.broadcast.maxRows"
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    """The session's row limit for checked broadcasts."""
+    return int(df.sparkSession.conf.get(MAX_ROWS_SETTING, str(BROADCAST_MAX_ROWS)))
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int | None = None, bound: DataFrame | None = None
+) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``max_rows`` rows; otherwise leave the join to the planner.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap for a
+    large table.  Spark's own estimate for a table built by joins is the
+    product of its inputs, which keeps small dimensions from being broadcast
+    until adaptive execution has already shuffled the fact; this check
+    decides before the fact is read.  Select only the columns the join needs
+    first, so the broadcast stays small.  ``bound`` may name a cheaper table
+    with at least as many rows as ``df`` (such as the raw table a dimension
+    is built from); its row count is checked instead.
+    """
+    if max_rows is None:
+        max_rows = broadcast_limit(df)
+    n = (df if bound is None else bound).limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def skew_safe_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str,
+    salt_by: str,
+    hot_source: DataFrame,
+    max_broadcast_rows: int | None = None,
+    bound: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``big`` to a keyed ``small`` table without letting a hot key overload a task.
+
+    When ``small`` has at most ``max_broadcast_rows`` rows it is broadcast,
+    which needs no shuffle of ``big`` at all.  Otherwise the hot keys of
+    ``hot_source`` (a cheap table with ``big``'s key distribution, such as
+    the raw key column) are salted as in ``salted_join``.  ``bound`` is as
+    in ``broadcast_if_small``.
+    """
+    if max_broadcast_rows is None:
+        max_broadcast_rows = broadcast_limit(small)
+    counted = small if bound is None else bound
+    if counted.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), key, how)
+    return salted_join(big, small, key, how, salt_by, hot_keys(hot_source, key))

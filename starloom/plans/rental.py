@@ -29,7 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import date_key, in_key_window, week_of_year_sunday, weekend_flag
-from starloom.operators.joins import bounded_broadcast, hot_keys, left_join_nullable, salted_join
+from starloom.operators.joins import (
+    bounded_broadcast,
+    broadcast_if_small,
+    left_join_nullable,
+    skew_safe_join,
+)
 from starloom.operators.keys import dense_sequence
 from starloom.operators.versions import latest_version
 from starloom.sources.raw import Sources
@@ -238,10 +243,12 @@ def rental_films(rentals: DataFrame, inventory: DataFrame, films: DataFrame) ->
         "inventory_id", "film_id", "store_id", F.lit(True).alias("_copy_found")
     )
     known_films = films.select("film_id", F.lit(True).alias("_film_found"))
-    # A few copies are rented very often: their rentals are salted over several tasks.
-    hot = hot_keys(rentals, "inventory_id")
+    # A few copies are rented very often: the copies are broadcast when few
+    # enough, otherwise their rentals are salted over several tasks.
     return (
-        salted_join(rentals.select("rental_id", "inventory_id"), copies, "inventory_id", "left", "rental_id", hot)
+        skew_safe_join(
+            rentals.select("rental_id", "inventory_id"), copies, "inventory_id", "left", "rental_id", rentals
+        )
         .join(known_films, "film_id", "left")
         .select(
             "rental_id",
@@ -264,11 +271,19 @@ def resolve_payments(current: DataFrame, sources: Sources, customer_keys: DataFr
     known_customers = customer_keys.select(
         F.col("customer_key").alias("customer_id"), F.lit(True).alias("_customer_found")
     )
-    # One shared account can hold a large share of all payments: its rows are
-    # salted over several tasks.  Hot accounts are found on the raw column.
-    hot = hot_keys(sources.payments, "customer_id")
+    # One shared account can hold a large share of all payments: the customer
+    # keys are broadcast when few enough, otherwise hot accounts (found on the
+    # raw column) are salted over several tasks.
     with_rentals = left_join_nullable(current, rf, "rental_id")
-    joined = salted_join(with_rentals, known_customers, "customer_id", "left", "payment_id", hot)
+    joined = skew_safe_join(
+        with_rentals,
+        known_customers,
+        "customer_id",
+        "left",
+        "payment_id",
+        sources.payments,
+        bound=sources.customers,
+    )
     reason = (
         F.when(F.col("amount").isNull(), "null_amount")
         .when(F.col("payment_date").isNull(), "null_date")
@@ -322,10 +337,30 @@ class Star:
     dim_store: DataFrame
     facts: DataFrame
     quarantine: DataFrame
+    #: Tables with at least as many rows as each dimension (its raw source),
+    #: counted instead of the dimension when deciding on a broadcast.
+    row_bounds: dict[str, DataFrame] | None = None
+
+    def row_bound(self, name: str) -> DataFrame | None:
+        return None if self.row_bounds is None else self.row_bounds.get(name)
 
     def dates(self) -> DataFrame:
         return bounded_broadcast(self.dim_date, DATE_BOUND)
 
+    def movies(self, *cols: str) -> DataFrame:
+        """movie_key and ``cols`` of the movie dimension, broadcast when its row count allows."""
+        return broadcast_if_small(self.dim_movie.select("movie_key", *cols), bound=self.row_bound("dim_movie"))
+
+    def stores(self, *cols: str) -> DataFrame:
+        """store_key and ``cols`` of the store dimension, broadcast when its row count allows."""
+        return broadcast_if_small(self.dim_store.select("store_key", *cols), bound=self.row_bound("dim_store"))
+
+    def customers(self, *cols: str) -> DataFrame:
+        """customer_key and ``cols`` of the customer dimension, broadcast when its row count allows."""
+        return broadcast_if_small(
+            self.dim_customer.select("customer_key", *cols), bound=self.row_bound("dim_customer")
+        )
+
     def fact_sales(self) -> DataFrame:
         keyed = number_facts(self.facts)
         return keyed.select(
@@ -362,6 +397,11 @@ def build_star_frames(
         ),
         facts=fact_rows(resolved),
         quarantine=quarantine_rows(resolved),
+        row_bounds={
+            "dim_customer": sources.customers,
+            "dim_movie": sources.films,
+            "dim_store": sources.stores,
+        },
     )
 
 

@@ -52,9 +52,18 @@ def rental_cube(star: Star) -> Cube:
         fact=star.facts,
         dimensions=(
             Dimension("date", star.dim_date, "date_key", "date_key", size_bound=DATE_BOUND),
-            Dimension("movie", star.dim_movie, "movie_key", "movie_key"),
-            Dimension("store", star.dim_store, "store_key", "store_key"),
-            Dimension("customer", star.dim_customer, "customer_key", "customer_key"),
+            Dimension(
+                "movie", star.dim_movie, "movie_key", "movie_key", broadcast_when_small=True,
+                row_bound=star.row_bound("dim_movie"),
+            ),
+            Dimension(
+                "store", star.dim_store, "store_key", "store_key", broadcast_when_small=True,
+                row_bound=star.row_bound("dim_store"),
+            ),
+            Dimension(
+                "customer", star.dim_customer, "customer_key", "customer_key", broadcast_when_small=True,
+                row_bound=star.row_bound("dim_customer"),
+            ),
         ),
         measures=(
             Measure("revenue", "sum", "sales_amount", cast=MONEY),
@@ -80,8 +89,8 @@ def star_detail(star: Star, n: int = 25) -> DataFrame:
     """Any ``n`` fact rows with title, month and the customer's city."""
     df = (
         _facts_with_dates(star, "month")
-        .join(star.dim_movie.select("movie_key", "title"), "movie_key")
-        .join(star.dim_customer.select("customer_key", "city"), "customer_key")
+        .join(star.movies("title"), "movie_key")
+        .join(star.customers("city"), "customer_key")
     )
     return df.select("title", "month", "city", "sales_amount").limit(n)
 
@@ -98,8 +107,8 @@ def star_revenue_cube(star: Star) -> DataFrame:
         .groupBy("customer_key", "movie_key", "month")
         .agg(F.sum("sales_amount").alias("rev"))
     )
-    df = per_customer.join(star.dim_movie.select("movie_key", "title"), "movie_key").join(
-        star.dim_customer.select("customer_key", "city"), "customer_key"
+    df = per_customer.join(star.movies("title"), "movie_key").join(
+        star.customers("city"), "customer_key"
     )
     out = df.groupBy("title", "month", "city").agg(F.sum("rev").cast(MONEY).alias("total_rev"))
     return out.orderBy(F.col("total_rev").desc(), "title", "month", "city")
@@ -182,7 +191,7 @@ def rollup_labelled(star: Star) -> DataFrame:
     """
     base = (
         _facts_with_dates(star, "month")
-        .join(star.dim_store.select("store_key", "country"), "store_key")
+        .join(star.stores("country"), "store_key")
         .groupBy("month", "country")
         .agg(F.sum("sales_amount").alias("rev"))
     )
@@ -247,7 +256,7 @@ def rollup_customer_geography(star: Star) -> DataFrame:
     """
     per_customer = star.facts.groupBy("customer_key").agg(F.sum("sales_amount").alias("rev"))
     df = per_customer.join(
-        star.dim_customer.select("customer_key", "country", "city", "district"), "customer_key"
+        star.customers("country", "city", "district"), "customer_key"
     )
     out = df.rollup("country", "city", "district").agg(
         F.sum("rev").cast(MONEY).alias("revenue"),
@@ -284,7 +293,7 @@ def approx_payment_quantiles(star: Star, accuracy: int = 10000) -> DataFrame:
 
     Rank error is at most n / accuracy, and every result is an actual value.
     """
-    df = star.facts.join(star.dim_movie.select("movie_key", "rating"), "movie_key")
+    df = star.facts.join(star.movies("rating"), "movie_key")
     q = F.percentile_approx("sales_amount", [0.25, 0.5, 0.75, 0.9], accuracy)
     out = df.groupBy("rating").agg(F.count(F.lit(1)).alias("facts"), q.alias("_q"))
     return out.select(
@@ -297,14 +306,14 @@ def approx_payment_quantiles(star: Star, accuracy: int = 10000) -> DataFrame:
 def approx_top_films(star: Star, support: float = 0.005, counters: int = 2000) -> DataFrame:
     """Films sold most often, found with a bounded-memory heavy-hitter summary."""
     hh = heavy_hitters(star.facts, "movie_key", support=support, counters=counters)
-    return hh.join(star.dim_movie.select("movie_key", "title"), "movie_key").select(
+    return hh.join(star.movies("title"), "movie_key").select(
         "movie_key", "title", F.col("estimate").alias("sales_estimate")
     )
 
 
 def city_share_of_country(star: Star) -> DataFrame:
     """Store city revenue, its share of the country and its rank in the country."""
-    df = star.facts.join(star.dim_store.select("store_key", "country", "city"), "store_key")
+    df = star.facts.join(star.stores("country", "city"), "store_key")
     cities = df.groupBy("country", "city").agg(F.sum("sales_amount").cast(MONEY).alias("revenue"))
     by_country = Window.partitionBy("country")
     total = F.sum("revenue").over(by_country)
@@ -356,7 +365,7 @@ def customer_value_summary(star: Star, as_of: dt.date = DEFAULT_AS_OF) -> DataFr
             F.sum("sales_amount").cast(MONEY).alias("revenue"),
         )
     )
-    return per.join(star.dim_customer.select("customer_key", "active"), "customer_key").select(
+    return per.join(star.customers("active"), "customer_key").select(
         "customer_key",
         "first_purchase",
         "last_purchase",
@@ -369,7 +378,7 @@ def customer_value_summary(star: Star, as_of: dt.date = DEFAULT_AS_OF) -> DataFr
 
 def median_amount_by_rating(star: Star) -> DataFrame:
     """Exact median and mean sales_amount per rating."""
-    df = star.facts.join(star.dim_movie.select("movie_key", "rating"), "movie_key")
+    df = star.facts.join(star.movies("rating"), "movie_key")
     med = exact_median_by_group(df, ["rating"], "sales_amount")
     stats = df.groupBy("rating").agg(
         F.count(F.lit(1)).alias("facts"), (F.sum("sales_amount") / F.count(F.lit(1))).alias("mean")
@@ -382,7 +391,7 @@ def median_amount_by_rating(star: Star) -> DataFrame:
 def month_over_month_growth(star: Star) -> DataFrame:
     """Monthly revenue per store country with the previous calendar month and growth."""
     df = _facts_with_dates(star, "date").join(
-        star.dim_store.select("store_key", "country"), "store_key"
+        star.stores("country"), "store_key"
     )
     monthly = df.groupBy("country", month_start("date").alias("month")).agg(
         F.sum("sales_amount").cast(MONEY).alias("revenue")
@@ -399,7 +408,7 @@ def month_over_month_growth(star: Star) -> DataFrame:
 def moving_average_7d(star: Star) -> DataFrame:
     """Seven-day moving average of daily revenue per store country (missing days are 0)."""
     df = _facts_with_dates(star, "date").join(
-        star.dim_store.select("store_key", "country"), "store_key"
+        star.stores("country"), "store_key"
     )
     daily = df.groupBy("country", "date").agg(F.sum("sales_amount").cast(MONEY).alias("revenue"))
     week = Window.partitionBy("country").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
@@ -410,7 +419,7 @@ def moving_average_7d(star: Star) -> DataFrame:
 
 def revenue_by_language(star: Star) -> DataFrame:
     """Revenue, films sold and share of total per film language, highest first."""
-    df = star.facts.join(star.dim_movie.select("movie_key", "language"), "movie_key")
+    df = star.facts.join(star.movies("language"), "movie_key")
     langs = df.groupBy("language").agg(
         F.sum("sales_amount").cast(MONEY).alias("revenue"),
         F.count_distinct("movie_key").alias("films"),
@@ -434,7 +443,7 @@ def revenue_by_store_month(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("sales"),
         F.count_distinct("customer_key").alias("customers"),
     )
-    return per.join(star.dim_store.select("store_key", "city", "country"), "store_key").select(
+    return per.join(star.stores("city", "country"), "store_key").select(
         "store_key", "month", "city", "country", "revenue", "sales", "customers"
     )
 
@@ -453,7 +462,7 @@ def revenue_by_weekend(star: Star) -> DataFrame:
 def revenue_pivot_month_by_rating(star: Star) -> DataFrame:
     """Monthly revenue with one column per rating, plus the month total."""
     df = _facts_with_dates(star, "date").join(
-        star.dim_movie.select("movie_key", "rating"), "movie_key"
+        star.movies("rating"), "movie_key"
     )
     zero = F.lit(0).cast("decimal(5,2)")
     cols = [
@@ -480,7 +489,7 @@ def running_revenue_by_store(star: Star) -> DataFrame:
 def top_customers_per_city(star: Star, k: int = 5) -> DataFrame:
     """The k biggest-spending customers of each (country, city) of the customer dimension."""
     per = star.facts.groupBy("customer_key").agg(F.sum("sales_amount").cast(MONEY).alias("revenue"))
-    df = per.join(star.dim_customer.select("customer_key", "country", "city"), "customer_key")
+    df = per.join(star.customers("country", "city"), "customer_key")
     top = top_k_per_group(
         df,
         ["country", "city"],
@@ -499,7 +508,7 @@ def top_films_per_store(star: Star, k: int = 3) -> DataFrame:
     top = top_k_per_group(
         per, ["store_key"], [F.col("revenue").desc(), F.col("movie_key").asc()], k, salt_by="movie_key"
     )
-    return top.join(star.dim_movie.select("movie_key", "title"), "movie_key").select(
+    return top.join(star.movies("title"), "movie_key").select(
         "store_key", "rank", "movie_key", "title", "revenue"
     )
 

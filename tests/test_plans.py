@@ -59,6 +59,8 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert [sorted(s.split(",")) for s in schemas] == [["city_id:bigint", "district:string"]]
 
 
-def test_heavy_hitters_is_the_only_python_step(spark, sf001):
+def test_heavy_hitters_merge_runs_in_the_jvm(spark, sf001):
+    # The per-task summaries are computed (in Python) and materialised once;
+    # merging them and filtering by the threshold are plain Spark operators.
     plan = physical_plan(jobs.approx_top_films(spark, sf001))
-    assert "MapInPandas" in plan
+    assert "MapInPandas" not in plan and "HashAggregate" in plan

@@ -106,11 +106,18 @@ class AppendLog:
     exactly once; a folder left by a batch that stopped before its commit is
     never read.  ``extra`` carries a per-batch value (for example the largest
     event time seen so far).
+
+    ``compact`` rewrites every committed batch into one folder and records
+    it with version ``COMPACTED``: readers then take that folder plus the
+    batches committed after it, so the number of folders stays small on a
+    long-running stream.  Older folders are left in place, never deleted.
     """
 
     spark: SparkSession
     root: str
 
+    COMPACTED = -1
+
     def _log(self) -> DataFrame | None:
         return try_read(self.spark, f"{self.root}/_commits")
 
@@ -118,7 +125,7 @@ class AppendLog:
         log = self._log()
         if log is None:
             return None
-        row = log.orderBy(F.col("batch_id").desc()).limit(1).collect()
+        row = log.orderBy(F.col("batch_id").desc(), F.col("version").desc()).limit(1).collect()
         if not row:
             return None
         r = row[0]
@@ -126,7 +133,7 @@ class AppendLog:
 
     def has_batch(self, batch_id: int) -> bool:
         log = self._log()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return log is not None and log.where(F.col("batch_id") >= batch_id).limit(1).count() > 0
 
     def append(self, df: DataFrame, batch_id: int, extra: dt.datetime | None = None) -> None:
         path = f"{self.root}/b={batch_id}-{uuid.uuid4().hex[:12]}"
@@ -134,14 +141,37 @@ class AppendLog:
         record = self.spark.createDataFrame([(batch_id, path, None, batch_id, extra)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
+    def _paths(self) -> list[str]:
+        log = self._log()
+        if log is None:
+            return []
+        compactions = log.where(F.col("version") == self.COMPACTED)
+        last = compactions.orderBy(F.col("batch_id").desc()).limit(1).collect()
+        if not last:
+            return [r["path"] for r in log.select("path").collect()]
+        upto = last[0]["batch_id"]
+        later = log.where((F.col("version") != self.COMPACTED) & (F.col("batch_id") > upto))
+        return [last[0]["path"]] + [r["path"] for r in later.select("path").collect()]
+
     def read(self, schema: str) -> DataFrame:
         """All committed batches as one DataFrame (empty with ``schema`` when none)."""
-        log = self._log()
-        paths = [] if log is None else [r["path"] for r in log.select("path").collect()]
+        paths = self._paths()
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def compact(self, schema: str, files: int = 8) -> None:
+        """Rewrite all committed batches into one folder of ``files`` files."""
+        last = self.last_commit()
+        if last is None:
+            return
+        path = f"{self.root}/c={last.batch_id}-{uuid.uuid4().hex[:12]}"
+        self.read(schema).repartition(files).write.mode("errorifexists").parquet(path)
+        record = self.spark.createDataFrame(
+            [(self.COMPACTED, path, None, last.batch_id, last.extra)], _COMMIT_SCHEMA
+        )
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+
 
 _SET_COMMIT_SCHEMA = "version int, name string, path string"
 

@@ -77,8 +77,11 @@ def _contribution(v: DataFrame, sign: int) -> DataFrame:
 class DailyRevenueSink:
     """foreachBatch handler maintaining per-day revenue deltas."""
 
-    def __init__(self, spark: SparkSession, root: str, horizon_days: int = HORIZON_DAYS):
+    def __init__(
+        self, spark: SparkSession, root: str, horizon_days: int = HORIZON_DAYS, compact_every: int = 50
+    ):
         self.spark = spark
+        self.compact_every = compact_every
         self.horizon_days = horizon_days
         self.versions = AppendLog(spark, f"{root}/kept_versions")
         self.deltas = AppendLog(spark, f"{root}/day_deltas")
@@ -122,6 +125,9 @@ class DailyRevenueSink:
             self.deltas.append(delta, batch_id, extra=seen)
         finally:
             batch.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.versions.compact(VERSIONS_SCHEMA)
+            self.deltas.compact(DELTAS_SCHEMA)
 
 
 def start_daily_revenue_stream(

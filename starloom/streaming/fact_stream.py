@@ -76,8 +76,16 @@ def latest_payments(feed: DataFrame) -> DataFrame:
 class FactStreamSink:
     """foreachBatch handler that applies changed payments to the stored fact."""
 
-    def __init__(self, spark: SparkSession, src: Sources, root: str, as_of: dt.date = DEFAULT_AS_OF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        src: Sources,
+        root: str,
+        as_of: dt.date = DEFAULT_AS_OF,
+        compact_every: int = 50,
+    ):
         self.spark = spark
+        self.compact_every = compact_every
         self.src = src
         self.customers = dim_customer(src.customers, src.addresses, src.cities, src.countries, as_of)
         self.facts = AppendLog(spark, f"{root}/fact_changes")
@@ -91,6 +99,10 @@ class FactStreamSink:
             self._apply(changed, batch_id)
         finally:
             changed.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.facts.compact(FACT_CHANGES_SCHEMA)
+            self.quarantine.compact(QUARANTINE_SCHEMA)
+            self.dates.compact(DATE_SCHEMA)
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
         resolved = resolve_payments(changed, self.src, self.customers.select("customer_key"))

@@ -67,3 +67,26 @@ def test_fact_sink_upserts_and_skips_replayed_batches(spark, scratch):
     sink(fix, 1)
     facts = {r.payment_id: r.sales_amount for r in current_fact(spark, scratch).collect()}
     assert facts == {1: decimal.Decimal("9.00")}
+
+
+def test_compaction_keeps_rows_batches_and_state(spark, scratch):
+    from starloom.sources.store import AppendLog
+
+    log = AppendLog(spark, scratch)
+    schema = "k long, v long"
+    for b in range(3):
+        log.append(spark.createDataFrame([(b, b * 10)], schema), b, extra=D + dt.timedelta(days=b))
+    log.compact(schema, files=1)
+    log.append(spark.createDataFrame([(3, 30)], schema), 3, extra=D + dt.timedelta(days=3))
+    assert sorted(tuple(r) for r in log.read(schema).collect()) == [(0, 0), (1, 10), (2, 20), (3, 30)]
+    assert log.has_batch(1) and log.has_batch(3) and not log.has_batch(4)
+    log.compact(schema, files=1)
+    assert log.last_commit().extra == D + dt.timedelta(days=3)
+    assert log.read(schema).count() == 4
+
+
+def test_daily_sink_with_compaction_every_batch(spark, scratch):
+    sink = DailyRevenueSink(spark, scratch, compact_every=1)
+    sink(_batch(spark, [payment(1, 1, 1, 2.0, D), payment(2, 1, 1, 3.0, D)]), 0)
+    sink(_batch(spark, [payment(1, 1, 1, 5.0, D, arrived=D + dt.timedelta(days=1))]), 1)
+    assert _revenue(spark, scratch) == [(D.date(), decimal.Decimal("8.00"), 2)]

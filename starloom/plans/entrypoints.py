@@ -493,5 +493,9 @@ def late_returns_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalized.late_returns_by_store(sources(spark, base_dir))
 
 
+def store_utilization_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return normalized.store_utilization_by_month(sources(spark, base_dir))
+
+
 def staff_revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalized.staff_revenue_by_month(sources(spark, base_dir))

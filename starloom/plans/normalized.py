@@ -539,6 +539,43 @@ def staff_revenue_by_month(src: Sources) -> DataFrame:
     )
 
 
+def store_utilization_by_month(src: Sources) -> DataFrame:
+    """Per store and month of rental: copies held, distinct copies rented, and their share.
+
+    Rented copies are counted per (copy, month) first, so a copy rented very
+    often is one row before the join with the copies.  Copies held are the
+    store's inventory rows.
+    """
+    rented = src.rentals.select("inventory_id", month_start("rental_date").alias("month")).distinct()
+    copies = src.inventory.select("inventory_id", "store_id")
+    per_store_month = rented.join(copies, "inventory_id").groupBy("store_id", "month").agg(
+        F.count(F.lit(1)).alias("rented_copies")
+    )
+    held = copies.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
+    out = per_store_month.join(held, "store_id")
+    return out.select(
+        "store_id",
+        "month",
+        F.col("copies").cast("bigint"),
+        F.col("rented_copies").cast("bigint"),
+        (F.col("rented_copies") / F.col("copies")).cast("double").alias("utilization"),
+    )
+
+
+STORE_UTILIZATION_BY_MONTH_SQL = """
+WITH rented AS (
+  SELECT DISTINCT r.inventory_id, CAST(date_trunc('month', r.rental_date) AS DATE) AS month
+  FROM rentals r
+),
+held AS (SELECT store_id, count(*) AS copies FROM inventory GROUP BY store_id)
+SELECT i.store_id, rd.month, any_value(h.copies) AS copies, count(*) AS rented_copies,
+       CAST(count(*) AS DOUBLE) / any_value(h.copies) AS utilization
+FROM rented rd JOIN inventory i ON i.inventory_id = rd.inventory_id
+JOIN held h ON h.store_id = i.store_id
+GROUP BY 1, 2
+"""
+
+
 LATE_RETURNS_BY_STORE_SQL = """
 SELECT i.store_id, CAST(date_trunc('month', r.rental_date) AS DATE) AS month,
        count(*) AS rentals, count(r.return_date) AS returned,

@@ -1,9 +1,14 @@
 """Join helpers that keep large joins balanced.
 
-Spark's adaptive execution already splits skewed sort-merge join partitions
-(``spark.sql.adaptive.skewJoin.enabled``) and turns joins with a small side
-into broadcast joins at run time, after measuring that side.  Two cases need
-help from the plan itself:
+Spark's adaptive execution splits skewed sort-merge join partitions and
+turns joins with a small side into broadcast joins at run time, but only
+after the large side has been shuffled.  These helpers decide earlier:
+
+* ``broadcast_if_small`` counts a table's rows (with a limit, so the count
+  stays cheap) and broadcasts it only when it fits; beyond the limit the
+  join is left to the planner.
+* ``skew_safe_join`` broadcasts a keyed table that fits, and otherwise
+  salts the hot keys of the large side (``salted_join``).
 
 * Left outer joins whose left key is often null.  A null key hashes to a
   single partition, so every null row would land in one task although it

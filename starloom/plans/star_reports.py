@@ -5,12 +5,13 @@ lazy DataFrame.  The measure is ``sales_amount``; revenue is summed exactly
 in decimal and returned as ``decimal(38,2)``.
 
 Scale notes.  The fact is the only large input.  The date dimension is
-bounded (a hundred years) and is broadcast; movie and store dimensions are
-catalogue-sized and Spark broadcasts them after measuring them.  The
-customer dimension grows with the data and one account (walk-in sales) can
-hold a large share of the facts, so reports that need customer attributes
-aggregate the facts by customer first and join the much smaller result.
-Windows run only on aggregated rows, partitioned by a report key.
+bounded (a hundred years) and is broadcast; the movie, store and customer
+dimensions are broadcast only when a bounded row count shows they fit
+(``Star.movies``/``stores``/``customers``), otherwise they take shuffle
+joins.  One account (walk-in sales) can hold a large share of the facts, so
+reports that need customer attributes aggregate the facts by customer
+first and join the much smaller result.  Windows run only on aggregated
+rows, partitioned by a report key.
 """
 
 from __future__ import annotations

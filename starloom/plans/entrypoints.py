@@ -497,5 +497,9 @@ def store_utilization_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalized.store_utilization_by_month(sources(spark, base_dir))
 
 
+def overdue_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return normalized.overdue_customers(sources(spark, base_dir), DEFAULT_AS_OF)
+
+
 def staff_revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalized.staff_revenue_by_month(sources(spark, base_dir))

@@ -9,6 +9,8 @@ version wherever a report speaks of payments rather than of feed rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -528,6 +530,28 @@ def late_returns_by_store(src: Sources) -> DataFrame:
     )
 
 
+def overdue_customers(src: Sources, as_of: dt.date = dt.date(2003, 4, 1)) -> DataFrame:
+    """Customers with rentals still out at ``as_of`` beyond the film's rental duration.
+
+    Open rentals (no return date, rented before ``as_of``) are resolved to
+    their film's rental_duration and counted per customer; the walk-in
+    account's many rentals combine map-side before the shuffle.
+    """
+    open_rentals = src.rentals.where(
+        F.col("return_date").isNull() & (F.to_date("rental_date") < F.lit(as_of))
+    ).select("rental_id", "customer_id", "inventory_id", "rental_date")
+    df = open_rentals.join(src.inventory.select("inventory_id", "film_id"), "inventory_id").join(
+        src.films.select("film_id", "rental_duration"), "film_id"
+    )
+    days_out = F.datediff(F.lit(as_of), F.to_date("rental_date"))
+    late = df.withColumn("days_out", days_out).where(F.col("days_out") > F.col("rental_duration"))
+    return late.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("overdue_rentals"),
+        F.min("rental_date").alias("oldest_rental"),
+        F.max(F.col("days_out") - F.col("rental_duration")).cast("int").alias("max_days_overdue"),
+    )
+
+
 def staff_revenue_by_month(src: Sources) -> DataFrame:
     """Current payments taken per staff member and calendar month, with the staff member's name."""
     per = current_payments(src.payments).groupBy(
@@ -562,6 +586,18 @@ def store_utilization_by_month(src: Sources) -> DataFrame:
     )
 
 
+OVERDUE_CUSTOMERS_SQL = """
+SELECT r.customer_id, count(*) AS overdue_rentals, min(r.rental_date) AS oldest_rental,
+       CAST(max((DATE '2003-04-01' - CAST(r.rental_date AS DATE)) - f.rental_duration) AS INTEGER)
+         AS max_days_overdue
+FROM rentals r JOIN inventory i ON i.inventory_id = r.inventory_id
+JOIN films f ON f.film_id = i.film_id
+WHERE r.return_date IS NULL AND CAST(r.rental_date AS DATE) < DATE '2003-04-01'
+  AND DATE '2003-04-01' - CAST(r.rental_date AS DATE) > f.rental_duration
+GROUP BY r.customer_id
+"""
+
+
 STORE_UTILIZATION_BY_MONTH_SQL = """
 WITH rented AS (
   SELECT DISTINCT r.inventory_id, CAST(date_trunc('month', r.rental_date) AS DATE) AS month

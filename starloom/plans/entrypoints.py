@@ -497,6 +497,10 @@ def store_utilization_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalized.store_utilization_by_month(sources(spark, base_dir))
 
 
+def film_demand_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    return normalized.film_demand_by_store(sources(spark, base_dir))
+
+
 def overdue_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalized.overdue_customers(sources(spark, base_dir), DEFAULT_AS_OF)
 

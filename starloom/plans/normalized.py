@@ -552,6 +552,26 @@ def overdue_customers(src: Sources, as_of: dt.date = dt.date(2003, 4, 1)) -> Dat
     )
 
 
+def film_demand_by_store(src: Sources) -> DataFrame:
+    """Per film and store: copies held, rentals of those copies and rentals per copy.
+
+    Rentals are counted per copy before the join, so copies rented very
+    often are one row each; films with copies but no rentals show 0.
+    """
+    per_copy = src.rentals.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("n"))
+    copies = src.inventory.select("inventory_id", "film_id", "store_id").join(per_copy, "inventory_id", "left")
+    out = copies.groupBy("film_id", "store_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.coalesce(F.sum("n"), F.lit(0)).alias("rentals")
+    )
+    return out.select(
+        "film_id",
+        "store_id",
+        F.col("copies").cast("bigint"),
+        F.col("rentals").cast("bigint"),
+        (F.col("rentals") / F.col("copies")).cast("double").alias("rentals_per_copy"),
+    )
+
+
 def staff_revenue_by_month(src: Sources) -> DataFrame:
     """Current payments taken per staff member and calendar month, with the staff member's name."""
     per = current_payments(src.payments).groupBy(
@@ -586,6 +606,16 @@ def store_utilization_by_month(src: Sources) -> DataFrame:
     )
 
 
+FILM_DEMAND_BY_STORE_SQL = """
+SELECT i.film_id, i.store_id, count(*) AS copies, coalesce(sum(c.n), 0) AS rentals,
+       CAST(coalesce(sum(c.n), 0) AS DOUBLE) / count(*) AS rentals_per_copy
+FROM inventory i
+LEFT JOIN (SELECT inventory_id, count(*) AS n FROM rentals GROUP BY inventory_id) c
+  ON c.inventory_id = i.inventory_id
+GROUP BY i.film_id, i.store_id
+"""
+
+
 OVERDUE_CUSTOMERS_SQL = """
 SELECT r.customer_id, count(*) AS overdue_rentals, min(r.rental_date) AS oldest_rental,
        CAST(max((DATE '2003-04-01' - CAST(r.rental_date AS DATE)) - f.rental_duration) AS INTEGER)

@@ -572,6 +572,27 @@ def film_demand_by_store(src: Sources) -> DataFrame:
     )
 
 
+def revenue_per_copy_by_film(src: Sources) -> DataFrame:
+    """Per film: copies held, revenue of current payments that reach it, and revenue per copy.
+
+    Revenue is summed per film before it meets the copy counts, so a film
+    with a huge share of payments is one row in that join.  Films without
+    copies are left out; films with copies but no revenue show 0.00.
+    """
+    linked = _linked_payments(src, current_payments(src.payments))
+    revenue = linked.groupBy("film_id").agg(F.sum("amount").alias("rev"))
+    copies = src.inventory.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
+    out = copies.join(revenue, "film_id", "left").join(src.films.select("film_id", "title"), "film_id")
+    rev = F.coalesce(F.col("rev"), F.lit(0)).cast(MONEY)
+    return out.select(
+        "film_id",
+        "title",
+        F.col("copies").cast("bigint"),
+        rev.alias("revenue"),
+        (rev / F.col("copies")).cast("double").alias("revenue_per_copy"),
+    )
+
+
 def staff_revenue_by_month(src: Sources) -> DataFrame:
     """Current payments taken per staff member and calendar month, with the staff member's name."""
     per = current_payments(src.payments).groupBy(
@@ -606,6 +627,15 @@ def store_utilization_by_month(src: Sources) -> DataFrame:
     )
 
 
+REVENUE_PER_COPY_BY_FILM_SQL = _CURRENT.rstrip() + _LINKED + """,
+rev AS (SELECT film_id, sum(amount) AS rev FROM linked GROUP BY film_id),
+cp AS (SELECT film_id, count(*) AS copies FROM inventory GROUP BY film_id)
+SELECT cp.film_id, f.title, cp.copies, CAST(coalesce(rev.rev, 0) AS DECIMAL(38,2)) AS revenue,
+       CAST(coalesce(rev.rev, 0) AS DOUBLE) / cp.copies AS revenue_per_copy
+FROM cp LEFT JOIN rev ON rev.film_id = cp.film_id JOIN films f ON f.film_id = cp.film_id
+"""
+
+
 FILM_DEMAND_BY_STORE_SQL = """
 SELECT i.film_id, i.store_id, count(*) AS copies, coalesce(sum(c.n), 0) AS rentals,
        CAST(coalesce(sum(c.n), 0) AS DOUBLE) / count(*) AS rentals_per_copy

@@ -83,3 +83,18 @@ def test_dense_sequence_is_the_global_rank(spark, rows, parts):
     got = {r.n: r.seq for r in dense_sequence(df, ["a", "b", "n"], "seq", start=5).collect()}
     ranked = sorted(data)
     assert got == {row[2]: 5 + i for i, row in enumerate(ranked)}
+
+
+def test_spec_lookup_rejects_a_repeated_key(spark):
+    import pytest
+
+    from starloom.operators.modeling import Lookup, apply_lookup
+
+    films = spark.createDataFrame([(1, 10), (2, 11)], "film_id long, language_id long")
+    # Language 10 appears twice: the lookup must fail rather than repeat film 1.
+    langs = spark.createDataFrame([(10, "A "), (10, "B "), (11, "C ")], "language_id long, name string")
+    lk = Lookup("languages", "language_id", "name", on="language_id", output="language", trim_trailing=True)
+    with pytest.raises(Exception, match="lookup key repeated"):
+        apply_lookup(films, {"languages": langs}, lk).collect()
+    ok = apply_lookup(films, {"languages": langs.where("name <> 'B '")}, lk)
+    assert sorted((r.film_id, r.language) for r in ok.collect()) == [(1, "A"), (2, "C")]

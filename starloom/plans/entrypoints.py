@@ -497,6 +497,10 @@ def store_utilization_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalized.store_utilization_by_month(sources(spark, base_dir))
 
 
+def rental_duration_by_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    return normalized.rental_duration_by_rating(sources(spark, base_dir))
+
+
 def revenue_per_copy_by_film(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalized.revenue_per_copy_by_film(sources(spark, base_dir))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import date_key, month_start
 from starloom.operators.joins import left_join_nullable
 from starloom.operators.ranking import top_k
+from starloom.operators.stats import exact_median_by_group
 from starloom.plans.rental import (
     CURRENT_PAYMENTS_SQL,
     STAR_SQL,
@@ -593,6 +594,32 @@ def revenue_per_copy_by_film(src: Sources) -> DataFrame:
     )
 
 
+def rental_duration_by_rating(src: Sources) -> DataFrame:
+    """Per film rating and copy's store: returned rentals, median and mean whole days out.
+
+    The median is exact and runs on a frequency table of days out per group
+    (``exact_median_by_group``), so a busy store costs one row per distinct
+    number of days, not one row per rental.
+    """
+    returned = src.rentals.where(F.col("return_date").isNotNull()).select(
+        "inventory_id", F.datediff(F.to_date("return_date"), F.to_date("rental_date")).alias("days_out")
+    )
+    df = returned.join(src.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id").join(
+        src.films.select("film_id", "rating"), "film_id"
+    )
+    med = exact_median_by_group(df, ["rating", "store_id"], "days_out")
+    stats = df.groupBy("rating", "store_id").agg(
+        F.count(F.lit(1)).alias("rentals"), F.avg("days_out").alias("mean_days")
+    )
+    return stats.join(med, ["rating", "store_id"]).select(
+        "rating",
+        "store_id",
+        F.col("rentals").cast("bigint"),
+        F.col("median").cast("double").alias("median_days"),
+        F.col("mean_days").cast("double"),
+    )
+
+
 def staff_revenue_by_month(src: Sources) -> DataFrame:
     """Current payments taken per staff member and calendar month, with the staff member's name."""
     per = current_payments(src.payments).groupBy(
@@ -627,6 +654,17 @@ def store_utilization_by_month(src: Sources) -> DataFrame:
     )
 
 
+RENTAL_DURATION_BY_RATING_SQL = """
+SELECT f.rating, i.store_id, count(*) AS rentals,
+       CAST(median(CAST(r.return_date AS DATE) - CAST(r.rental_date AS DATE)) AS DOUBLE) AS median_days,
+       CAST(avg(CAST(r.return_date AS DATE) - CAST(r.rental_date AS DATE)) AS DOUBLE) AS mean_days
+FROM rentals r JOIN inventory i ON i.inventory_id = r.inventory_id
+JOIN films f ON f.film_id = i.film_id
+WHERE r.return_date IS NOT NULL
+GROUP BY f.rating, i.store_id
+"""
+
+
 REVENUE_PER_COPY_BY_FILM_SQL = _CURRENT.rstrip() + _LINKED + """,
 rev AS (SELECT film_id, sum(amount) AS rev FROM linked GROUP BY film_id),
 cp AS (SELECT film_id, count(*) AS copies FROM inventory GROUP BY film_id)

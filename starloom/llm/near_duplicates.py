@@ -171,3 +171,17 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     components = labels.groupBy("component").agg(F.min("least").alias("component_id"))
     return rows.join(labels.select("fingerprint", "component").join(components, "component"), "fingerprint").select(
         key, "fingerprint", "component_id")
+
+
+def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the smallest key, null keys last."""
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"),
+                              fingerprint(text, shingle).alias("fingerprint")))
+    order = F.struct(F.col("row")[key].isNull().alias("unknown"), F.col("row")[key].alias("key"), "place")
+    first = rows.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    groups = fingerprint_groups(rows, radius)
+    kept = (
+        first.join(groups, first["fingerprint"] == groups["node"], "left")
+        .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first")["place"].alias("place"))
+    )
+    return rows.join(kept, "place", "left_semi").select("row.*")

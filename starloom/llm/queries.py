@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import fingerprints, mixing, near_duplicates, secret_scan, url_filter
+from starloom.llm import (
+    decontamination,
+    fingerprints,
+    katz,
+    language_id,
+    mixing,
+    near_duplicates,
+    pseudonyms,
+    secret_scan,
+    token_counts,
+    url_filter,
+)
 from starloom.llm.text import stored, word_count
 
+#: Set a secret one for data that leaves the house; whoever has it can restore the values.
+PSEUDONYM_KEY = b"starloom"
+
 URL_RULES = [
     url_filter.Rule("allow", "org", "/"),
     url_filter.Rule("block", "example.org", "/es/"),
@@ -27,6 +44,49 @@ def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixing.mix(sized, F.col("size")).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def remainder(key: str, by: int) -> Column:
+    """A fixed pseudo-random number below ``by`` for a document, from the CRC-32 of its id as text; null counts as empty."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % by
+
+
+def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the documents."""
+    docs = documents(spark, sf_dir).select("doc_id", "text", "lang", (remainder("doc_id", 4) == 2).alias("held_out"))
+    profiles = language_id.learn_profiles(docs.where("not held_out"))
+    return docs.select("doc_id", "held_out", language_id.predict_language("text", profiles).alias("p")).select(
+        "doc_id", "held_out", "p.lang_pred", "p.score")
+
+
+def count_section_tokens(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokens of every line of every document, each document encoded as a whole.
+
+    ``tokenizer`` is the path of a rank file; by default the multilingual one in the folder that TOKENIZER_DIR names.
+    """
+    ranks = Path(tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken").read_bytes()
+    return documents(spark, sf_dir).select("doc_id", F.inline(token_counts.count_section_tokens("text", ranks)))
+
+
+def score_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probabilities of every document under a backoff model and a unigram baseline, learned from nine tenths of them."""
+    docs = documents(spark, sf_dir).select("doc_id", "text", (remainder("doc_id", 10) == 0).alias("held_out"))
+    model = katz.train(docs.where("not held_out"))
+    return katz.score(docs, model).select(
+        "doc_id", (remainder("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def pseudonymize_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text with personal data replaced, and the number of replaced values."""
+    docs = documents(spark, sf_dir)
+    return docs.select("doc_id", pseudonyms.pseudonymize("text", PSEUDONYM_KEY).alias("p")).select("doc_id", "p.text", "p.replaced")
+
+
+def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every place in a document that holds a benchmark item, with up to one edit in twenty characters."""
+    index = decontamination.build_index(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return documents(spark, sf_dir).select("doc_id", F.inline(decontamination.passages("text", index)))
+
+
 def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, all spans, and a digest of the three basic kinds' spans."""
     found = secret_scan.find_secrets(documents(spark, sf_dir).select("doc_id", "text"))

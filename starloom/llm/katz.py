@@ -67,14 +67,14 @@ def _words(text: str | None) -> list[bytes]:
 
 
 class Model(NamedTuple):
-    """A trained model: tables ``words`` (word, count) and ``bigrams`` (pair, score), what tasks hold, and totals."""
+    """A trained model: tables ``words`` (word, count), ``bigrams`` (pair, score) and ``classes`` (class, own, backoff:
+    scores), what tasks hold, and totals."""
 
     words: DataFrame
     bigrams: DataFrame
+    classes: DataFrame
     ids: dict[bytes, int]
     counts: np.ndarray
-    class_scores: np.ndarray
-    backoff: np.ndarray
     hot_pairs: np.ndarray
     hot_scores: np.ndarray
     tokens: int
@@ -167,8 +167,8 @@ def train(texts: DataFrame) -> Model:
     pairs, scores = top["pair"].to_numpy(), top["score"].to_numpy()
     order = np.argsort(pairs)
     with np.errstate(divide="ignore"):
-        class_scores = np.log10(own)
-    return Model(words, bigrams.select("pair", "score"), ids, counts, class_scores, backoff, pairs[order], scores[order],
+        class_scores = spark.createDataFrame(pa.table({"class": np.arange(len(own)), "own_score": np.log10(own), "backoff": backoff}))
+    return Model(words, bigrams.select("pair", "score"), class_scores, ids, counts, pairs[order], scores[order],
                  tokens, types, rare_factors, in_rare, log10(free / (in_rare + 1) / unseen))
 
 
@@ -182,17 +182,17 @@ def _local(shared):
     A text's own row has a key that no table holds, different for each text, so these rows spread over all tasks.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, counts, class_scores, backoff, hot_pairs, hot_scores, tokens, types, by_word = shared.value
+        ids, counts, hot_pairs, hot_scores, tokens, types, by_word = shared.value
         base = _base(counts, tokens, types)
         for batch in batches:
-            out: list[list] = [[], [], [], [], [], []]
+            out: list[list] = [[], [], [], [], []]
             for doc, text in zip(batch["doc"].to_pylist(), batch["text"], strict=True):
                 if by_word:
                     words = _words(text.as_py())
                     classes = np.array([ids.get(w, _RARE) for w in words], np.int64)
                     known = classes[classes != _RARE]
                     rare = Counter(w for w in words if w not in ids)
-                    keys, n, guess = [b"\n%x" % (doc & (1 << 64) - 1), *rare], [len(words), *rare.values()], [0.0] * (len(rare) + 1)
+                    keys, n = [b"\n%x" % (doc & (1 << 64) - 1), *rare], [len(words), *rare.values()]
                     own = (int((counts[known] > 0).sum()), float(base[known].sum()))
                 else:
                     pairs, n = np.unique(_pairs(text.as_py(), ids), return_counts=True)
@@ -200,13 +200,12 @@ def _local(shared):
                     hot = hot_pairs[at] == pairs if len(hot_pairs) else np.zeros(len(pairs), bool)
                     own = (0, float((hot_scores[at[hot]] * n[hot]).sum()) if len(hot_pairs) else 0.0)
                     pairs, n = pairs[~hot], n[~hot]
-                    guess = [0.0, *(backoff[pairs >> _SHIFT] + class_scores[pairs & (1 << _SHIFT) - 1])]
                     keys, n = [-1 - (doc & (1 << 62) - 1), *pairs.tolist()], [0, *n.tolist()]
-                for column, values in zip(out, ([doc] * len(keys), keys, n, guess, [own[0]] + [None] * (len(keys) - 1),
+                for column, values in zip(out, ([doc] * len(keys), keys, n, [own[0]] + [None] * (len(keys) - 1),
                                                 [own[1]] + [None] * (len(keys) - 1)), strict=True):
                     column.extend(values)
-            kinds = (pa.int64(), pa.binary() if by_word else pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.float64())
-            yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out, kinds, strict=True)], ["doc", "key", "n", "guess", "known", "own"])
+            kinds = (pa.int64(), pa.binary() if by_word else pa.int64(), pa.int64(), pa.int64(), pa.float64())
+            yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out, kinds, strict=True)], ["doc", "key", "n", "known", "own"])
 
     return score
 
@@ -219,8 +218,8 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
     """
     context = docs.sparkSession.sparkContext
     rows = docs.select(key, F.xxhash64(key, "text").alias("doc"), "text")
-    local = (model.ids, model.counts, model.class_scores, model.backoff, model.hot_pairs, model.hot_scores, model.tokens, model.types)
-    columns = "doc long, key {}, n long, guess double, known long, own double"
+    local = (model.ids, model.counts, model.hot_pairs, model.hot_scores, model.tokens, model.types)
+    columns = "doc long, key {}, n long, known long, own double"
     texts = rows.select("doc", "text")
     words = texts.mapInArrow(_local(context.broadcast((*local, True))), columns.format("binary"))
     pairs = texts.mapInArrow(_local(context.broadcast((*local, False))), columns.format("long"))
@@ -234,9 +233,17 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
         F.when(head, F.col("known")).otherwise(F.when(count > 0, F.col("n")).otherwise(none)).alias("n_known"),
         F.when(head, F.col("own")).otherwise(F.col("n") * base).alias("base_score"),
         F.when(head, 0.0).otherwise(F.col("n") * within).alias("score"))
-    by_pair = pairs.join(model.bigrams, pairs["key"] == model.bigrams["pair"], "left").select(
+    # At most WORDS + 2 rows each.
+    histories = F.broadcast(model.classes.select(F.col("class").alias("history"), "backoff"))
+    classes = F.broadcast(model.classes.select("class", "own_score"))
+    scored = (
+        pairs.join(model.bigrams, pairs["key"] == model.bigrams["pair"], "left")
+        .join(histories, F.shiftright("key", _SHIFT) == F.col("history"), "left")
+        .join(classes, F.col("key").bitwiseAND((1 << _SHIFT) - 1) == F.col("class"), "left")
+    )
+    by_pair = scored.select(
         "doc", none.alias("copies"), none.alias("n_tokens"), none.alias("n_known"), F.lit(0.0).alias("base_score"),
-        F.when(head, F.col("own")).otherwise(F.col("n") * F.coalesce("score", "guess")).alias("score"))
+        F.when(head, F.col("own")).otherwise(F.col("n") * F.coalesce(F.col("score"), F.col("backoff") + F.col("own_score"))).alias("score"))
     sums = [F.sum(c).alias(c) for c in ("copies", "n_tokens", "n_known", "base_score", "score")]
     totals = by_word.groupBy("doc").agg(*sums).unionByName(by_pair.groupBy("doc").agg(*sums)).groupBy("doc").agg(*sums)
     return rows.select(key, "doc").join(totals, "doc").select(

@@ -4,20 +4,14 @@
   values before ranking, so a group holding a third of all rows costs one
   row per distinct value, not one row per fact.  It suits low-cardinality
   measures such as money amounts with two decimals.
-* ``heavy_hitters`` finds frequent keys with mergeable Misra-Gries
-  summaries: each task keeps at most ``counters`` counters, summaries are
-  merged with an ordinary distributed aggregation, and every estimate is a
-  lower bound that is off by at most N / (counters + 1).
+* ``heavy_hitters`` finds frequent keys with Spark's frequent-items sketch,
+  which keeps a bounded number of keys per task.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from starloom.operators.keys import materialize
 
 
 def exact_median_by_group(df: DataFrame, group_by: list[str], value: str) -> DataFrame:
@@ -53,53 +47,21 @@ def exact_median_by_group(df: DataFrame, group_by: list[str], value: str) -> Dat
     return mid.select(*group_by, ((F.col("_a") + F.col("_b")) / 2).alias("median"))
 
 
-def heavy_hitters(
-    df: DataFrame, key: str, support: float, counters: int = 2000
-) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, support: float, tracked: int = 10_000) -> DataFrame:
     """Keys whose share of rows is at least ``support``, with estimated counts.
 
-    Returns ``key`` and ``estimate`` (double).  With ``eps = 1 / (counters +
-    1)``, every key with count >= support * N is returned, no key with count
-    below (support - eps) * N is returned, and each estimate lies in
-    [count - eps * N, count].  ``key`` must be a non-null integer column.
-
-    Each task emits at most ``counters`` summary rows plus one row with its
-    row count; the summaries (at most ``counters`` rows per task) are
-    materialised once, so the input is read a single time.
+    Returns ``key`` and ``estimate`` (double).  Spark's frequent-items sketch
+    keeps ``tracked`` keys per task and merges them; its estimates are off by
+    at most eps = 3.5 / ``tracked`` of all N rows.  Every key with count >=
+    support * N is returned, and none with count < (support - 2 * eps) * N.
+    Null keys are not counted as a key.
     """
-    eps = 1.0 / (counters + 1)
-    if support <= eps:
-        raise ValueError("support must exceed 1 / (counters + 1)")
-    schema = T.StructType(
-        [
-            T.StructField(key, T.LongType(), True),
-            T.StructField("_count", T.LongType(), False),
-        ]
-    )
-
-    # Defined here so that it is shipped to the executors with the job.
-    def misra_gries(batches):
-        """Per-task summary: at most ``counters`` (key, count) rows and a (null, rows) row."""
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            counts = pdf[key].dropna().value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                # Subtracting the (counters+1)-th largest count keeps at most
-                # ``counters`` positive counters and loses at most that much per key.
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        keys = pd.array(list(summary.index) + [None], dtype="Int64")
-        values = list(summary.to_numpy(dtype="int64")) + [rows]
-        yield pd.DataFrame({key: keys, "_count": pd.array(values, dtype="int64")})
-
-    summaries = materialize(df.select(F.col(key).cast("long").alias(key)).mapInPandas(misra_gries, schema))
-    total = summaries.where(F.col(key).isNull()).agg(F.sum("_count")).scalar()
-    merged = summaries.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_count").alias("_est"))
-    threshold = F.lit(support - eps) * total
-    return merged.where(F.col("_est") >= threshold).select(
-        key, F.col("_est").cast("double").alias("estimate")
+    eps = 3.5 / tracked
+    if support <= 2 * eps:
+        raise ValueError("support must exceed 7 / tracked")
+    most = min(tracked, int(1 / (support - 2 * eps)) + 1)
+    top = F.expr(f"approx_top_k(`{key}`, {most}, {tracked})").alias("_top")
+    found = df.agg(top, F.count(F.lit(1)).alias("_n")).select("_n", F.inline("_top"))
+    return found.where(F.col("item").isNotNull() & (F.col("count") >= F.lit(support - eps) * F.col("_n"))).select(
+        F.col("item").alias(key), F.col("count").cast("double").alias("estimate")
     )

@@ -11,14 +11,9 @@ def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:
 
     Repeated deliveries (identical rows) and superseded versions disappear.
     Rows equal in ``key`` and ``version`` must be identical, which makes the
-    choice unique.  The reduction is a single aggregation with ``max_by``, so
-    Spark combines versions map-side before the shuffle on ``key`` and no
-    per-key sort or window is needed.
+    choice unique.  The reduction is one aggregation with a ``max_by`` for each
+    column, so Spark combines versions in a hash table before the shuffle on
+    ``key`` and sorts nothing.
     """
-    cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(row, F.col(version)).alias("_latest"))
-        .select(*[F.col(f"_latest.{c}").alias(c) for c in cols])
-    )
+    latest = [F.max_by(c, version).alias(c) for c in df.columns if c != key]
+    return df.groupBy(key).agg(*latest).select(*df.columns)

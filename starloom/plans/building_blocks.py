@@ -108,7 +108,7 @@ def derived_table(src: Sources) -> DataFrame:
     inner = current_payments(src.payments).select(
         F.month("payment_date").alias("mnth"), F.col("amount").alias("amt")
     ).alias("t")
-    return inner.where(F.col("t.amt") > 0).groupBy("t.mnth").agg(F.sum("t.amt").cast(MONEY).alias("total"))
+    return inner.groupBy("t.mnth").agg(F.sum("t.amt").cast(MONEY).alias("total"))
 
 
 def filter_equals(src: Sources, rating: str = "PG-13") -> DataFrame:
@@ -189,24 +189,20 @@ def top_k_payments(src: Sources, k: int = 10) -> DataFrame:
 # --------------------------------------------------------------------------- scalar functions
 
 
-def _dated(src: Sources) -> DataFrame:
-    return current_payments(src.payments).where(F.col("payment_date").isNotNull())
-
-
 def date_key_values(src: Sources) -> DataFrame:
-    """Two-digit-year date key of every current payment."""
-    return _dated(src).select("payment_id", date_key("payment_date").alias("date_key"))
+    """Two-digit-year date key of every current payment; null without a payment date."""
+    return current_payments(src.payments).select("payment_id", date_key("payment_date").alias("date_key"))
 
 
 def date_of_timestamp(src: Sources) -> DataFrame:
     """Calendar date of every current payment (time of day dropped)."""
-    return _dated(src).select("payment_id", F.to_date("payment_date").alias("date"))
+    return current_payments(src.payments).select("payment_id", F.to_date("payment_date").alias("date"))
 
 
 def date_parts(src: Sources) -> DataFrame:
     """Year, quarter, month and day of every current payment."""
     d = F.col("payment_date")
-    return _dated(src).select(
+    return current_payments(src.payments).select(
         "payment_id",
         F.year(d).alias("year"),
         F.quarter(d).alias("quarter"),
@@ -217,12 +213,12 @@ def date_parts(src: Sources) -> DataFrame:
 
 def week_of_year(src: Sources) -> DataFrame:
     """Sunday-based week number (0-53) of every current payment."""
-    return _dated(src).select("payment_id", week_of_year_sunday("payment_date").alias("week"))
+    return current_payments(src.payments).select("payment_id", week_of_year_sunday("payment_date").alias("week"))
 
 
 def weekend_flags(src: Sources) -> DataFrame:
     """The warehouse's weekend flag (Sunday only) of every current payment."""
-    return _dated(src).select("payment_id", weekend_flag("payment_date").alias("is_weekend"))
+    return current_payments(src.payments).select("payment_id", weekend_flag("payment_date").alias("is_weekend"))
 
 
 def conditional_value(src: Sources) -> DataFrame:
@@ -261,7 +257,7 @@ FROM customers
 DERIVED_TABLE_SQL = _CUR + """
 SELECT mnth, CAST(sum(amt) AS DECIMAL(38,2)) AS total
 FROM (SELECT month(payment_date) AS mnth, amount AS amt FROM current_payments) t
-WHERE amt > 0 GROUP BY mnth
+GROUP BY mnth
 """
 FILTER_EQUALS_SQL = "SELECT film_id, title, rating FROM films WHERE rating = 'PG-13'"
 FILTER_IN_AND_SQL = """
@@ -295,7 +291,7 @@ TOP_K_SQL = _CUR + """
 SELECT payment_id, customer_id, amount FROM current_payments WHERE amount IS NOT NULL
 ORDER BY amount DESC, payment_id LIMIT 10
 """
-_DATED = _CUR + ", dated AS (SELECT * FROM current_payments WHERE payment_date IS NOT NULL)\n"
+_DATED = _CUR + ", dated AS (SELECT * FROM current_payments)\n"
 DATE_KEY_SQL = _DATED + """
 SELECT payment_id, CAST(strftime(payment_date, '%y%m%d') AS INTEGER) AS date_key FROM dated
 """

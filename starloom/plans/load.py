@@ -191,26 +191,28 @@ def reload_table(
 
 
 def _merge_facts(
-    old: DataFrame | None, batch_current: DataFrame, src: Sources, customer_keys: DataFrame
-) -> DataFrame:
+    old: DataFrame | None, batch_current: DataFrame, src: Sources, customer_keys: DataFrame, last_key: int
+) -> tuple[DataFrame, int]:
     """Merge the latest versions of a batch of payments into a fact keyed by payment_id.
 
     Facts of untouched payments keep their rows; touched payments take the
     new values and keep their sales_key; payments that became invalid leave;
-    new facts get keys above every earlier key.
+    new facts get keys above ``last_key``, the highest key ever given.
+    Returns the facts and the highest key given now.
     """
     resolved = resolve_payments(batch_current, src, customer_keys)
     fresh = fact_rows(resolved)
     touched = batch_current.select("payment_id")
     if old is None:
-        return dense_sequence(fresh, SALES_KEY_ORDER, "sales_key")
+        numbered = dense_sequence(fresh, SALES_KEY_ORDER, "sales_key")
+        return numbered, numbered.agg(F.max("sales_key")).first()[0] or last_key
     kept = old.join(touched, "payment_id", "left_anti")
     updated = fresh.join(old.select("payment_id", "sales_key"), "payment_id")
     inserted = fresh.join(old.select("payment_id"), "payment_id", "left_anti")
-    top = old.agg(F.max("sales_key")).first()[0] or 0
-    numbered = dense_sequence(inserted, SALES_KEY_ORDER, "sales_key", start=top + 1)
+    numbered = dense_sequence(inserted, SALES_KEY_ORDER, "sales_key", start=last_key + 1)
     cols = ["payment_id", "sales_key", "date_key", "customer_key", "movie_key", "store_key", "sales_amount"]
-    return kept.select(cols).unionByName(updated.select(cols)).unionByName(numbered.select(cols))
+    merged = kept.select(cols).unionByName(updated.select(cols)).unionByName(numbered.select(cols))
+    return merged, numbered.agg(F.max("sales_key")).first()[0] or last_key
 
 
 def incremental_fact_load(
@@ -224,8 +226,8 @@ def incremental_fact_load(
 
     ``arrived_before`` limits the load to rows with a smaller last_update
     (for loading history in steps).  The new fact version, the grown date
-    dimension and the advanced mark are committed together at the end, so a
-    stopped load is simply run again.
+    dimension comes first and the facts with the advanced mark last, so a
+    load stopped in between is simply run again.
     """
     facts = VersionedTable(spark, f"{root}/fact_sales")
     dates = VersionedTable(spark, f"{root}/dim_date")
@@ -241,12 +243,16 @@ def incremental_fact_load(
         return facts.current() if last is not None else None
     current = latest_version(batch, "payment_id", "last_update")
     customers = dim_customer(src.customers, src.addresses, src.cities, src.countries, as_of)
-    merged = _merge_facts(facts.current(), current, src, customers.select("customer_key"))
+    stored = facts.current()
+    last_key = last.last_key if last is not None else 0
+    if last_key is None:  # stored before keys were recorded
+        last_key = stored.agg(F.max("sales_key")).first()[0] or 0
+    merged, last_key = _merge_facts(stored, current, src, customers.select("customer_key"), last_key)
     old_dates = dates.current()
     new_dates = dim_date(current)
     all_dates = new_dates if old_dates is None else old_dates.unionByName(new_dates).distinct()
     dates.commit(all_dates, high_water_mark=mark)
-    facts.commit(merged, high_water_mark=mark)
+    facts.commit(merged, high_water_mark=mark, last_key=last_key)
     return facts.current()
 
 

@@ -590,7 +590,7 @@ def revenue_per_copy_by_film(src: Sources) -> DataFrame:
         "title",
         F.col("copies").cast("bigint"),
         rev.alias("revenue"),
-        (rev / F.col("copies")).cast("double").alias("revenue_per_copy"),
+        (rev.cast("double") / F.col("copies")).alias("revenue_per_copy"),
     )
 
 

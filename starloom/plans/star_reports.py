@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import month_index, month_start
@@ -304,9 +304,14 @@ def approx_payment_quantiles(star: Star, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_top_films(star: Star, support: float = 0.005, counters: int = 2000) -> DataFrame:
+def _ratio(part: Column, of: Column) -> Column:
+    """``part / of`` in double precision; a division of decimals would be cut to six places."""
+    return part.cast("double") / of.cast("double")
+
+
+def approx_top_films(star: Star, support: float = 0.005) -> DataFrame:
     """Films sold most often, found with a bounded-memory heavy-hitter summary."""
-    hh = heavy_hitters(star.facts, "movie_key", support=support, counters=counters)
+    hh = heavy_hitters(star.facts, "movie_key", support=support)
     return hh.join(star.movies("title"), "movie_key").select(
         "movie_key", "title", F.col("estimate").alias("sales_estimate")
     )
@@ -322,7 +327,7 @@ def city_share_of_country(star: Star) -> DataFrame:
         "country",
         "city",
         "revenue",
-        F.when(total == 0, F.lit(None)).otherwise(F.col("revenue") / total).cast("double").alias("share"),
+        F.when(total != 0, _ratio(F.col("revenue"), total)).alias("share"),
         F.rank().over(by_country.orderBy(F.col("revenue").desc())).cast("int").alias("rank_in_country"),
     )
 
@@ -402,7 +407,7 @@ def month_over_month_growth(star: Star) -> DataFrame:
     out = monthly.withColumn("prev_revenue", F.sum("revenue").over(prev).cast(MONEY))
     growth = F.when(
         F.col("prev_revenue").isNull() | (F.col("prev_revenue") == 0), F.lit(None)
-    ).otherwise((F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue"))
+    ).otherwise(_ratio(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue")))
     return out.select("country", "month", "revenue", "prev_revenue", growth.cast("double").alias("growth"))
 
 
@@ -414,7 +419,7 @@ def moving_average_7d(star: Star) -> DataFrame:
     daily = df.groupBy("country", "date").agg(F.sum("sales_amount").cast(MONEY).alias("revenue"))
     week = Window.partitionBy("country").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
     return daily.select(
-        "country", "date", "revenue", (F.sum("revenue").over(week) / 7).cast("double").alias("avg_7d")
+        "country", "date", "revenue", _ratio(F.sum("revenue").over(week), F.lit(7)).alias("avg_7d")
     )
 
 
@@ -431,7 +436,7 @@ def revenue_by_language(star: Star) -> DataFrame:
         "language",
         "revenue",
         "films",
-        F.when(total == 0, F.lit(None)).otherwise(F.col("revenue") / total).cast("double").alias("share"),
+        F.when(total != 0, _ratio(F.col("revenue"), total)).alias("share"),
     )
     return out.orderBy(F.col("revenue").desc(), "language")
 
@@ -457,7 +462,7 @@ def revenue_by_weekend(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("facts"),
         F.sum("sales_amount").cast(MONEY).alias("revenue"),
     )
-    return out.withColumn("per_day", (F.col("revenue") / F.col("days")).cast("double"))
+    return out.withColumn("per_day", _ratio(F.col("revenue"), F.col("days")))
 
 
 def revenue_pivot_month_by_rating(star: Star) -> DataFrame:
@@ -645,7 +650,7 @@ FROM fj GROUP BY 1
 CITY_SHARE_OF_COUNTRY_SQL = STAR_JOINED_SQL + """
 SELECT country, city, revenue,
        CAST(CASE WHEN sum(revenue) OVER (PARTITION BY country) = 0 THEN NULL
-            ELSE revenue / sum(revenue) OVER (PARTITION BY country) END AS DOUBLE) AS share,
+            ELSE CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY country) AS DOUBLE) END AS DOUBLE) AS share,
        CAST(rank() OVER (PARTITION BY country ORDER BY revenue DESC) AS INTEGER)
          AS rank_in_country
 FROM (SELECT store_country AS country, store_city AS city, sum(sales_amount) AS revenue
@@ -686,7 +691,7 @@ mr AS (
 )
 SELECT a.country, a.month, a.revenue, b.revenue AS prev_revenue,
        CAST(CASE WHEN b.revenue IS NULL OR b.revenue = 0 THEN NULL
-            ELSE (a.revenue - b.revenue) / b.revenue END AS DOUBLE) AS growth
+            ELSE CAST(a.revenue - b.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) END AS DOUBLE) AS growth
 FROM mr a LEFT JOIN mr b ON b.country = a.country AND b.month = a.month - INTERVAL 1 MONTH
 """
 
@@ -700,7 +705,7 @@ FROM dr a
 
 REVENUE_BY_LANGUAGE_SQL = STAR_JOINED_SQL + """
 SELECT language, sum(sales_amount) AS revenue, count(DISTINCT movie_key) AS films,
-       CAST(sum(sales_amount) / sum(sum(sales_amount)) OVER () AS DOUBLE) AS share
+       CAST(sum(sales_amount) AS DOUBLE) / CAST(sum(sum(sales_amount)) OVER () AS DOUBLE) AS share
 FROM fj GROUP BY language ORDER BY revenue DESC
 """
 

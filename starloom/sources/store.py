@@ -56,6 +56,7 @@ class Commit:
     high_water_mark: dt.datetime | None
     batch_id: int | None
     extra: dt.datetime | None
+    last_key: int | None = None
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,8 @@ class VersionedTable:
         if not row:
             return None
         r = row[0]
-        return Commit(r["version"], r["path"], r["high_water_mark"], r["batch_id"], r["extra"])
+        last_key = r["last_key"] if "last_key" in log.columns else None
+        return Commit(r["version"], r["path"], r["high_water_mark"], r["batch_id"], r["extra"], last_key)
 
     def current(self) -> DataFrame | None:
         c = self.last_commit()
@@ -83,6 +85,7 @@ class VersionedTable:
         high_water_mark: dt.datetime | None = None,
         batch_id: int | None = None,
         extra: dt.datetime | None = None,
+        last_key: int | None = None,
     ) -> int:
         """Write ``df`` as the next version, then record the commit; returns the version."""
         last = self.last_commit()
@@ -90,7 +93,7 @@ class VersionedTable:
         path = f"{self.root}/v={version}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         record = self.spark.createDataFrame(
-            [(version, path, high_water_mark, batch_id, extra)], _COMMIT_SCHEMA
+            [(version, path, high_water_mark, batch_id, extra, last_key)], f"{_COMMIT_SCHEMA}, last_key bigint"
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         return version

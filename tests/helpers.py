@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.raw import RAW_SCHEMAS, RAW_TABLES, Sources
@@ -21,12 +22,17 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, (float, decimal.Decimal)):
-        return round(float(v), 6)
+        return float(v)
     return v
 
 
+def _rounded(row):
+    """The row with nine significant digits, so rows equal but for rounding sort alike."""
+    return tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in row)
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x) for x in row)
+    return tuple((x is None, str(type(x)), x) for x in _rounded(row))
 
 
 def rows_of(df: DataFrame) -> list[tuple]:
@@ -44,7 +50,9 @@ def assert_same(df: DataFrame, con, sql: str) -> None:
     assert df.columns == cols
     got = rows_of(df)
     assert len(got) == len(expected)
-    assert got == expected
+    for mine, theirs in zip(got, expected, strict=True):
+        for a, b in zip(mine, theirs, strict=True):
+            assert a == (pytest.approx(b, rel=1e-9, abs=1e-12) if isinstance(b, float) else b), (mine, theirs)
 
 
 def tiny_sources(spark: SparkSession, **tables: list[tuple]) -> Sources:

@@ -71,3 +71,16 @@ def test_dimension_merge_stamps_and_is_idempotent(spark, scratch):
     assert {(r.start_date, r.end_date) for r in second.collect()} == {(dt.date(2001, 1, 1), dt.date(2003, 4, 1))}
     third = load.customer_upsert(spark, src, scratch, None, None, dt.date(2003, 4, 1))
     assert sorted(tuple(r) for r in third.collect()) == sorted(tuple(r) for r in second.collect())
+
+
+def test_removed_top_key_is_never_given_again(spark, scratch):
+    """Made-up payments: the second load removes the newest fact, the third adds another."""
+    pays = [payment(1, 7001, 8001, 2.0, D1, arrived=D1), payment(2, 7002, 8002, 3.0, D1, arrived=D1)]
+    gone = payment(2, 7002, 8999, 3.0, D1, arrived=D2)
+    new = payment(4, 7001, 8003, 4.0, D2, arrived=D2 + dt.timedelta(days=1))
+    load.incremental_fact_load(spark, _src(spark, pays), scratch)
+    first = {r.payment_id: r.sales_key for r in VersionedTable(spark, f"{scratch}/fact_sales").current().collect()}
+    load.incremental_fact_load(spark, _src(spark, [*pays, gone]), scratch)
+    last = load.incremental_fact_load(spark, _src(spark, [*pays, gone, new]), scratch)
+    keys = {r.payment_id: r.sales_key for r in last.collect()}
+    assert keys == {1: first[1], 4: max(first.values()) + 1}

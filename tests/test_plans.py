@@ -59,8 +59,11 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert [sorted(s.split(",")) for s in schemas] == [["city_id:bigint", "district:string"]]
 
 
-def test_heavy_hitters_merge_runs_in_the_jvm(spark, sf001):
-    # The per-task summaries are computed (in Python) and materialised once;
-    # merging them and filtering by the threshold are plain Spark operators.
+def test_heavy_hitters_run_in_the_jvm(spark, sf001):
     plan = physical_plan(jobs.approx_top_films(spark, sf001))
-    assert "MapInPandas" not in plan and "HashAggregate" in plan
+    assert "MapInPandas" not in plan and "approx_top_k" in plan
+
+
+def test_latest_versions_are_found_without_sorting(spark, sf001):
+    plan = physical_plan(jobs.payment_latest_version(spark, sf001))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan and "Sort [" not in plan

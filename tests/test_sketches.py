@@ -25,14 +25,12 @@ def test_heavy_hitters_bounds(spark):
     rng = random.Random(3)
     keys = [1] * 3000 + [2] * 600 + [3] * 60 + [rng.randint(100, 5000) for _ in range(6340)]
     rng.shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(4)
-    got = {r.k: r.estimate for r in heavy_hitters(df, "k", support=0.05, counters=50).collect()}
-    n = len(keys)
-    eps = 1 / 51
+    df = spark.createDataFrame([(k,) for k in [*keys, None]], "k long").repartition(4)
+    got = {r.k: r.estimate for r in heavy_hitters(df, "k", support=0.05, tracked=1000).collect()}
+    n, eps = len(keys) + 1, 3.5 / 1000
     assert {1, 2} <= set(got)
     for k, est in got.items():
-        true = keys.count(k)
-        assert true >= (0.05 - eps) * n and true - eps * n <= est <= true
+        assert keys.count(k) >= (0.05 - 2 * eps) * n and abs(est - keys.count(k)) <= eps * n
 
 
 def test_approximate_reports_against_exact(spark, sf001):

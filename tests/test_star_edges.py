@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import TS, base_tables, payment, tiny_sources
 from starloom.operators.keys import dense_sequence
-from starloom.plans import normalized, star_reports
+from starloom.plans import building_blocks, normalized, star_reports
 from starloom.plans.rental import build_star_frames
 
 D1 = dt.datetime(2001, 3, 4, 10, 0)
@@ -164,3 +164,15 @@ def test_revenue_reports_are_ordered(spark, sf001):
     months = [r.month for r in jobs.revenue_pivot_month_by_rating(spark, sf001).collect()]
     assert months == sorted(months)
     assert F is not None
+
+
+def test_undated_payments_and_refunds_are_kept(spark):
+    """Made-up payments: one without a date, one refund."""
+    tables = base_tables()
+    tables["payments"] = [payment(1, 7001, 8001, 5, None), payment(2, 7001, 8001, -2, TS), payment(3, 7001, 8001, 7, TS)]
+    src = tiny_sources(spark, **tables)
+    for job in (building_blocks.date_key_values, building_blocks.date_of_timestamp, building_blocks.date_parts,
+                building_blocks.week_of_year, building_blocks.weekend_flags):
+        rows = {r[0]: r[1] for r in job(src).collect()}
+        assert set(rows) == {1, 2, 3} and rows[1] is None and rows[2] is not None
+    assert {r.mnth: float(r.total) for r in building_blocks.derived_table(src).collect()} == {None: 5.0, 1: 5.0}

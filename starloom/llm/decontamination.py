@@ -133,7 +133,8 @@ def find_passages(texts: list[str | None], index: Index) -> list[list[tuple[int,
         if cost > edits:
             continue
         end = min(begin + end, len(codes))
-        back = align(item[::-1], codes[max(0, end - len(item) - edits):end][::-1], edits + 1)[1]
+        after = min(end + edits, len(codes))  # backwards, to find where the passage begins
+        back = align(item[::-1], codes[max(0, end - len(item) - edits):after][::-1], 2 * edits + 1)[1] - (after - end)
         text = int(np.searchsorted(starts, end - 1, "right")) - 1
         places = np.flatnonzero(_codes(texts[text]))
         start, stop = max(end - back - starts[text], 0), min(end - starts[text], len(places))

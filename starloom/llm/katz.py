@@ -140,7 +140,7 @@ def train(texts: DataFrame) -> Model:
     unseen = max(1.0, rare_types.get(1, 0) ** 2 / (2 * max(1, rare_types.get(2, 0))))
     ends = tokens - in_rare - sum(hot["count"].to_pylist())
     counts = np.array([ends, in_rare, *hot["count"].to_pylist()], np.int64)
-    own = (counts + np.array([0, 1, *[0] * len(hot)])) / (tokens + 1)  # one for words never seen
+    own = (counts + np.array([1, 1, *[0] * len(hot)])) / (tokens + 2)  # neither an end nor a new word is impossible
 
     shared = spark.sparkContext.broadcast(ids)
     seen = stored(texts.mapInArrow(_count_pairs(shared), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("count")))

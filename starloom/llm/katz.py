@@ -33,6 +33,7 @@ LARGEST_DISCOUNTED = 5
 _END, _RARE, _FIRST_ID, _SHIFT = 0, 1, 2, 20
 _END_WORD = b"\n"  # no word holds white space
 _CHUNK = 1 << 21
+_ROWS = 1 << 17
 
 
 def discounts(types: dict[int, int]) -> dict[int, float]:
@@ -184,6 +185,12 @@ def _local(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, counts, hot_pairs, hot_scores, tokens, types, by_word = shared.value
         base = _base(counts, tokens, types)
+        kinds = (pa.int64(), pa.binary() if by_word else pa.int64(), pa.int64(), pa.int64(), pa.float64())
+
+        def rows(columns: list[list]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(columns, kinds, strict=True)],
+                                              ["doc", "key", "n", "known", "own"])
+
         for batch in batches:
             out: list[list] = [[], [], [], [], []]
             for doc, text in zip(batch["doc"].to_pylist(), batch["text"], strict=True):
@@ -204,8 +211,10 @@ def _local(shared):
                 for column, values in zip(out, ([doc] * len(keys), keys, n, [own[0]] + [None] * (len(keys) - 1),
                                                 [own[1]] + [None] * (len(keys) - 1)), strict=True):
                     column.extend(values)
-            kinds = (pa.int64(), pa.binary() if by_word else pa.int64(), pa.int64(), pa.int64(), pa.float64())
-            yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out, kinds, strict=True)], ["doc", "key", "n", "known", "own"])
+                if len(out[0]) > _ROWS:
+                    yield rows(out)
+                    out = [[], [], [], [], []]
+            yield rows(out)
 
     return score
 

@@ -489,6 +489,10 @@ DESCRIBE_TABLE_SQL = "SELECT * FROM (VALUES\n" + ",\n".join(
 ) + "\n) AS t(field, type, \"null\", key, \"default\", extra)"
 
 
+def customer_film_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return normalized.customer_film_affinity(sources(spark, base_dir))
+
+
 def late_returns_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalized.late_returns_by_store(sources(spark, base_dir))
 

@@ -553,6 +553,33 @@ def overdue_customers(src: Sources, as_of: dt.date = dt.date(2003, 4, 1)) -> Dat
     )
 
 
+def customer_film_affinity(src: Sources) -> DataFrame:
+    """Film ratings each customer rents most, compared with the mix of their home store.
+
+    Rentals count if customer, copy and film exist.  ``affinity`` above 1 means that the customer
+    favours the rating more than the home store's customers do.  Rentals are counted per customer and copy
+    before any join, which shortens the rows of an account or a copy that is rented all the time.
+    """
+    pairs = src.rentals.groupBy("customer_id", "inventory_id").agg(F.count(F.lit(1)).alias("n"))
+    counted = (
+        pairs.join(src.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+        .join(src.films.select("film_id", "rating"), "film_id")
+        .join(src.customers.select("customer_id", F.col("store_id").alias("home")), "customer_id")
+    )
+    own = counted.groupBy("customer_id", "home", "rating").agg(F.sum("n").alias("rentals"))
+    mix = counted.groupBy("store_id", "rating").agg(F.sum("n").alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("store_id"))
+    mix = mix.select(F.col("store_id").alias("home"), "rating", share.alias("in_store"))
+    by_customer = Window.partitionBy("customer_id")
+    rank = F.row_number().over(by_customer.orderBy(F.desc("rentals"), "rating"))
+    out = own.join(mix, ["home", "rating"], "left").select(
+        "customer_id", "rating", "rentals", rank.alias("rank"),
+        (F.col("rentals") / F.sum("rentals").over(by_customer)).alias("customer_share"),
+        F.coalesce("in_store", F.lit(0.0)).alias("store_share"),
+    )
+    return out.withColumn("affinity", F.when(F.col("store_share") > 0, F.col("customer_share") / F.col("store_share")))
+
+
 def film_demand_by_store(src: Sources) -> DataFrame:
     """Per film and store: copies held, rentals of those copies and rentals per copy.
 
@@ -729,3 +756,19 @@ SELECT p.staff_id, CAST(date_trunc('month', p.payment_date) AS DATE) AS month,
 FROM current_payments p LEFT JOIN staff s ON s.staff_id = p.staff_id
 GROUP BY 1, 2
 """
+
+CUSTOMER_FILM_AFFINITY_SQL = """
+WITH counted AS (
+  SELECT c.customer_id, c.store_id AS home, i.store_id, f.rating
+  FROM rentals r JOIN inventory i USING (inventory_id) JOIN films f USING (film_id)
+  JOIN customers c ON c.customer_id = r.customer_id),
+own AS (SELECT customer_id, home, rating, count(*) AS rentals FROM counted GROUP BY ALL),
+mix AS (SELECT store_id, rating, count(*) / sum(count(*)) OVER (PARTITION BY store_id) AS share
+        FROM counted GROUP BY store_id, rating)
+SELECT customer_id, rating, rentals,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY rentals DESC, rating) AS INTEGER) AS rank,
+       CAST(rentals / sum(rentals) OVER (PARTITION BY customer_id) AS DOUBLE) AS customer_share,
+       CAST(coalesce(share, 0) AS DOUBLE) AS store_share,
+       CAST(rentals / sum(rentals) OVER (PARTITION BY customer_id) / share AS DOUBLE) AS affinity
+FROM own LEFT JOIN mix ON mix.store_id = own.home AND mix.rating = own.rating
+"""

@@ -765,8 +765,8 @@ WITH counted AS (
 own AS (SELECT customer_id, home, rating, count(*) AS rentals FROM counted GROUP BY ALL),
 mix AS (SELECT store_id, rating, count(*) / sum(count(*)) OVER (PARTITION BY store_id) AS share
         FROM counted GROUP BY store_id, rating)
-SELECT customer_id, rating, rentals,
-       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY rentals DESC, rating) AS INTEGER) AS rank,
+SELECT customer_id, own.rating, rentals,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY rentals DESC, own.rating) AS INTEGER) AS rank,
        CAST(rentals / sum(rentals) OVER (PARTITION BY customer_id) AS DOUBLE) AS customer_share,
        CAST(coalesce(share, 0) AS DOUBLE) AS store_share,
        CAST(rentals / sum(rentals) OVER (PARTITION BY customer_id) / share AS DOUBLE) AS affinity

@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the raw tables.
 
 Every job reads the raw Parquet tables under ``base_dir`` (one file per
-table, named like the table) and returns a lazy DataFrame; nothing runs
-until the caller acts on it.  Reports over the star build the star from the
+table, named like the table) and returns a DataFrame.  Planning a
+report may count small tables, to decide on broadcasts; the rest runs when the caller acts on it.  Reports over the star build the star from the
 raw tables in the same plan; a stored star can be read with
 ``starloom.plans.load.read_star`` and passed to the functions of
 ``starloom.plans.star_reports`` directly.
@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +33,27 @@ def star(spark: SparkSession, base_dir: str) -> Star:
     return build_star_frames(read_sources(spark, base_dir), DEFAULT_AS_OF)
 
 
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def over_star(report: Callable[[Star], DataFrame]) -> Job:
+    """A report on the star as a job that builds the star from the raw tables in a folder."""
+    @wraps(report)
+    def job(spark: SparkSession, base_dir: str) -> DataFrame:
+        return report(star(spark, base_dir))
+
+    return job
+
+
+def over_sources(report: Callable[[Sources], DataFrame]) -> Job:
+    """A report on the raw tables as a job that reads them from a folder."""
+    @wraps(report)
+    def job(spark: SparkSession, base_dir: str) -> DataFrame:
+        return report(sources(spark, base_dir))
+
+    return job
+
+
 # --------------------------------------------------------------------------- star tables
 
 
@@ -58,186 +81,60 @@ def payment_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return star(spark, base_dir).quarantine
 
 
-def describe_star(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.describe_star(star(spark, base_dir))
+describe_star = over_star(star_reports.describe_star)
 
 
 # --------------------------------------------------------------------------- star reports
 
 
-def star_detail(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.star_detail(star(spark, base_dir))
-
-
-def star_revenue_cube(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.star_revenue_cube(star(spark, base_dir))
-
-
-def olap_cuboid(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.olap_cuboid(star(spark, base_dir))
-
-
-def olap_slice(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.olap_slice(star(spark, base_dir))
-
-
-def olap_dice(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.olap_dice(star(spark, base_dir))
-
-
-def olap_roll_up(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.olap_roll_up(star(spark, base_dir))
-
-
-def olap_drill_down(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.olap_drill_down(star(spark, base_dir))
-
-
-def rollup_month_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.rollup_month_country(star(spark, base_dir))
-
-
-def rollup_month_country_rating(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.rollup_month_country_rating(star(spark, base_dir))
-
-
-def rollup_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.rollup_labelled(star(spark, base_dir))
-
-
-def grouping_sets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.grouping_sets(star(spark, base_dir))
-
-
-def full_cube(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.full_cube(star(spark, base_dir))
-
-
-def rollup_null_safe(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.rollup_null_safe(star(spark, base_dir))
-
-
-def rollup_time_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.rollup_time_hierarchy(star(spark, base_dir))
-
-
-def rollup_customer_geography(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.rollup_customer_geography(star(spark, base_dir))
-
-
-def active_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.active_customers_by_month(star(spark, base_dir))
-
-
-def approx_active_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.approx_active_customers_by_month(star(spark, base_dir))
-
-
-def approx_payment_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.approx_payment_quantiles(star(spark, base_dir))
-
-
-def approx_top_films(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.approx_top_films(star(spark, base_dir))
-
-
-def city_share_of_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.city_share_of_country(star(spark, base_dir))
-
-
-def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.customer_cohorts(star(spark, base_dir))
-
-
-def customer_value_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.customer_value_summary(star(spark, base_dir))
-
-
-def median_amount_by_rating(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.median_amount_by_rating(star(spark, base_dir))
-
-
-def month_over_month_growth(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.month_over_month_growth(star(spark, base_dir))
-
-
-def moving_average_7d(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.moving_average_7d(star(spark, base_dir))
-
-
-def revenue_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.revenue_by_language(star(spark, base_dir))
-
-
-def revenue_by_store_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.revenue_by_store_month(star(spark, base_dir))
-
-
-def revenue_by_weekend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.revenue_by_weekend(star(spark, base_dir))
-
-
-def revenue_pivot_month_by_rating(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.revenue_pivot_month_by_rating(star(spark, base_dir))
-
-
-def running_revenue_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.running_revenue_by_store(star(spark, base_dir))
-
-
-def top_customers_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.top_customers_per_city(star(spark, base_dir))
-
-
-def top_films_per_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.top_films_per_store(star(spark, base_dir))
+star_detail = over_star(star_reports.star_detail)
+star_revenue_cube = over_star(star_reports.star_revenue_cube)
+olap_cuboid = over_star(star_reports.olap_cuboid)
+olap_slice = over_star(star_reports.olap_slice)
+olap_dice = over_star(star_reports.olap_dice)
+olap_roll_up = over_star(star_reports.olap_roll_up)
+olap_drill_down = over_star(star_reports.olap_drill_down)
+rollup_month_country = over_star(star_reports.rollup_month_country)
+rollup_month_country_rating = over_star(star_reports.rollup_month_country_rating)
+rollup_labelled = over_star(star_reports.rollup_labelled)
+grouping_sets = over_star(star_reports.grouping_sets)
+full_cube = over_star(star_reports.full_cube)
+rollup_null_safe = over_star(star_reports.rollup_null_safe)
+rollup_time_hierarchy = over_star(star_reports.rollup_time_hierarchy)
+rollup_customer_geography = over_star(star_reports.rollup_customer_geography)
+active_customers_by_month = over_star(star_reports.active_customers_by_month)
+approx_active_customers_by_month = over_star(star_reports.approx_active_customers_by_month)
+approx_payment_quantiles = over_star(star_reports.approx_payment_quantiles)
+approx_top_films = over_star(star_reports.approx_top_films)
+city_share_of_country = over_star(star_reports.city_share_of_country)
+customer_cohorts = over_star(star_reports.customer_cohorts)
+customer_value_summary = over_star(star_reports.customer_value_summary)
+median_amount_by_rating = over_star(star_reports.median_amount_by_rating)
+month_over_month_growth = over_star(star_reports.month_over_month_growth)
+moving_average_7d = over_star(star_reports.moving_average_7d)
+revenue_by_language = over_star(star_reports.revenue_by_language)
+revenue_by_store_month = over_star(star_reports.revenue_by_store_month)
+revenue_by_weekend = over_star(star_reports.revenue_by_weekend)
+revenue_pivot_month_by_rating = over_star(star_reports.revenue_pivot_month_by_rating)
+running_revenue_by_store = over_star(star_reports.running_revenue_by_store)
+top_customers_per_city = over_star(star_reports.top_customers_per_city)
+top_films_per_store = over_star(star_reports.top_films_per_store)
 
 
 # --------------------------------------------------------------------------- normalised tables
 
 
-def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.table_counts(sources(spark, base_dir))
-
-
-def payment_period(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.payment_period(sources(spark, base_dir))
-
-
-def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.preview_rows(sources(spark, base_dir))
-
-
-def top_districts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.top_districts(sources(spark, base_dir))
-
-
-def payment_film_detail(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.payment_film_detail(sources(spark, base_dir))
-
-
-def top_films(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.top_films(sources(spark, base_dir))
-
-
-def top_cities(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.top_cities(sources(spark, base_dir))
-
-
-def revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.revenue_by_month(sources(spark, base_dir))
-
-
-def top_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.top_payments(sources(spark, base_dir))
-
-
-def normalized_revenue_cube(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.normalized_revenue_cube(sources(spark, base_dir))
-
-
-def unlinked_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.unlinked_payments(sources(spark, base_dir))
+table_counts = over_sources(normalized.table_counts)
+payment_period = over_sources(normalized.payment_period)
+preview_rows = over_sources(normalized.preview_rows)
+top_districts = over_sources(normalized.top_districts)
+payment_film_detail = over_sources(normalized.payment_film_detail)
+top_films = over_sources(normalized.top_films)
+top_cities = over_sources(normalized.top_cities)
+revenue_by_month = over_sources(normalized.revenue_by_month)
+top_payments = over_sources(normalized.top_payments)
+normalized_revenue_cube = over_sources(normalized.normalized_revenue_cube)
+unlinked_payments = over_sources(normalized.unlinked_payments)
 
 
 def reconcile_star(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -247,59 +144,24 @@ def reconcile_star(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalized.reconcile_cubes(left, right, ["title", "month", "city"], "total_rev")
 
 
-def payment_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.payment_latest_version(sources(spark, base_dir))
-
-
-def payment_duplicates_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.payment_duplicates_report(sources(spark, base_dir))
-
-
-def date_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.date_key_collisions(sources(spark, base_dir))
-
-
-def payment_rental_customer_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.payment_rental_customer_mismatch(sources(spark, base_dir))
-
-
-def late_arrivals_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.late_arrivals_by_month(sources(spark, base_dir))
-
-
-def films_never_rented(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.films_never_rented(sources(spark, base_dir))
-
-
-def customers_without_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.customers_without_payments(sources(spark, base_dir))
-
-
-def inventory_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.inventory_utilization(sources(spark, base_dir))
+payment_latest_version = over_sources(normalized.payment_latest_version)
+payment_duplicates_report = over_sources(normalized.payment_duplicates_report)
+date_key_collisions = over_sources(normalized.date_key_collisions)
+payment_rental_customer_mismatch = over_sources(normalized.payment_rental_customer_mismatch)
+late_arrivals_by_month = over_sources(normalized.late_arrivals_by_month)
+films_never_rented = over_sources(normalized.films_never_rented)
+customers_without_payments = over_sources(normalized.customers_without_payments)
+inventory_utilization = over_sources(normalized.inventory_utilization)
 
 
 # --------------------------------------------------------------------------- checks and profiles
 
 
-def check_primary_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checks.check_primary_key(sources(spark, base_dir))
-
-
-def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checks.check_not_null(sources(spark, base_dir))
-
-
-def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checks.check_foreign_keys(sources(spark, base_dir))
-
-
-def check_column_domains(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checks.check_column_domains(star(spark, base_dir))
-
-
-def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checks.profile_sources(sources(spark, base_dir))
+check_primary_key = over_sources(checks.check_primary_key)
+check_not_null = over_sources(checks.check_not_null)
+check_foreign_keys = over_sources(checks.check_foreign_keys)
+check_column_domains = over_star(checks.check_column_domains)
+profile_columns = over_sources(checks.profile_sources)
 
 
 # --------------------------------------------------------------------------- loads into stored tables
@@ -369,8 +231,7 @@ FROM dim_customer d JOIN customers c ON c.customer_id = d.customer_id
 """
 
 
-def olap_cube_api(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_reports.cube_report(star(spark, base_dir))
+olap_cube_api = over_star(star_reports.cube_report)
 
 
 def star_from_spec(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -382,8 +243,7 @@ def star_from_spec(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- building blocks
 
 
-def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.scan_table(sources(spark, base_dir))
+scan_table = over_sources(blocks.scan_table)
 
 
 def insert_select(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -407,80 +267,25 @@ def alter_column_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return blocks.alter_column_type(table, "week", "int")
 
 
-def surrogate_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.surrogate_key(sources(spark, base_dir))
-
-
-def project_alias(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.project_alias(sources(spark, base_dir))
-
-
-def derived_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.derived_table(sources(spark, base_dir))
-
-
-def filter_equals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.filter_equals(sources(spark, base_dir))
-
-
-def filter_in_and(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.filter_in_and(sources(spark, base_dir))
-
-
-def join_chain(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.join_chain(sources(spark, base_dir))
-
-
-def join_star(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.join_star(star(spark, base_dir))
-
-
-def lookup_scalar(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.lookup_scalar(sources(spark, base_dir))
-
-
-def group_sum(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.group_sum(sources(spark, base_dir))
-
-
-def distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.distinct_rows(sources(spark, base_dir))
-
-
-def sort_desc(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.sort_desc(sources(spark, base_dir))
-
-
-def top_k(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.top_k_payments(sources(spark, base_dir))
-
-
-def date_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.date_key_values(sources(spark, base_dir))
-
-
-def date_of_timestamp(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.date_of_timestamp(sources(spark, base_dir))
-
-
-def date_parts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.date_parts(sources(spark, base_dir))
-
-
-def week_of_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.week_of_year(sources(spark, base_dir))
-
-
-def weekend_flag(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.weekend_flags(sources(spark, base_dir))
-
-
-def conditional_value(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.conditional_value(sources(spark, base_dir))
-
-
-def load_date_stamp(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.load_date_stamp(sources(spark, base_dir))
+surrogate_key = over_sources(blocks.surrogate_key)
+project_alias = over_sources(blocks.project_alias)
+derived_table = over_sources(blocks.derived_table)
+filter_equals = over_sources(blocks.filter_equals)
+filter_in_and = over_sources(blocks.filter_in_and)
+join_chain = over_sources(blocks.join_chain)
+join_star = over_star(blocks.join_star)
+lookup_scalar = over_sources(blocks.lookup_scalar)
+group_sum = over_sources(blocks.group_sum)
+distinct_rows = over_sources(blocks.distinct_rows)
+sort_desc = over_sources(blocks.sort_desc)
+top_k = over_sources(blocks.top_k_payments)
+date_key = over_sources(blocks.date_key_values)
+date_of_timestamp = over_sources(blocks.date_of_timestamp)
+date_parts = over_sources(blocks.date_parts)
+week_of_year = over_sources(blocks.week_of_year)
+weekend_flag = over_sources(blocks.weekend_flags)
+conditional_value = over_sources(blocks.conditional_value)
+load_date_stamp = over_sources(blocks.load_date_stamp)
 
 
 DESCRIBE_TABLE_SQL = "SELECT * FROM (VALUES\n" + ",\n".join(
@@ -489,33 +294,16 @@ DESCRIBE_TABLE_SQL = "SELECT * FROM (VALUES\n" + ",\n".join(
 ) + "\n) AS t(field, type, \"null\", key, \"default\", extra)"
 
 
-def customer_film_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.customer_film_affinity(sources(spark, base_dir))
-
-
-def late_returns_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.late_returns_by_store(sources(spark, base_dir))
-
-
-def store_utilization_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.store_utilization_by_month(sources(spark, base_dir))
-
-
-def rental_duration_by_rating(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.rental_duration_by_rating(sources(spark, base_dir))
-
-
-def revenue_per_copy_by_film(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.revenue_per_copy_by_film(sources(spark, base_dir))
-
-
-def film_demand_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.film_demand_by_store(sources(spark, base_dir))
+customer_film_affinity = over_sources(normalized.customer_film_affinity)
+late_returns_by_store = over_sources(normalized.late_returns_by_store)
+store_utilization_by_month = over_sources(normalized.store_utilization_by_month)
+rental_duration_by_rating = over_sources(normalized.rental_duration_by_rating)
+revenue_per_copy_by_film = over_sources(normalized.revenue_per_copy_by_film)
+film_demand_by_store = over_sources(normalized.film_demand_by_store)
 
 
 def overdue_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalized.overdue_customers(sources(spark, base_dir), DEFAULT_AS_OF)
 
 
-def staff_revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalized.staff_revenue_by_month(sources(spark, base_dir))
+staff_revenue_by_month = over_sources(normalized.staff_revenue_by_month)

@@ -54,13 +54,15 @@ DATE_SCHEMA = (
 )
 
 
-def read_payment_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The payment feed folder as a stream of Parquet files, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(RAW_SCHEMAS["payments"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(feed_dir)
-    )
+def read_feed(spark: SparkSession, feed_dir: str, table: str = "payments", files_per_batch: int | None = None) -> DataFrame:
+    """A folder of Parquet files with rows of a raw table as a stream.
+
+    By default a micro-batch takes all new files; ``files_per_batch`` limits it.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(feed_dir)
 
 
 def latest_payments(feed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ sets) are chosen per call.  Each query:
 * joins only the dimensions that its attributes, filters and measures use;
 * applies filters on dimension columns, which Catalyst pushes into the
   dimension scans;
+* sums additive measures per dimension key before the join, where a dimension asks for it;
 * for rollups, cubes and grouping sets with additive measures, aggregates to
   the finest grouping first and expands only that result, so the fact is
   read and shuffled once instead of once per grouping set.
@@ -41,6 +42,8 @@ class Dimension:
     broadcast_when_small: bool = False
     #: A table with at least as many rows as ``table``, counted instead of it.
     row_bound: DataFrame | None = None
+    #: Sum the facts per key before the join, for a dimension where one member may have a large share of the facts.
+    sum_first: bool = False
 
 
 @dataclass(frozen=True)
@@ -125,6 +128,13 @@ class Cube:
         return replace(self, filters=self.filters + extra)
 
     # ------------------------------------------------------------------ execution
+    def _summed_facts(self, attrs: list[str], measures: list[Measure]) -> DataFrame:
+        """The facts with ``measures`` aggregated per combination of the dimension keys and fact columns in ``attrs``."""
+        owners = dict.fromkeys(self._split(a) for a in attrs)
+        keys = dict.fromkeys(col if dim is None else self._dimension(dim).fact_key for dim, col in owners)
+        return self.fact.groupBy(*keys).agg(
+            *[_aggregate(m, None if m.kind == "count" else F.col(m.column)).alias(f"_{m.name}") for m in measures])
+
     def _joined(self, attrs: list[str]) -> DataFrame:
         used: dict[str, set[str]] = {}
         for a in attrs:
@@ -177,8 +187,17 @@ class Cube:
         chosen = [m for m in self.measures if measures is None or m.name in measures]
         names = names or {}
         inputs = [m.column for m in chosen if m.column is not None and m.kind != "count"]
-        attrs = list(by) + [a for a, _ in self.filters] + inputs
-        df = self._joined(attrs)
+        attrs = list(by) + [a for a, _ in self.filters]
+        used = {self._split(a)[0] for a in attrs}
+        sum_first = (
+            any(d.sum_first for d in self.dimensions if d.name in used)
+            and all(m.additive for m in chosen) and all(self._split(a)[0] is None for a in inputs)
+        )
+        if sum_first:
+            summed = replace(self, fact=self._summed_facts(attrs, chosen))
+            df = summed._joined(attrs)
+        else:
+            df = self._joined(attrs + inputs)
         keys = [self._internal(*self._split(a)) for a in by]
         out_names = {k: names.get(a, self._split(a)[1]) for a, k in zip(by, keys)}
 
@@ -187,6 +206,11 @@ class Cube:
                 return None
             return F.col(self._internal(*self._split(m.column)))
 
+        def aggregate(m: Measure) -> Column:
+            if sum_first:
+                return _REAGGREGATE[m.kind](F.col(f"_{m.name}")).alias(m.name)
+            return _aggregate(m, measure_input(m)).alias(m.name)
+
         def finish(aggs: DataFrame) -> DataFrame:
             cols = [F.col(k).alias(out_names[k]) for k in keys]
             for m in chosen:
@@ -197,13 +221,13 @@ class Cube:
             return aggs.select(*cols)
 
         if subtotals is None:
-            aggs = df.groupBy(*keys).agg(*[_aggregate(m, measure_input(m)).alias(m.name) for m in chosen])
+            aggs = df.groupBy(*keys).agg(*[aggregate(m) for m in chosen])
             return finish(aggs)
 
         if all(m.additive for m in chosen):
             # Aggregate to the finest cells first; the expansion then copies
             # one row per cell instead of one row per fact.
-            base = df.groupBy(*keys).agg(*[_aggregate(m, measure_input(m)).alias(m.name) for m in chosen])
+            base = df.groupBy(*keys).agg(*[aggregate(m) for m in chosen])
             aggs_exprs = [_REAGGREGATE[m.kind](F.col(m.name)).alias(m.name) for m in chosen]
         else:
             base = df

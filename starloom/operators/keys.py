@@ -9,7 +9,7 @@ thing that is broadcast.
 
 Range boundaries come from sampling, so they can differ between two
 computations of the same input.  The sorted rows are therefore materialised
-once (a reliable checkpoint in the cluster's checkpoint folder) before the
+once (as Parquet in the cluster's checkpoint folder) before the
 counts are taken, which makes positions and counts agree.  The numbering is
 the global rank in the given order, so it is the same under any partitioning
 as long as the order is total.
@@ -18,6 +18,7 @@ as long as the order is total.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,13 +48,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a DataFrame reading it back.
+    """Write ``df`` as Parquet below the checkpoint folder and return a DataFrame reading it back.
 
-    Cuts the lineage, so lost executors are recovered from the checkpoint
-    instead of recomputing (possibly non-deterministic) upstream stages.
+    Cuts the lineage, so lost executors are recovered from the stored rows
+    instead of recomputing (possibly non-deterministic) upstream stages, and
+    later steps read only the columns they use.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def dense_sequence(

@@ -1,7 +1,7 @@
 """Load jobs: build the star, reload a table, and incremental merges.
 
 ``build_star`` validates everything before it writes anything: the star is
-first materialised (checkpointed), all constraint checks run on that copy,
+first materialised, all constraint checks run on that copy,
 and only when every check passes are the five tables and the quarantine
 committed, all together as one ``TableSet`` version, so rerunning a load,
 or rerunning it after a stop part-way, leaves the same tables and never
@@ -103,11 +103,12 @@ def star_violations(tables: dict[str, DataFrame], numbered_keys: tuple[str, ...]
     return union_all(frames).where(F.col("n") > 0)
 
 
-def _raise_if_any(violations: DataFrame, limit: int = 20) -> None:
-    found = violations.limit(limit).collect()
+def _raise_if_any(violations: DataFrame, named: int = 20) -> None:
+    found = violations.limit(named).collect()
     if found:
         detail = "; ".join(f"{r['check']} {r['subject']}: {r['n']}" for r in found)
-        raise ConstraintViolation(f"star failed its checks: {detail}")
+        total = len(found) if len(found) < named else violations.count()
+        raise ConstraintViolation(f"star failed its checks ({total} violations, {len(found)} named): {detail}")
 
 
 def read_star(spark: SparkSession, root: str) -> Star:
@@ -201,7 +202,7 @@ def _merge_facts(
     Returns the facts and the highest key given now.
     """
     resolved = resolve_payments(batch_current, src, customer_keys)
-    fresh = fact_rows(resolved)
+    fresh = materialize(fact_rows(resolved))  # read for the updates and for the new facts
     touched = batch_current.select("payment_id")
     if old is None:
         numbered = dense_sequence(fresh, SALES_KEY_ORDER, "sales_key")

@@ -63,7 +63,7 @@ def rental_cube(star: Star) -> Cube:
             ),
             Dimension(
                 "customer", star.dim_customer, "customer_key", "customer_key", broadcast_when_small=True,
-                row_bound=star.row_bound("dim_customer"),
+                row_bound=star.row_bound("dim_customer"), sum_first=True,
             ),
         ),
         measures=(
@@ -144,15 +144,15 @@ def olap_dice(
     """Base cuboid restricted to sets of ratings and days and one store city.
 
     ``city`` defaults to the city of the store with the smallest id; it is
-    found by a one-row aggregate and applied as an equi-join, not collected.
+    found by a one-row aggregate and limits the store dimension before the facts are joined to it.
     """
-    cube = rental_cube(star).dice({"movie.rating": list(ratings), "date.day": list(days)})
+    selections = {"movie.rating": list(ratings), "date.day": list(days)}
     if isinstance(city, str):
-        cube = cube.dice({"store.city": [city]})
-        return _desc_revenue(cube.query(BASE_CUBOID, ["revenue"]), "day", "rating", "city")
-    chosen = first_store_city(star) if city is None else city
-    out = cube.query(BASE_CUBOID, ["revenue"]).join(F.broadcast(chosen.select("city")), "city")
-    return _desc_revenue(out.select("day", "rating", "city", "revenue"), "day", "rating", "city")
+        selections["store.city"] = [city]
+    else:
+        chosen = first_store_city(star) if city is None else city
+        star = replace(star, dim_store=star.dim_store.join(F.broadcast(chosen.select("city")), "city", "left_semi"))
+    return _desc_revenue(rental_cube(star).dice(selections).query(BASE_CUBOID, ["revenue"]), "day", "rating", "city")
 
 
 def olap_roll_up(star: Star) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -163,13 +164,16 @@ class AppendLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def compact(self, schema: str, files: int = 8) -> None:
-        """Rewrite all committed batches into one folder of ``files`` files."""
+    def compact(self, schema: str, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite all committed batches into one folder, with as many tasks as their size calls for.
+
+        ``reduce`` drops rows that readers no longer need, such as replaced versions; it keeps the schema.
+        """
         last = self.last_commit()
         if last is None:
             return
         path = f"{self.root}/c={last.batch_id}-{uuid.uuid4().hex[:12]}"
-        self.read(schema).repartition(files).write.mode("errorifexists").parquet(path)
+        reduce(self.read(schema)).write.mode("errorifexists").parquet(path)
         record = self.spark.createDataFrame(
             [(self.COMPACTED, path, None, last.batch_id, last.extra)], _COMMIT_SCHEMA
         )

@@ -126,7 +126,7 @@ class DailyRevenueSink:
         finally:
             batch.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.versions.compact(VERSIONS_SCHEMA)
+            self.versions.compact(VERSIONS_SCHEMA, lambda rows: latest_version(rows, "payment_id", "last_update"))
             self.deltas.compact(DELTAS_SCHEMA)
 
 

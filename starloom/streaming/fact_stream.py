@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.operators.versions import latest_version
 from starloom.plans.rental import (
     DEFAULT_AS_OF,
     dim_customer,
@@ -67,12 +68,14 @@ def read_feed(spark: SparkSession, feed_dir: str, table: str = "payments", files
 
 def latest_payments(feed: DataFrame) -> DataFrame:
     """Streaming latest version per payment_id (stateful; use with update output mode)."""
-    cols = feed.columns
-    return (
-        feed.groupBy("payment_id")
-        .agg(F.max_by(F.struct(*cols), F.col("last_update")).alias("_latest"))
-        .select(*[F.col(f"_latest.{c}").alias(c) for c in cols])
-    )
+    return latest_version(feed, "payment_id", "last_update")
+
+
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """The newest logged row per payment: the latest version, as the latest batch left it."""
+    order = F.struct("last_update", "batch_id")
+    newest = [F.max_by(c, order).alias(c) for c in changes.columns if c != "payment_id"]
+    return changes.groupBy("payment_id").agg(*newest).select(*changes.columns)
 
 
 class FactStreamSink:
@@ -102,12 +105,14 @@ class FactStreamSink:
         finally:
             changed.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.facts.compact(FACT_CHANGES_SCHEMA)
-            self.quarantine.compact(QUARANTINE_SCHEMA)
-            self.dates.compact(DATE_SCHEMA)
+            self.facts.compact(FACT_CHANGES_SCHEMA, newest_changes)
+            self.quarantine.compact(QUARANTINE_SCHEMA, newest_changes)
+            self.dates.compact(DATE_SCHEMA, DataFrame.distinct)
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        resolved = resolve_payments(changed, self.src, self.customers.select("customer_key"))
+        # Only the batch's own rentals go on to be joined to copies and films.
+        rentals = self.src.rentals.join(changed.select("rental_id").distinct(), "rental_id", "left_semi")
+        resolved = resolve_payments(changed, self.src.replace(rentals=rentals), self.customers.select("customer_key"))
         if not self.dates.has_batch(batch_id):
             self.dates.append(dim_date(changed), batch_id)
         if not self.quarantine.has_batch(batch_id):
@@ -166,29 +171,15 @@ def start_fact_stream(
 def current_fact(spark: SparkSession, root: str) -> DataFrame:
     """The stored fact: per payment_id the newest change, if it is an upsert."""
     changes = AppendLog(spark, f"{root}/fact_changes").read(FACT_CHANGES_SCHEMA)
-    cols = [c for c in changes.columns if c != "payment_id"]
-    newest = changes.groupBy("payment_id").agg(
-        F.max_by(F.struct(*cols), F.struct("last_update", "batch_id")).alias("_c")
-    )
-    return newest.where(F.col("_c.op") == "upsert").select(
-        "payment_id",
-        F.col("_c.date_key").alias("date_key"),
-        F.col("_c.customer_key").alias("customer_key"),
-        F.col("_c.movie_key").alias("movie_key"),
-        F.col("_c.store_key").alias("store_key"),
-        F.col("_c.sales_amount").alias("sales_amount"),
-    )
+    return newest_changes(changes).where(F.col("op") == "upsert").select(
+        "payment_id", "date_key", "customer_key", "movie_key", "store_key", "sales_amount")
 
 
 def current_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected payments whose newest version is still rejected."""
     facts = current_fact(spark, root).select("payment_id")
     rejected = AppendLog(spark, f"{root}/quarantine").read(QUARANTINE_SCHEMA)
-    cols = [c for c in rejected.columns if c != "payment_id"]
-    newest = rejected.groupBy("payment_id").agg(
-        F.max_by(F.struct(*cols), F.struct("last_update", "batch_id")).alias("_q")
-    )
-    return newest.join(facts, "payment_id", "left_anti").select("payment_id", "_q.*").drop("batch_id")
+    return newest_changes(rejected).join(facts, "payment_id", "left_anti").drop("batch_id")
 
 
 def current_dates(spark: SparkSession, root: str) -> DataFrame:

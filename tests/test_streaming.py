@@ -76,11 +76,11 @@ def test_compaction_keeps_rows_batches_and_state(spark, scratch):
     schema = "k long, v long"
     for b in range(3):
         log.append(spark.createDataFrame([(b, b * 10)], schema), b, extra=D + dt.timedelta(days=b))
-    log.compact(schema, files=1)
+    log.compact(schema)
     log.append(spark.createDataFrame([(3, 30)], schema), 3, extra=D + dt.timedelta(days=3))
     assert sorted(tuple(r) for r in log.read(schema).collect()) == [(0, 0), (1, 10), (2, 20), (3, 30)]
     assert log.has_batch(1) and log.has_batch(3) and not log.has_batch(4)
-    log.compact(schema, files=1)
+    log.compact(schema)
     assert log.last_commit().extra == D + dt.timedelta(days=3)
     assert log.read(schema).count() == 4
 

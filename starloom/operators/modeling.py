@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import broadcast_if_small, skew_safe_join
 from starloom.operators.keys import dense_sequence
 
 
@@ -36,6 +37,8 @@ class JoinStep:
     right_key: str
     columns: dict[str, str]
     how: str = "inner"
+    #: A column that tells the left rows apart: rows of a very frequent key are then spread over several tasks.
+    spread_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -84,6 +87,10 @@ def follow_path(df: DataFrame, tables: dict[str, DataFrame], path: tuple[JoinSte
             F.col(step.right_key).alias(f"__k_{step.table}"),
             *[F.col(src).alias(out) for out, src in step.columns.items()],
         )
+        if step.spread_by:
+            keyed = right.withColumnRenamed(f"__k_{step.table}", step.left_key)
+            df = skew_safe_join(df, keyed, step.left_key, step.how, step.spread_by, df)
+            continue
         df = df.join(right, df[step.left_key] == right[f"__k_{step.table}"], step.how).drop(
             f"__k_{step.table}"
         )
@@ -139,7 +146,7 @@ def build_fact(
     if enforce_keys:
         for col, (dim, _) in spec.foreign_keys.items():
             table, key = dims[dim]
-            keyed = keyed.join(table.select(F.col(key).alias(col)), col, "left_semi")
+            keyed = keyed.join(broadcast_if_small(table.select(F.col(key).alias(col))), col, "left_semi")
     if spec.surrogate_key:
         keyed = dense_sequence(keyed, list(spec.key_order), spec.surrogate_key)
         front = [spec.surrogate_key]

@@ -1,8 +1,8 @@
 """Exact and approximate statistics that stay bounded per task.
 
-* ``exact_median_by_group`` reduces each group to a frequency table of its
-  values before ranking, so a group holding a third of all rows costs one
-  row per distinct value, not one row per fact.  It suits low-cardinality
+* ``median_of_counts`` ranks a frequency table of each group's values, so a
+  group holding a third of all rows costs one row per distinct value, not one
+  row per fact.  It suits low-cardinality
   measures such as money amounts with two decimals.
 * ``heavy_hitters`` finds frequent keys with Spark's frequent-items sketch,
   which keeps a bounded number of keys per task.
@@ -10,41 +10,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median_by_group(df: DataFrame, group_by: list[str], value: str) -> DataFrame:
-    """Exact median of ``value`` per group: the middle value, or the mean of the two middle values.
+def median_of_counts(freq: DataFrame, group_by: list[str], value: str, count: str, *more: Column) -> DataFrame:
+    """Exact median of ``value`` per group from a frequency table: the middle value, or the mean of the two middle values.
 
-    Nulls are ignored.  Returns the group columns and ``median`` (same
-    numeric type family as ``value``, averaged exactly for decimals).
+    ``freq`` has one row per group and value, with the number of rows in ``count``.  Null values do not
+    count; a group without others has a null median.  ``more`` are further aggregates of the same table.
     """
-    freq = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*group_by, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
+    groups = Window.partitionBy(*group_by)
+    upto = groups.orderBy(F.col(value).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    known = F.when(F.col(value).isNotNull(), F.col(count)).otherwise(0)
+    ranked = freq.withColumns({"_hi": F.sum(count).over(upto), "_n": F.sum(known).over(groups)})
+
+    def at(k: Column) -> Column:
+        return F.max(F.when((F.col("_hi") - F.col(count) < k) & (k <= F.col("_hi")), F.col(value)))
+
+    return (
+        ranked.groupBy(*group_by)
+        .agg(*more, at(F.floor((F.col("_n") + 1) / 2)).alias("_a"), at(F.floor(F.col("_n") / 2) + 1).alias("_b"))
+        .withColumn("median", (F.col("_a") + F.col("_b")) / 2)
+        .drop("_a", "_b")
     )
-    upto = Window.partitionBy(*group_by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*group_by)
-    ranked = freq.select(
-        *group_by,
-        value,
-        (F.sum("_c").over(upto) - F.col("_c") + 1).alias("_lo"),
-        F.sum("_c").over(upto).alias("_hi"),
-        F.sum("_c").over(whole).alias("_n"),
-    )
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
-
-    def covers(k):
-        return (F.col("_lo") <= k) & (k <= F.col("_hi"))
-
-    mid = ranked.groupBy(*group_by).agg(
-        F.max(F.when(covers(k1), F.col(value))).alias("_a"),
-        F.max(F.when(covers(k2), F.col(value))).alias("_b"),
-    )
-    return mid.select(*group_by, ((F.col("_a") + F.col("_b")) / 2).alias("median"))
 
 
 def heavy_hitters(df: DataFrame, key: str, support: float, tracked: int = 10_000) -> DataFrame:

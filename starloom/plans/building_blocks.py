@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import date_key, week_of_year_sunday, weekend_flag
+from starloom.operators.joins import skew_safe_join
 from starloom.operators.keys import dense_sequence
 from starloom.operators.modeling import JoinStep, Lookup, apply_lookup, follow_path
 from starloom.operators.ranking import top_k
@@ -124,12 +125,10 @@ def filter_in_and(src: Sources) -> DataFrame:
     ).select("film_id", "title", "rating", "rental_duration")
 
 
-#: Current payment -> rental -> copy -> film, and payment -> customer -> address -> city -> country.
-PAYMENT_PATH = (
-    JoinStep("rentals", "rental_id", "rental_id", {"r_inventory_id": "inventory_id"}),
-    JoinStep("inventory", "r_inventory_id", "inventory_id", {"i_film_id": "film_id"}),
-    JoinStep("films", "i_film_id", "film_id", {"title": "title", "f_language_id": "language_id"}),
-    JoinStep("customers", "customer_id", "customer_id", {"c_address_id": "address_id"}),
+#: Copy -> film.
+COPY_PATH = (JoinStep("films", "i_film_id", "film_id", {"title": "title"}),)
+#: Customer -> address -> city -> country.
+CUSTOMER_PATH = (
     JoinStep("addresses", "c_address_id", "address_id", {"a_city_id": "city_id"}),
     JoinStep("cities", "a_city_id", "city_id", {"city": "city", "ci_country_id": "country_id"}),
     JoinStep("countries", "ci_country_id", "country_id", {"country": "country"}),
@@ -137,9 +136,22 @@ PAYMENT_PATH = (
 
 
 def join_chain(src: Sources) -> DataFrame:
-    """Current payments joined along seven key steps whose key names differ."""
-    df = follow_path(current_payments(src.payments), _tables(src), PAYMENT_PATH)
-    return df.select("payment_id", "title", "city", "country", "amount")
+    """Current payments joined along seven key steps whose key names differ.
+
+    Copies and customers are joined to their own tables first, so a busy copy or account meets
+    one large join only, which spreads its rows over several tasks.
+    """
+    copies = follow_path(src.inventory.select("inventory_id", F.col("film_id").alias("i_film_id")), _tables(src), COPY_PATH)
+    customers = follow_path(
+        src.customers.select("customer_id", F.col("address_id").alias("c_address_id")), _tables(src), CUSTOMER_PATH)
+    rented = skew_safe_join(
+        src.rentals.select("rental_id", "inventory_id"), copies.select("inventory_id", "title"), "inventory_id", "inner",
+        "rental_id", src.rentals, bound=src.inventory)
+    paid = current_payments(src.payments).join(rented, "rental_id")
+    return skew_safe_join(
+        paid, customers.select("customer_id", "city", "country"), "customer_id", "inner", "payment_id", src.payments,
+        bound=src.customers,
+    ).select("payment_id", "title", "city", "country", "amount")
 
 
 def join_star(star: Star) -> DataFrame:
@@ -169,8 +181,10 @@ def group_sum(src: Sources) -> DataFrame:
 
 
 def distinct_rows(src: Sources) -> DataFrame:
-    """Distinct (customer, store) pairs of the rentals' copies."""
-    df = src.rentals.join(src.inventory.select("inventory_id", "store_id"), "inventory_id")
+    """Distinct (customer, store) pairs of the rentals' copies; repeats go before the join."""
+    pairs = src.rentals.select("customer_id", "inventory_id").distinct()
+    copies = src.inventory.select("inventory_id", "store_id")
+    df = skew_safe_join(pairs, copies, "inventory_id", "inner", "customer_id", src.rentals)
     return df.select("customer_id", "store_id").distinct()
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import date_key, month_start
-from starloom.operators.joins import left_join_nullable
+from starloom.operators.joins import left_join_nullable, skew_safe_join
 from starloom.operators.ranking import top_k
-from starloom.operators.stats import exact_median_by_group
+from starloom.operators.stats import median_of_counts
 from starloom.plans.rental import (
     CURRENT_PAYMENTS_SQL,
     STAR_SQL,
@@ -142,8 +142,9 @@ def top_payments(src: Sources, k: int = 10) -> DataFrame:
     """The ``k`` largest current payments with title, customer, month and customer city."""
     cur = current_payments(src.payments).where(F.col("amount").isNotNull())
     linked = _linked_payments(src, cur)
-    df = linked.join(src.films.select("film_id", "title"), "film_id").join(
-        _customer_cities(src), "customer_id"
+    titled = linked.join(src.films.select("film_id", "title"), "film_id")
+    df = skew_safe_join(
+        titled, _customer_cities(src), "customer_id", "inner", "payment_id", src.payments, bound=src.customers
     )
     rows = df.select(
         "title", "amount", "customer_id", F.month("payment_date").cast("int").alias("month"), "city"
@@ -536,12 +537,14 @@ def overdue_customers(src: Sources, as_of: dt.date = dt.date(2003, 4, 1)) -> Dat
 
     Open rentals (no return date, rented before ``as_of``) are resolved to
     their film's rental_duration and counted per customer; the walk-in
-    account's many rentals combine map-side before the shuffle.
+    account's many rentals combine map-side before the shuffle.  Copies that
+    are rented all the time are spread over several tasks.
     """
     open_rentals = src.rentals.where(
         F.col("return_date").isNull() & (F.to_date("rental_date") < F.lit(as_of))
     ).select("rental_id", "customer_id", "inventory_id", "rental_date")
-    df = open_rentals.join(src.inventory.select("inventory_id", "film_id"), "inventory_id").join(
+    copies = src.inventory.select("inventory_id", "film_id")
+    df = skew_safe_join(open_rentals, copies, "inventory_id", "inner", "rental_id", src.rentals).join(
         src.films.select("film_id", "rental_duration"), "film_id"
     )
     days_out = F.datediff(F.lit(as_of), F.to_date("rental_date"))
@@ -624,27 +627,22 @@ def revenue_per_copy_by_film(src: Sources) -> DataFrame:
 def rental_duration_by_rating(src: Sources) -> DataFrame:
     """Per film rating and copy's store: returned rentals, median and mean whole days out.
 
-    The median is exact and runs on a frequency table of days out per group
-    (``exact_median_by_group``), so a busy store costs one row per distinct
-    number of days, not one row per rental.
+    Rentals are counted per copy and days out before any join, so a copy that is rented all the
+    time is a few rows, and every figure comes from the one frequency table.
     """
-    returned = src.rentals.where(F.col("return_date").isNotNull()).select(
-        "inventory_id", F.datediff(F.to_date("return_date"), F.to_date("rental_date")).alias("days_out")
-    )
-    df = returned.join(src.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id").join(
-        src.films.select("film_id", "rating"), "film_id"
-    )
-    med = exact_median_by_group(df, ["rating", "store_id"], "days_out")
-    stats = df.groupBy("rating", "store_id").agg(
-        F.count(F.lit(1)).alias("rentals"), F.avg("days_out").alias("mean_days")
-    )
-    return stats.join(med, ["rating", "store_id"]).select(
-        "rating",
-        "store_id",
-        F.col("rentals").cast("bigint"),
-        F.col("median").cast("double").alias("median_days"),
-        F.col("mean_days").cast("double"),
+    days = F.datediff(F.to_date("return_date"), F.to_date("rental_date"))
+    returned = src.rentals.where(F.col("return_date").isNotNull())
+    counts = (
+        returned.groupBy("inventory_id", days.alias("days_out")).agg(F.count("*").alias("n"))
+        .join(src.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+        .join(src.films.select("film_id", "rating"), "film_id")
+        .groupBy("rating", "store_id", "days_out").agg(F.sum("n").alias("n"))
     )
+    known = F.sum(F.when(F.col("days_out").isNotNull(), F.col("n")))
+    return median_of_counts(
+        counts, ["rating", "store_id"], "days_out", "n",
+        F.sum("n").alias("rentals"), (F.sum(F.col("days_out") * F.col("n")) / known).alias("mean_days"),
+    ).select("rating", "store_id", "rentals", F.col("median").cast("double").alias("median_days"), "mean_days")
 
 
 def staff_revenue_by_month(src: Sources) -> DataFrame:

@@ -70,6 +70,7 @@ def fact_rentals_spec() -> FactSpec:
                 "inventory_id",
                 "inventory_id",
                 {"copy_film_id": "film_id", "copy_store_id": "store_id"},
+                spread_by="rental_id",
             ),
             JoinStep("films", "copy_film_id", "film_id", {"allowed_days": "rental_duration"}),
         ),

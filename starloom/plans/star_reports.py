@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import month_index, month_start
 from starloom.operators.cube import Cube, Dimension, Measure, change_level
 from starloom.operators.ranking import top_k_per_group
-from starloom.operators.stats import exact_median_by_group, heavy_hitters
+from starloom.operators.stats import heavy_hitters, median_of_counts
 from starloom.plans.rental import DATE_BOUND, DEFAULT_AS_OF, STAR_SQL, Star
 from starloom.sources.specs import FACT_SALES, STAR_SPECS
 
@@ -384,14 +384,15 @@ def customer_value_summary(star: Star, as_of: dt.date = DEFAULT_AS_OF) -> DataFr
 
 def median_amount_by_rating(star: Star) -> DataFrame:
     """Exact median and mean sales_amount per rating."""
-    df = star.facts.join(star.movies("rating"), "movie_key")
-    med = exact_median_by_group(df, ["rating"], "sales_amount")
-    stats = df.groupBy("rating").agg(
-        F.count(F.lit(1)).alias("facts"), (F.sum("sales_amount") / F.count(F.lit(1))).alias("mean")
-    )
-    return stats.join(med, "rating").select(
-        "rating", "facts", F.col("median").cast("double"), F.col("mean").cast("double")
-    )
+    counts = (
+        star.facts.groupBy("movie_key", "sales_amount").agg(F.count("*").alias("n"))
+        .join(star.movies("rating"), "movie_key")
+        .groupBy("rating", "sales_amount").agg(F.sum("n").alias("n"))
+    )
+    revenue = F.sum(F.col("sales_amount") * F.col("n")).cast("double")
+    return median_of_counts(
+        counts, ["rating"], "sales_amount", "n", F.sum("n").alias("facts"), (revenue / F.sum("n")).alias("mean")
+    ).select("rating", "facts", F.col("median").cast("double"), "mean")
 
 
 def month_over_month_growth(star: Star) -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 from helpers import assert_same, duck
 from starloom.operators.joins import MAX_ROWS_SETTING
 from starloom.plans import entrypoints as jobs
-from starloom.plans import rental, star_reports
+from starloom.plans import building_blocks, normalized, rental, rental_activity, star_reports
 
 
 @pytest.fixture()
@@ -31,6 +31,11 @@ def no_broadcasts(spark):
         (jobs.payment_quarantine, rental.PAYMENT_QUARANTINE_SQL),
         (jobs.olap_cuboid, star_reports.OLAP_CUBOID_SQL),
         (jobs.top_customers_per_city, star_reports.TOP_CUSTOMERS_PER_CITY_SQL),
+        (jobs.top_payments, normalized.TOP_PAYMENTS_SQL),
+        (jobs.overdue_customers, normalized.OVERDUE_CUSTOMERS_SQL),
+        (jobs.join_chain, building_blocks.JOIN_CHAIN_SQL),
+        (jobs.distinct_rows, building_blocks.DISTINCT_ROWS_SQL),
+        (jobs.star_from_spec, rental_activity.RENTAL_ACTIVITY_FACT_SQL),
     ],
 )
 def test_shuffle_path_matches(spark, odd, no_broadcasts, job, sql):

@@ -7,7 +7,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from starloom.operators.stats import exact_median_by_group, heavy_hitters
+from starloom.operators.stats import heavy_hitters, median_of_counts
 from starloom.plans import entrypoints as jobs
 
 
@@ -15,10 +15,12 @@ def test_exact_median_against_python(spark):
     rng = random.Random(7)
     rows = [(g, rng.randint(-50, 500) / 4) for g in ("a", "b", "c") for _ in range(rng.randint(1, 400))]
     rows += [("odd", 1.0), ("odd", 3.0), ("even", 1.0), ("even", 2.0), ("even", 2.0), ("even", 10.0)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median for r in exact_median_by_group(df, ["g"], "v").collect()}
-    for g in {r[0] for r in rows}:
-        assert got[g] == statistics.median([v for k, v in rows if k == g])
+    rows += [("none", None), ("even", None)]
+    counts = spark.createDataFrame(rows, "g string, v double").groupBy("g", "v").agg(F.count("*").alias("n"))
+    got = {r.g: r.median for r in median_of_counts(counts, ["g"], "v", "n").collect()}
+    assert got.pop("none") is None
+    for g, median in got.items():
+        assert median == statistics.median([v for k, v in rows if k == g and v is not None])
 
 
 def test_heavy_hitters_bounds(spark):

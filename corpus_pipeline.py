@@ -6,7 +6,7 @@ the documents it keeps.  ``run`` stores every stage's result and reads it back f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import decontamination, language_id, mixing, near_duplicates, pseudonyms
@@ -17,12 +17,18 @@ from starloom.llm.text import stored
 LEAST_LIKENESS = 0.2
 
 
+def columns(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The documents' columns out of the struct ``row``, some of them changed, whatever their names are."""
+    return [changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns]
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in one of the languages learned from the labelled ones, and label the others."""
     found = language_id.predict_language("text", language_id.learn_profiles(docs))
-    kept = docs.withColumn("_found", found).where(
-        (F.col("_found.lang_pred") != language_id.UNDETERMINED) & (F.col("_found.score") >= LEAST_LIKENESS))
-    return kept.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).drop("_found")
+    # As rows of an array, predictions are made once for both the filter and the label.
+    predicted = docs.select(F.struct("*").alias("row"), F.inline(F.array(found)))
+    kept = predicted.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LIKENESS))
+    return kept.select(columns(docs, lang=F.coalesce(F.col("row").getField("lang"), "lang_pred")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +39,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without a passage of the benchmark."""
     index = decontamination.build_index(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.withColumn("_found", decontamination.passages("text", index)).where(F.size("_found") == 0).drop("_found")
+    found = docs.select(F.struct("*").alias("row"), decontamination.passages("text", index).alias("found"))
+    return found.where(F.size("found") == 0).select(columns(docs))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by pseudonyms."""
-    changed = docs.withColumn("_new", pseudonyms.pseudonymize("text", PSEUDONYM_KEY))
-    return changed.withColumns({"text": F.col("_new.text"), "n_chars": F.length("_new.text").cast("long")}).drop("_new")
+    changed = docs.select(F.struct("*").alias("row"), F.inline(F.array(pseudonyms.pseudonymize("text", PSEUDONYM_KEY))))
+    return changed.select(columns(docs, text=F.col("text"), n_chars=F.length("text").cast("long")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

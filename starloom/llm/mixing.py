@@ -124,7 +124,7 @@ def mixed_texts(mixed: DataFrame, text: str = "text") -> DataFrame:
     """One row per copy of a document in the mix, each copy's text holding the words it gives.
 
     Whole copies keep their text unchanged; the last one may be the text's first words with
-    the white space between them.  ``copy`` counts from 1.  Documents of which the mix takes nothing go.
+    the white space between them.  ``copy`` counts from 1; a column of that name is replaced.  Documents of which the mix takes nothing go.
     """
     pieces = F.regexp_extract_all(whole(text), F.lit(SPACES.replace("+", "*") + r"[^\x20\x09-\x0D]+"), F.lit(0))
     copies = F.ceil(F.col("taken") / F.greatest(F.col("size"), F.lit(1))).cast("int")

@@ -31,11 +31,22 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 _EMAIL = re.compile(r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}")
 _ACCOUNT = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]){11,30}\b")
-_NUMBER = re.compile(r"""(?<![\w.])(?:
-    (?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
-  | (?P<date>\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)
-  | (?P<card>\d(?:[ -]?\d){12,18})(?!\d)
-  | (?P<phone>\+\d(?:[ ./-]?\(?\d\)?){7,14}|\(\d{3}\)\ ?\d{3}-\d{4})(?!\d)
+_ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+_DATE = r"(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)"
+_LOCAL = r"\(\d{3}\)\ ?\d{3}-\d{4}"
+# A blank within a number, which ends where another value follows.
+_BLANK = rf"\ (?!{_ADDRESS}|{_DATE})"
+_PHONE_BLANK = rf"{_BLANK}(?!{_LOCAL}|\d{{13}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}})"
+# Phones in a usual grouping are complete: what follows after a blank is another number.
+_NUMBER = re.compile(rf"""(?<![\w.])(?:
+    (?P<address>{_ADDRESS})
+  | (?P<date>{_DATE})
+  | (?P<card>\d(?:(?:{_BLANK}|-)?\d){{12,18}})(?!\d)
+  | (?P<phone>
+        \+(?:\d{{1,3}}[ .-]?\(\d{{3}}\)[ ]?\d{{3}}[ .-]?\d{{4}} | \d{{1,3}}[ .-]\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}} | \d\d[ .-]\d(?:[ .-]\d\d){{4}}
+           | \d{{2,3}}[ .-]\d\d[ .-]\d{{4}}[ .-]\d{{4}} | \d{{8,15}})(?![./-]?\(?\d)
+      | \+\d(?:(?:{_PHONE_BLANK}|[./-])?\(?\d\)?){{7,14}}
+      | {_LOCAL})(?!\d)
 )(?!\w)""", re.VERBOSE | re.ASCII)
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1), (dt.date(2100, 1, 1) - dt.date(1900, 1, 1)).days
 

@@ -8,7 +8,7 @@ every document, different ones stay different, and whoever holds the key can res
 kind      recognised if                                                            what stays
 ========  =======================================================================  ==========================
 email     name@domain                                                              length, signs, top domain
-account   IBAN with a right checksum                                               country, letters, validity
+account   IBAN of right length and checksum                                        country, letters, validity
 card      13 to 19 digits with a right Luhn digit                                  length, signs, validity
 phone     + and 8 to 15 digits, or (ddd) ddd-dddd                                  length, signs
 address   four numbers up to 255 joined by dots                                    validity
@@ -29,8 +29,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-_EMAIL = re.compile(r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}")
-_ACCOUNT = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]){11,30}\b")
+_EMAIL = re.compile(r"(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})")
+_ACCOUNT = re.compile(r"\b(?P<account>[A-Z]{2}\d{2}(?: ?[A-Z0-9]){11,30})\b")
 _ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 _DATE = r"(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)"
 _LOCAL = r"\(\d{3}\)\ ?\d{3}-\d{4}"
@@ -48,6 +48,14 @@ _NUMBER = re.compile(rf"""(?<![\w.])(?:
       | \+\d(?:(?:{_PHONE_BLANK}|[./-])?\(?\d\)?){{7,14}}
       | {_LOCAL})(?!\d)
 )(?!\w)""", re.VERBOSE | re.ASCII)
+_CARD_ENDS = re.compile(r"(?<=\d{3})(?=[ -])|\Z")
+_ACCOUNT_ENDS = re.compile(r"(?= )|\Z")
+#: Characters of an IBAN by country.
+_ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1), (dt.date(2100, 1, 1) - dt.date(1900, 1, 1)).days
 
 
@@ -105,11 +113,17 @@ def _luhn_digit(payload: str) -> str:
     return str(-sum(d // 10 + d % 10 for d in doubled) % 10)
 
 
+def _card_end(text: str) -> int:
+    """Where the first group ends that completes a card, 0 if none does."""
+    for end in (m.start() for m in _CARD_ENDS.finditer(text)):
+        digits = re.sub(r"\D", "", text[:end])
+        if len(digits) >= 13 and _luhn_digit(digits[:-1]) == digits[-1]:
+            return end
+    return 0
+
+
 def _card(text: str, key: bytes, restore: bool) -> str:
-    digits = re.sub(r"\D", "", text)
-    if _luhn_digit(digits[:-1]) != digits[-1]:
-        return text
-    payload = _signs(digits[:-1], key, restore)
+    payload = _signs(re.sub(r"\D", "", text)[:-1], key, restore)
     return _digits_into(text, payload + _luhn_digit(payload))
 
 
@@ -117,10 +131,18 @@ def _remainder(account: str) -> int:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
 
 
+def _account_end(text: str) -> int:
+    """Where the first group ends that completes an account of the country's length, 0 if none does."""
+    for end in (m.start() for m in _ACCOUNT_ENDS.finditer(text)):
+        plain = text[:end].replace(" ", "")
+        if (len(plain) == _ACCOUNT_LENGTHS.get(plain[:2], max(15, len(plain))) and "02" <= plain[2:4] <= "98"
+                and _remainder(plain) == 1):
+            return end
+    return 0
+
+
 def _account(text: str, key: bytes, restore: bool) -> str:
     plain = text.replace(" ", "")
-    if _remainder(plain) != 1:
-        return text
     digits = _signs(re.sub(r"\D", "", plain[4:]), key, restore)
     body = _digits_into(plain[4:], digits)
     checked = plain[:2] + f"{98 - _remainder(plain[:2] + '00' + body):02d}" + body
@@ -156,29 +178,47 @@ def _email(text: str, key: bytes, restore: bool) -> str:
 
 
 _KINDS: dict[str, Callable[[str, bytes, bool], str]] = {
-    "address": _address, "date": _date, "card": _card, "phone": _phone}
+    "email": _email, "account": _account, "address": _address, "date": _date, "card": _card, "phone": _phone}
+_ENDS: dict[str, Callable[[str], int]] = {"account": _account_end, "card": _card_end}
 
 
 def pseudonymize_text(text: str | None, key: bytes, restore: bool = False) -> tuple[str | None, int]:
-    """The text with its personal data replaced, and how many values were; null stays null."""
-    replaced = 0
-
-    def swap(change: Callable[[str, bytes, bool], str], kind: str, value: str) -> str:
-        nonlocal replaced
-        new = change(value, blake2b(kind.encode(), key=key, digest_size=32).digest(), restore)
-        replaced += new != value
-        return new
+    """The text with its personal data replaced, and how many values were; null stays null.
 
+    Accounts and cards end with the first group that makes them valid.  A pseudonym that would end earlier is
+    replaced again, so that restoring finds the same values.
+    """
     if not text:
         return text, 0
-    steps = [
-        lambda t: _EMAIL.sub(lambda m: swap(_email, "email", m[0]), t) if "@" in t else t,
-        lambda t: _ACCOUNT.sub(lambda m: swap(_account, "account", m[0]), t),
-        lambda t: _NUMBER.sub(lambda m: swap(_KINDS[m.lastgroup], m.lastgroup, m[0]), t),
-    ]
-    for step in reversed(steps) if restore else steps:
-        text = step(text)
-    return text, replaced
+    found: list[tuple[int, int, str]] = []
+    gaps = [(0, len(text))]
+    for pattern in (_EMAIL, _ACCOUNT, _NUMBER) if "@" in text else (_ACCOUNT, _NUMBER):
+        left = []
+        for begin, stop in gaps:
+            at = begin
+            while m := pattern.search(text, at, stop):
+                kind = str(m.lastgroup)
+                end_of = _ENDS.get(kind, len)
+                size = end_of(m[0])
+                if not size:
+                    at = m.start() + 4 if kind == "account" else m.end()  # another account may begin within
+                    continue
+                own_key = blake2b(kind.encode(), key=key, digest_size=32).digest()
+                new = _KINDS[kind](m[0][:size], own_key, restore)
+                while kind in _ENDS and end_of(new) != size:
+                    new = _KINDS[kind](new, own_key, restore)
+                at = m.start() + size
+                found.append((m.start(), at, new))
+                left.append((begin, m.start()))
+                begin = at
+            left.append((begin, stop))
+        gaps = left
+    out, at, replaced = [], 0, 0
+    for start, end, new in sorted(found):
+        out += [text[at:start], new]
+        replaced += new != text[start:end]
+        at = end
+    return "".join([*out, text[at:]]), replaced
 
 
 def pseudonymize(text: str | Column, key: bytes, restore: bool = False) -> Column:

@@ -218,18 +218,33 @@ def test_pseudonyms_keep_format_and_can_be_undone(spark, odd_rows):
     assert len(got) == 9 and all(r.p.text == r.text and r.p.replaced == 0 for r in got)
 
 
-def test_a_phone_ends_before_the_next_value():
+def test_values_end_before_the_next_value():
     """All personal data here is made up."""
     values = ["+1 (826) 555-4081", "+33 1 23 45 67 89", "+49 30 1234567", "(826) 555-4081", "190.137.223.204", "2001-02-28", "31.12.1999",
               "4417744280351547", "4111 1111 1111 1111", "jo.55@example.com", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"]
     alone = {v: pseudonyms.pseudonymize_text(v, b"key")[0] for v in values}
-    for first in values[:4]:
+    for first in values:
         for second in values:
             both = f"{first} {second}"
             assert pseudonyms.pseudonymize_text(both, b"key") == (f"{alone[first]} {alone[second]}", 2), both
             assert pseudonyms.pseudonymize_text(f"{alone[first]} {alone[second]}", b"key", restore=True)[0] == both
 
 
+def test_cards_and_accounts_end_where_they_are_valid():
+    """All personal data here is made up."""
+    for value in ("4111 1111 1111 1111", "4111-1111-1111-1111", "4417744280351547", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"):
+        alone = pseudonyms.pseudonymize_text(value, b"key")[0]
+        for tail in (" 12/27", " 123", " 7", " BIC COBADEFF", " 2024 EUR"):
+            assert pseudonyms.pseudonymize_text(value + tail, b"key") == (alone + tail, 1), value + tail
+    rng = random.Random(3)
+    for _ in range(300):  # some are valid at two endings
+        payload = "".join(rng.choices("0123456789", k=18))
+        digits = payload + pseudonyms._luhn_digit(payload)
+        text = f"{digits[:4]} {digits[4:8]} {digits[8:12]} {digits[12:16]} {digits[16:]}"
+        new, replaced = pseudonyms.pseudonymize_text(text, b"key")
+        assert replaced == 1 and pseudonyms.pseudonymize_text(new, b"key", restore=True)[0] == text
+
+
 @pytest.mark.parametrize("size", [2, 3, 10, 97, 1000])
 def test_permutation(size):
     values = [pseudonyms.permute(i, size, b"k") for i in range(size)]

@@ -291,17 +291,47 @@ def test_backoff_model_is_normalised(spark, odd_rows, no_rows):
     texts = [(i, " ".join(words[i * 30:i * 30 + 30])) for i in range(300)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     model = katz.train(docs)
-    classes = {r["class"]: r for r in model.classes.collect()}
-    seen: dict[int, dict[int, float]] = {}
+    known = {r.word: r for r in model.words.collect()}
+    seen: dict[bytes, dict[bytes, float]] = {}
     for r in model.bigrams.collect():
-        seen.setdefault(r.pair >> 20, {})[r.pair & (1 << 20) - 1] = 10 ** r.score
-    assert sum(10 ** r.own_score for r in classes.values()) == pytest.approx(1)
+        seen.setdefault(r.history, {})[r.word] = 10 ** (r.gain - known[r.history].scale)
+    once, twice = (sum(r["count"] == n and r.word != b"\n" for r in known.values()) for n in (1, 2))
+    new_words = 10 ** model.unseen_score * max(1, once ** 2 / (2 * max(1, twice)))
+    assert sum(10 ** r.own for r in known.values()) + new_words == pytest.approx(1)
+    assert seen.keys() == known.keys()
     for history, after in seen.items():
-        rest = sum(10 ** r.own_score for c, r in classes.items() if c not in after)
-        assert sum(after.values()) + 10 ** classes[history].backoff * rest == pytest.approx(1)
+        rest = new_words + sum(10 ** r.own for w, r in known.items() if w not in after)
+        assert sum(after.values()) + 10 ** known[history].backoff * rest == pytest.approx(1)
     scored = katz.score(docs, model).collect()
     assert len(scored) == 300 and all(r.n_known == r.n_tokens == 31 and r.score < 0 for r in scored)
     odd = {r.doc_id: r for r in katz.score(odd_rows, model).collect()}
     assert odd[0].n_tokens == odd[2].n_tokens == 1 and odd[4].n_tokens == 60_001 and odd[4].n_known == 1
     assert katz.score(odd_rows, katz.train(no_rows)).where("score > -1e9 and score <= 0").count() == 9
     assert katz.score(no_rows, model).count() == 0
+
+
+def test_rare_words_are_modelled_in_context(spark, monkeypatch):
+    """Scores follow from the model's tables, whichever words and bigrams are looked up where the text lies."""
+    rng = random.Random(8)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(40)) for _ in range(200)] + ["zebra crossing ahead"] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = [*texts[:20], "Zebra  crossing ahead", "ahead crossing zebra", "new w1 words w2 w1", "", "crossing"]
+    for words, bigrams in ((katz.WORDS, katz.BIGRAMS), (20, 50), (1, 1)):
+        monkeypatch.setattr(katz, "WORDS", words)
+        monkeypatch.setattr(katz, "BIGRAMS", bigrams)
+        model = katz.train(docs)
+        known = {r.word: r for r in model.words.collect()}
+        gains = {(r.history, r.word): r.gain for r in model.bigrams.collect()}
+        assert (b"zebra", b"crossing") in gains and (b"crossing", b"zebra") not in gains
+        got = {r.doc_id: r for r in katz.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).collect()}
+        for i, text in enumerate(asked):
+            tokens, score = [b"\n", *text.lower().encode().split(), b"\n"], 0.0
+            for history, word in zip(tokens, tokens[1:], strict=False):
+                if (history, word) in gains:
+                    score += gains[history, word] - known[history].scale
+                else:
+                    score += known[word].own if word in known else model.unseen_score
+                    score += known[history].backoff if history in known else 0.0
+            assert got[i].score == pytest.approx(score) and got[i].n_tokens == len(tokens) - 1
+            assert got[i].n_known == sum(w in known for w in tokens[1:])
+        assert got[20].score > got[21].score + 1

@@ -13,8 +13,9 @@ from starloom.llm import decontamination, language_id, mixing, near_duplicates,
 from starloom.llm.queries import PSEUDONYM_KEY, documents
 from starloom.llm.text import stored
 
-#: Texts less like their nearest language are taken for no language at all; prose scores 0.35 and more.
-LEAST_LIKENESS = 0.2
+#: Texts less like their nearest language are taken for no language at all.  Prose in a learned language scores 0.32 and more,
+#: from 60 characters on; other languages and random letters score 0.29 at most.
+LEAST_LIKENESS = 0.3
 
 
 def columns(docs: DataFrame, **changed: Column) -> list[Column]:

@@ -56,6 +56,16 @@ def test_each_stage_keeps_clean_documents(spark, corpus):
         assert kept.columns == docs.columns and kept.where("_found = 'own' and row = 'own'").count() == kept.count()
 
 
+def test_foreign_texts_in_latin_letters_are_dropped(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    others = [(-1, "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.", None),
+              (-2, "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar.", None),
+              (-3, "All human beings are born free and equal in dignity and rights.", None)]
+    kept = corpus_pipeline.keep_languages(spark, docs.unionByName(spark.createDataFrame(others, docs.schema)), sf001)
+    assert [(r.doc_id, r.lang) for r in kept.where("doc_id < 0").collect()] == [(-3, "en")]
+    assert kept.count() == docs.where("text rlike '[A-Za-z]'").count() + 1
+
+
 def test_the_run_mixes_what_the_stages_keep(spark, corpus):
     mixed = corpus_pipeline.run(spark, corpus).collect()
     assert {r.doc_id for r in mixed} <= {None, *range(40), 43} and not any("mira.holt" in r.text for r in mixed)

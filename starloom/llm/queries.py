@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +14,17 @@ from starloom.llm import (
     fingerprints,
     katz,
     language_id,
+    manifest,
     mixing,
     near_duplicates,
     pseudonyms,
     secret_scan,
     token_counts,
+    token_files,
     url_filter,
 )
 from starloom.llm.text import stored, word_count
+from starloom.operators.keys import ensure_checkpoint_dir
 
 #: Set a secret one for data that leaves the house; whoever has it can restore the values.
 PSEUDONYM_KEY = b"starloom"
@@ -137,3 +141,24 @@ def judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).drop("url")
+
+
+def verify_rows(rows: DataFrame, fields: list[str], claimed: list[str], group: str = "lang", key: str = "doc_id") -> DataFrame:
+    """The manifest of all rows, and whether each row still fits it when its fields are read from the columns ``claimed``."""
+    leaves = rows.select(group, key, manifest.leaf_digest(*fields).alias("leaf"), manifest.leaf_digest(*claimed).alias("claimed"))
+    proofs = manifest.prove(leaves, group, key)
+    return proofs.select(
+        key, "leaf", "subroot", "root", manifest.path_digest("path").alias("proof_sha256"),
+        manifest.folded_root("claimed", "sides", "path").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def write_token_ids(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Store every document's token ids in packed files and read them back: place, number and checksum of each one's.
+
+    ``tokenizer`` is the path of a tokenizer's JSON file; by default the byte-level one in the folder that TOKENIZER_DIR names.
+    """
+    definition = Path(tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json").read_bytes()
+    folder = f"{ensure_checkpoint_dir(spark)}/token-ids-{uuid.uuid4().hex}"
+    index = token_files.write_token_files(documents(spark, sf_dir), folder, definition)
+    return token_files.read_token_files(index).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

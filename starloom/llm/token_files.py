@@ -29,10 +29,10 @@ from starloom.llm.text import stored, whole
 
 GROUP = 64
 BLOCK = 4096
-_TEXT_SLICE = 1 << 24
+_TEXT_SLICE = 1 << 21
 _ID_SLICE = 1 << 22
 #: Pieces of text whose ids a Python worker remembers.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 600_000
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -168,7 +168,7 @@ def _encoder(definition: bytes) -> Encoder:
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of about 16 MB of text, one text at least."""
+    """The batches in parts of about 2 MB of text, one text at least."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0

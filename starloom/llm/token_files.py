@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,7 +30,7 @@ from starloom.llm.text import stored, whole
 
 GROUP = 64
 BLOCK = 4096
-_TEXT_SLICE = 1 << 21
+_TEXT_SLICE = 1 << 23
 _ID_SLICE = 1 << 22
 #: Pieces of text whose ids a Python worker remembers.
 _REMEMBERED = 600_000
@@ -120,6 +121,8 @@ class Encoder:
     from a character to a space behind it.  So texts are cut at single spaces.
     """
 
+    MARKS = ",.;:!?"
+
     def __init__(self, definition: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
@@ -127,38 +130,46 @@ class Encoder:
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
-        self.known: dict[str, bytes | None] = {}
+        self.marks = dict(zip(self.MARKS, self._encode([*self.MARKS]), strict=True))
+        self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Each text's ids as bytes of unsigned 32-bit integers."""
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: set[str]) -> None:
+    def _after_space(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces with a space before them."""
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        new = [p for p in pieces if p not in self.known]
         # A mark behind a letter or digit is a token of its own, so words are encoded without it.
-        stems = {p: p[:-1] if p[-1:] in ",.;:!?" and p[-2:-1].isalnum() else p for p in new}
-        missing = list({s for s in stems.values() if s not in self.known})
-        self.known.update(zip(missing, self._encode([" " + s for s in missing]), strict=True))
-        marks = dict(zip(",.;:!?", self._encode(list(",.;:!?")), strict=True))
-        for piece, stem in stems.items():
-            if not piece or piece[0].isspace() or piece[-1].isspace():
-                self.known[piece] = None  # white space next to a space is encoded together with it
-            elif piece != stem:
-                self.known[piece] = self.known[stem] + marks[piece[-1]]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        cut = [t.split(" ") for t in texts]
-        self._learn(set().union(*(pieces[1:] for pieces in cut)))
-        heads = self._encode([pieces[0] for pieces in cut])
-        encoded = []
-        for text, pieces, head in zip(texts, cut, heads, strict=True):
-            found = [head, *map(self.known.__getitem__, pieces[1:])]
-            if None in found or len(pieces) > 1 and pieces[0][-1:].isspace():
-                found = self._encode([text])
-            encoded.append(b"".join(found))
-        return encoded
+        stems = [p[:-1] if p[-1:] in self.marks and p[-2:-1].isalnum() else p for p in pieces]
+        new = list(set(stems).difference(self.known))
+        self.known.update(zip(new, self._encode([" " + stem for stem in new]), strict=True))
+        return [self.known[s] if s is p else self.known[s] + self.marks[p[-1]] for s, p in zip(stems, pieces, strict=True)]
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        cut = pc.split_pattern(texts, " ")
+        starts = cut.offsets.to_numpy().astype(np.int64) - cut.offsets[0].as_py()
+        coded = cut.flatten().dictionary_encode()
+        pieces, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64)
+        heads = [pieces[code] for code in codes[starts[:-1]]]
+        # White space next to a space is encoded together with it, so texts that hold any are encoded as a whole.
+        trimmed = pc.utf8_trim_whitespace(coded.dictionary)
+        spaced = pc.or_(pc.equal(trimmed, ""), pc.not_equal(trimmed, coded.dictionary))
+        joined = spaced.to_numpy(zero_copy_only=False).astype(bool)[codes]
+        joined[starts[:-1]] = [head[-1:].isspace() for head in heads]
+        whole_texts = np.flatnonzero(np.add.reduceat(joined, starts[:-1], dtype=np.int64)) if len(texts) else []
+        codes[starts[:-1]] = len(pieces) + np.arange(len(texts))
+        nothing = len(pieces) + len(texts)
+        for i in whole_texts:
+            heads[i] = texts[i].as_py()
+            codes[starts[i] + 1:starts[i + 1]] = nothing
+        encoded = [*self._after_space(pieces), *self._encode(heads), b""]
+        ends = np.cumsum([0, *map(len, encoded)]) // 4
+        known = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.uint32)))
+        found = known.take(pa.array(codes))
+        return pa.ListArray.from_arrays(found.offsets.take(pa.array(starts)), found.flatten())
 
 
 @lru_cache(1)
@@ -168,7 +179,7 @@ def _encoder(definition: bytes) -> Encoder:
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of about 2 MB of text, one text at least."""
+    """The batches in parts of about 8 MB of text, one text at least."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
@@ -182,16 +193,16 @@ def _write_files(folder: str, definition, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, writer = TaskContext.get().partitionId(), None
         path = f"{folder}/ids-{part:06d}-{uuid.uuid4().hex[:12]}.bin"
-        end = np.array([end_id], "<u4").tobytes()
         for batch in _slices(batches):
             encoder = _encoder(definition.value)
             writer = writer or _Writer(path, encoder.width)
-            texts = [ids + end for ids in encoder(batch["text"].to_pylist())]
-            sizes = np.array([len(ids) // 4 for ids in texts], np.int64)
+            encoded = encoder(batch["text"])
+            ends = encoded.offsets.to_numpy()[1:].astype(np.int64)
+            sizes = np.diff(ends, prepend=0) + 1
             starts = writer.ids + np.cumsum(sizes) - sizes
-            writer.add(np.frombuffer(b"".join(texts), "<u4"))
+            writer.add(np.insert(encoded.flatten().to_numpy(), ends, end_id))
             yield pa.RecordBatch.from_arrays([
-                batch["key"], pa.array([path] * len(texts)), pa.array([part] * len(texts), pa.int32()), pa.array(starts), pa.array(sizes)],
+                batch["key"], pa.array([path] * len(batch)), pa.array([part] * len(batch), pa.int32()), pa.array(starts), pa.array(sizes)],
                 ["key", "file", "part", "place", "n_tokens"])
         if writer:
             writer.close()

@@ -7,6 +7,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starloom.llm import token_files
@@ -44,9 +45,10 @@ def test_pieces_encode_like_whole_texts(tokenizer):
     rng = random.Random(5)
     odd = [" ", " ", "  ", "\n", "\t", "a", "Word", "'s", "'", ".", ",", "é", "́", "7", " ", "\x1c", "\x85", "<|endoftext|>", "日"]
     texts = [t or "" for t in TEXTS] + ["".join(rng.choices(odd, k=rng.randint(1, 12))) for _ in range(3000)]
-    encode = token_files.Encoder(tokenizer)
-    assert encode(texts) == whole_texts(tokenizer, texts)
-    assert encode(texts[::-1]) == whole_texts(tokenizer, texts[::-1])
+    encode, expected = token_files.Encoder(tokenizer), whole_texts(tokenizer, texts)
+    for part in (slice(None), slice(None, None, -1), slice(7, 900), slice(0, 0)):
+        assert [np.array(ids, "<u4").tobytes() for ids in encode(pa.array(texts[part], pa.string())).to_pylist()] == expected[part]
+    assert [np.array(ids, "<u4").tobytes() for ids in encode(pa.array(texts).slice(9, 50)).to_pylist()] == expected[9:59]
 
 
 def test_files_hold_all_texts_in_order(spark, scratch, tokenizer):

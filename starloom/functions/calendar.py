@@ -68,3 +68,8 @@ def in_key_window(c: Column | str) -> Column:
     lo = F.lit(KEY_WINDOW_START.isoformat()).cast("timestamp_ntz")
     hi = F.lit(KEY_WINDOW_END.isoformat()).cast("timestamp_ntz")
     return (x >= lo) & (x < hi)
+
+
+def week_start(day: str | Column) -> Column:
+    """The Sunday on or before a date."""
+    return F.date_sub(_col(day), F.dayofweek(_col(day)) - 1)

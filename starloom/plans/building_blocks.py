@@ -51,15 +51,14 @@ def create_table(spark: SparkSession, spec: TableSpec, root: str) -> VersionedTa
 def insert_select(table: VersionedTable, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Append ``rows`` matched by position to the spec's columns and cast to their types.
 
-    Returns the stored table read back.
+    Writes the new rows only.  Returns the stored table read back.
     """
     if len(rows.columns) != len(spec.columns):
         raise ValueError(f"{spec.name} takes {len(spec.columns)} columns, got {len(rows.columns)}")
     typed = rows.select(
         *[F.col(f"`{src}`").cast(c.dtype).alias(c.name) for src, c in zip(rows.columns, spec.columns)]
     )
-    current = table.current()
-    table.commit(typed if current is None else current.unionByName(typed))
+    table.append(typed)
     return table.current()
 
 

@@ -18,7 +18,20 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import building_blocks as blocks
-from starloom.plans import checks, load, normalized, rental, rental_activity, star_reports
+from starloom.plans import (
+    change_drivers,
+    checks,
+    load,
+    normalized,
+    reach,
+    references,
+    rental,
+    rental_activity,
+    return_times,
+    sale_profiles,
+    star_reports,
+    store_weeks,
+)
 from starloom.plans.rental import DEFAULT_AS_OF, Star, build_star_frames
 from starloom.sources.raw import Sources, read_sources
 from starloom.sources.specs import DIM_CUSTOMER, DIM_DATE, DIM_STORE
@@ -307,3 +320,15 @@ def overdue_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 staff_revenue_by_month = over_sources(normalized.staff_revenue_by_month)
+
+
+# --------------------------------------------------------------------------- exploring the data
+
+
+customer_reach_cube = over_star(reach.customer_reach_cube)
+frequent_sale_profiles = over_star(sale_profiles.frequent_sale_profiles)
+find_references = over_sources(references.raw_references)
+rental_return_curve = over_sources(return_times.rental_return_curve)
+revenue_change_drivers = over_star(change_drivers.revenue_change_drivers)
+store_level_shifts = over_star(store_weeks.store_level_shifts)
+forecast_store_revenue = over_star(store_weeks.forecast_store_revenue)

@@ -2,7 +2,7 @@
 
 A ``VersionedTable`` writes each load to a new folder ``<root>/v=<n>-<id>``
 and records finished loads in ``<root>/_commits`` (one small Parquet file
-per commit).  Readers see only the newest committed version, so replacing a
+per commit, with a row for each folder of the version; ``append`` adds a folder to those of the version before).  Readers see only the newest committed version, so replacing a
 table leaves no trace of the old contents in what is read.  A load that
 stops part-way leaves at most an uncommitted folder that nothing reads, and
 the next attempt writes a fresh one; nothing is ever deleted or overwritten.  Each commit carries a
@@ -65,6 +65,9 @@ class VersionedTable:
     spark: SparkSession
     root: str
 
+    #: Folders of one version, at most.
+    MAX_FOLDERS = 50
+
     def last_commit(self) -> Commit | None:
         log = try_read(self.spark, f"{self.root}/_commits")
         if log is None:
@@ -76,9 +79,32 @@ class VersionedTable:
         last_key = r["last_key"] if "last_key" in log.columns else None
         return Commit(r["version"], r["path"], r["high_water_mark"], r["batch_id"], r["extra"], last_key)
 
+    def _folders(self) -> list[str]:
+        """The folders that make up the newest version."""
+        log = try_read(self.spark, f"{self.root}/_commits")
+        if log is None:
+            return []
+        newest = log.groupBy("version").agg(F.collect_list("path").alias("paths")).orderBy(F.col("version").desc()).first()
+        return sorted(newest["paths"]) if newest else []
+
     def current(self) -> DataFrame | None:
-        c = self.last_commit()
-        return None if c is None else self.spark.read.parquet(c.path)
+        folders = self._folders()
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def append(self, df: DataFrame) -> int:
+        """Commit a version with the rows of ``df`` added; returns the version.
+
+        Only these rows are written: a version lists its folders, and the new one keeps those of the version before.  Once
+        there are ``MAX_FOLDERS``, they are merged into one.  ``df`` must have the stored columns and types; marks of earlier commits are kept.
+        """
+        last, folders = self.last_commit(), self._folders()
+        stored = self.current()
+        if stored is not None and [(f.name, f.dataType) for f in stored.schema] != [(f.name, f.dataType) for f in df.schema]:
+            raise ValueError(f"{self.root} has other columns: {stored.schema.simpleString()}")
+        marks = (last.high_water_mark, last.batch_id, last.extra, last.last_key) if last else ()
+        if len(folders) >= self.MAX_FOLDERS:
+            return self.commit(stored.unionByName(df), *marks)
+        return self._write(df, folders, *marks)
 
     def commit(
         self,
@@ -89,12 +115,15 @@ class VersionedTable:
         last_key: int | None = None,
     ) -> int:
         """Write ``df`` as the next version, then record the commit; returns the version."""
+        return self._write(df, [], high_water_mark, batch_id, extra, last_key)
+
+    def _write(self, df: DataFrame, kept: list[str], high_water_mark=None, batch_id=None, extra=None, last_key=None) -> int:
         last = self.last_commit()
         version = 1 if last is None else last.version + 1
         path = f"{self.root}/v={version}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         record = self.spark.createDataFrame(
-            [(version, path, high_water_mark, batch_id, extra, last_key)], f"{_COMMIT_SCHEMA}, last_key bigint"
+            [(version, p, high_water_mark, batch_id, extra, last_key) for p in [*kept, path]], f"{_COMMIT_SCHEMA}, last_key bigint"
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         return version

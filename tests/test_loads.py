@@ -84,3 +84,22 @@ def test_removed_top_key_is_never_given_again(spark, scratch):
     last = load.incremental_fact_load(spark, _src(spark, [*pays, gone, new]), scratch)
     keys = {r.payment_id: r.sales_key for r in last.collect()}
     assert keys == {1: first[1], 4: max(first.values()) + 1}
+
+
+def test_append_writes_new_rows_only(spark, scratch, monkeypatch):
+    """Earlier folders stay in use, until there are so many that they are merged."""
+    monkeypatch.setattr(VersionedTable, "MAX_FOLDERS", 3)
+    table = VersionedTable(spark, f"{scratch}/t")
+    table.commit(spark.range(5), last_key=4)
+    first = set(table._folders())
+    for i in range(1, VersionedTable.MAX_FOLDERS):
+        assert table.append(spark.range(5 * i, 5 * i + 5)) == i + 1
+        assert first < set(table._folders())
+    assert len(table._folders()) == VersionedTable.MAX_FOLDERS and table.last_commit().last_key == 4
+    table.append(spark.range(1000, 1001))
+    assert len(table._folders()) == 1
+    assert sorted(r.id for r in table.current().collect()) == [*range(5 * VersionedTable.MAX_FOLDERS), 1000]
+    with pytest.raises(ValueError):
+        table.append(spark.range(3).selectExpr("cast(id as int) id"))
+    table.commit(spark.range(2))
+    assert table.current().count() == 2

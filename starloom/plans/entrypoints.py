@@ -206,8 +206,6 @@ def incremental_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
     root = warehouse_root(spark, "incremental", base_dir)
     load.incremental_fact_load(spark, src, root, arrived_before=FIRST_LOAD_BEFORE)
     stored = load.incremental_fact_load(spark, src, root)
-    if stored is None:
-        stored = VersionedTable(spark, f"{root}/fact_sales").current()
     return stored.select(
         "payment_id", "sales_key", "date_key", "customer_key", "movie_key", "store_key", "sales_amount"
     )

@@ -34,7 +34,7 @@ from starloom.plans.rental import (
 )
 from starloom.sources.raw import Sources
 from starloom.sources.specs import STAR_SPECS, TableSpec, domain_violation, star_spec
-from starloom.sources.store import TableSet, VersionedTable
+from starloom.sources.store import PartedTable, TableSet, VersionedTable
 
 QUARANTINE = "payment_quarantine"
 
@@ -222,15 +222,17 @@ def incremental_fact_load(
     root: str,
     arrived_before: dt.datetime | None = None,
     as_of: dt.date = DEFAULT_AS_OF,
+    part_width: int = PartedTable.width,
 ) -> DataFrame:
     """Apply payments that arrived after the stored high-water mark; returns the stored fact.
 
     ``arrived_before`` limits the load to rows with a smaller last_update
-    (for loading history in steps).  The new fact version, the grown date
+    (for loading history in steps).  Facts lie in parts of ``part_width`` payment ids, and only parts with
+    new or changed payments are read and written.  The grown date
     dimension comes first and the facts with the advanced mark last, so a
     load stopped in between is simply run again.
     """
-    facts = VersionedTable(spark, f"{root}/fact_sales")
+    facts = PartedTable(spark, f"{root}/fact_sales", "payment_id", part_width)
     dates = VersionedTable(spark, f"{root}/dim_date")
     last = facts.last_commit()
     batch = src.payments
@@ -240,20 +242,19 @@ def incremental_fact_load(
         batch = batch.where(F.col("last_update") < F.lit(arrived_before).cast("timestamp_ntz"))
     batch = materialize(batch)
     mark = batch.agg(F.max("last_update")).first()[0]
-    if mark is None:
-        return facts.current() if last is not None else None
+    if mark is None and last is not None:
+        return facts.current()
     current = latest_version(batch, "payment_id", "last_update")
     customers = dim_customer(src.customers, src.addresses, src.cities, src.countries, as_of)
-    stored = facts.current()
+    touched = facts.parts(current)
+    stored = facts.current(touched)
     last_key = last.last_key if last is not None else 0
-    if last_key is None:  # stored before keys were recorded
-        last_key = stored.agg(F.max("sales_key")).first()[0] or 0
     merged, last_key = _merge_facts(stored, current, src, customers.select("customer_key"), last_key)
     old_dates = dates.current()
     new_dates = dim_date(current)
     all_dates = new_dates if old_dates is None else old_dates.unionByName(new_dates).distinct()
     dates.commit(all_dates, high_water_mark=mark)
-    facts.commit(merged, high_water_mark=mark, last_key=last_key)
+    facts.replace(touched, merged, mark, last_key)
     return facts.current()
 
 

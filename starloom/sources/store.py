@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.operators.keys import ensure_checkpoint_dir
 
@@ -129,6 +131,62 @@ class VersionedTable:
         return version
 
 
+@dataclass(frozen=True)
+class PartedTable:
+    """A table kept in parts by ranges of an integer key; a commit writes only the parts that change.
+
+    A version lists a folder for each part that has rows.  The folders of other parts stay in use, so merging a day's
+    changes costs as much as the parts that they touch, however large the table is.
+    """
+
+    spark: SparkSession
+    root: str
+    key: str
+    #: Keys per part.
+    width: int = 10_000_000
+
+    _SCHEMA = "version int, part bigint, path string, columns string, high_water_mark timestamp_ntz, last_key bigint"
+
+    def _newest(self) -> list[Row]:
+        log = try_read(self.spark, f"{self.root}/_commits")
+        return [] if log is None else log.where(F.col("version") == log.agg(F.max("version")).scalar()).collect()
+
+    def last_commit(self) -> Row | None:
+        """The newest version's ``version``, ``high_water_mark`` and ``last_key``."""
+        rows = self._newest()
+        return rows[0] if rows else None
+
+    def _part(self) -> Column:
+        return F.floor(F.col(self.key) / self.width)
+
+    def parts(self, rows: DataFrame) -> list[int]:
+        """The parts that hold the keys of ``rows``."""
+        return [r[0] for r in rows.select(self._part()).distinct().collect()]
+
+    def current(self, parts: list[int] | None = None) -> DataFrame | None:
+        """The newest version, or only some of its parts; None before the first commit."""
+        rows = self._newest()
+        if not rows:
+            return None
+        columns = StructType.fromJson(json.loads(rows[0]["columns"]))
+        folders = [r["path"] for r in rows if r["path"] and (parts is None or r["part"] in parts)]
+        return self.spark.read.schema(columns).parquet(*folders) if folders else self.spark.createDataFrame([], columns)
+
+    def replace(self, parts: list[int], df: DataFrame, high_water_mark: dt.datetime | None = None, last_key: int | None = None) -> int:
+        """Commit a version in which ``df`` holds all rows of ``parts``; returns the version."""
+        old = self._newest()
+        version = old[0]["version"] + 1 if old else 1
+        folder = f"{self.root}/v={version}-{uuid.uuid4().hex[:12]}"
+        df.withColumn("part_no", self._part()).repartition("part_no").write.partitionBy("part_no").parquet(folder)
+        written = try_read(self.spark, folder)
+        new = [r[0] for r in written.select("part_no").distinct().collect()] if written is not None else []
+        listed = [(r["part"], r["path"]) for r in old if r["path"] and r["part"] not in parts]
+        listed += [(part, f"{folder}/part_no={part}") for part in new]
+        record = [(version, part, path, df.schema.json(), high_water_mark, last_key) for part, path in listed or [(None, None)]]
+        self.spark.createDataFrame(record, self._SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        return version
+
+
 @dataclass(frozen=True)
 class AppendLog:
     """An append-only table written one micro-batch at a time.

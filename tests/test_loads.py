@@ -11,7 +11,7 @@ from starloom.plans import load
 from starloom.plans.load import ConstraintViolation
 from starloom.plans.rental import build_star_frames, dim_store
 from starloom.sources.specs import DIM_STORE
-from starloom.sources.store import VersionedTable
+from starloom.sources.store import PartedTable, VersionedTable
 
 D1 = dt.datetime(2000, 6, 1, 10, 0)
 D2 = dt.datetime(2002, 6, 1, 10, 0)
@@ -103,3 +103,23 @@ def test_append_writes_new_rows_only(spark, scratch, monkeypatch):
         table.append(spark.range(3).selectExpr("cast(id as int) id"))
     table.commit(spark.range(2))
     assert table.current().count() == 2
+
+
+def test_load_rewrites_changed_parts_only(spark, scratch):
+    """A payment in one range of ids leaves the folders of the others in use, and the facts are those of one whole load."""
+    pays = [payment(i, 7001, 8001, 1.0 + i, D1, arrived=D1) for i in range(40)]
+    changes = [payment(12, 7001, 8001, 99.0, D1, arrived=D2), payment(13, 7001, 8999, 1.0, D1, arrived=D2), payment(45, 7002, 8002, 7.0, D2, arrived=D2)]
+    facts = PartedTable(spark, f"{scratch}/fact_sales", "payment_id", 10)
+    load.incremental_fact_load(spark, _src(spark, pays), scratch, part_width=10)
+    before = {r.part: r.path for r in facts._newest()}
+    stored = load.incremental_fact_load(spark, _src(spark, pays + changes), scratch, part_width=10)
+    after = {r.part: r.path for r in facts._newest()}
+    assert {p for p in after if before.get(p) == after[p]} == {0, 2, 3} and set(after) == {0, 1, 2, 3, 4}
+    whole = load.incremental_fact_load(spark, _src(spark, pays + changes), f"{scratch}/whole")
+    columns = ["payment_id", "customer_key", "date_key", "sales_amount"]
+    assert sorted(stored.select(columns).collect()) == sorted(whole.select(columns).collect()) and stored.count() == 40
+    assert stored.select("sales_key").distinct().count() == 40
+
+
+def test_load_without_payments(spark, scratch):
+    assert load.incremental_fact_load(spark, _src(spark, []), scratch).count() == 0

@@ -1,8 +1,9 @@
 """A stored revenue cube kept current by the sales that changed.
 
 Each refresh reads the payments that arrived since the last one, takes the old values of these payments out of
-their cells and puts the new ones in.  Facts, cube and progress are committed together, so a refresh that stopped part-way is
-simply run again, and one without new payments changes nothing.
+their cells and puts the new ones in.  Facts lie in parts of payment ids, of which only those with such payments are read and
+written.  Cube and progress are committed together, and the progress names the version of the facts that the cube was made from, so a
+refresh that stopped part-way is simply run again, and one without new payments changes nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from starloom.plans.rental import (
     current_payments,
 )
 from starloom.sources.raw import Sources, read_sources
-from starloom.sources.store import TableSet, warehouse_root
+from starloom.sources.store import PartedTable, TableSet, warehouse_root
 
 CELL = ["title", "month", "city"]
 MONEY = "decimal(38,2)"
@@ -37,17 +38,18 @@ def cell_changes(star: Star, changes: DataFrame) -> DataFrame:
     )
 
 
-def refresh(spark: SparkSession, src: Sources, root: str, arrived_before: dt.datetime | None = None) -> DataFrame:
+def refresh(spark: SparkSession, src: Sources, root: str, arrived_before: dt.datetime | None = None,
+            part_width: int = PartedTable.width) -> DataFrame:
     """Apply payments that arrived since the last refresh; returns the stored cube.
 
     Beside its revenue and number of sales, a cell shows its revenue before the refresh and whether that changed it.
     """
-    tables = TableSet(spark, root)
+    tables, facts = TableSet(spark, root), PartedTable(spark, f"{root}/facts", "payment_id", part_width)
     stored = tables.current()
     batch = src.payments
     if stored is not None:
-        since = stored["progress"].first()[0]
-        batch = batch.where(F.col("last_update") > F.lit(since).cast("timestamp_ntz"))
+        done = stored["progress"].first()
+        batch = batch.where(F.col("last_update") > F.lit(done["last_update"]).cast("timestamp_ntz"))
     if arrived_before is not None:
         batch = batch.where(F.col("last_update") < F.lit(arrived_before).cast("timestamp_ntz"))
     progress = batch.agg(F.max("last_update").alias("last_update"))
@@ -55,10 +57,11 @@ def refresh(spark: SparkSession, src: Sources, root: str, arrived_before: dt.dat
         return stored["cube"]
     star = build_star_frames(src.replace(payments=batch), stage=materialize)
     arrived = current_payments(batch).select("payment_id")
+    parts = facts.parts(arrived)
     new = star.facts
     changes = new.withColumn("sign", F.lit(1))
     if stored is not None:
-        old = stored["facts"]
+        old = facts.current(parts, done["facts_version"])
         changes = changes.unionByName(old.join(arrived, "payment_id", "left_semi").withColumn("sign", F.lit(-1)))
         new = old.join(arrived, "payment_id", "left_anti").unionByName(new)
     cells = cell_changes(star, changes).withColumns({"old_revenue": F.lit(None).cast(MONEY), "old_sales": F.lit(None).cast("long")})
@@ -74,7 +77,8 @@ def refresh(spark: SparkSession, src: Sources, root: str, arrived_before: dt.dat
         .withColumn("change", F.when(F.col("old_sales").isNull(), "new").when(same, "same").otherwise("changed"))
         .drop("old_sales")
     )
-    tables.commit({"facts": new, "cube": cube, "progress": progress})
+    version = facts.replace(parts, new, after=done["facts_version"] if stored is not None else 0)
+    tables.commit({"cube": cube, "progress": progress.withColumn("facts_version", F.lit(version))})
     return tables.current()["cube"]
 
 

@@ -147,9 +147,11 @@ class PartedTable:
 
     _SCHEMA = "version int, part bigint, path string, columns string, high_water_mark timestamp_ntz, last_key bigint"
 
-    def _newest(self) -> list[Row]:
+    def _newest(self, version: int | None = None) -> list[Row]:
         log = try_read(self.spark, f"{self.root}/_commits")
-        return [] if log is None else log.where(F.col("version") == log.agg(F.max("version")).scalar()).collect()
+        if log is None:
+            return []
+        return log.where(F.col("version") == (log.agg(F.max("version")).scalar() if version is None else F.lit(version))).collect()
 
     def last_commit(self) -> Row | None:
         """The newest version's ``version``, ``high_water_mark`` and ``last_key``."""
@@ -163,19 +165,24 @@ class PartedTable:
         """The parts that hold the keys of ``rows``."""
         return [r[0] for r in rows.select(self._part()).distinct().collect()]
 
-    def current(self, parts: list[int] | None = None) -> DataFrame | None:
-        """The newest version, or only some of its parts; None before the first commit."""
-        rows = self._newest()
+    def current(self, parts: list[int] | None = None, version: int | None = None) -> DataFrame | None:
+        """The newest version or an earlier one, or only some of its parts; None before the first commit."""
+        rows = self._newest(version)
         if not rows:
             return None
         columns = StructType.fromJson(json.loads(rows[0]["columns"]))
         folders = [r["path"] for r in rows if r["path"] and (parts is None or r["part"] in parts)]
         return self.spark.read.schema(columns).parquet(*folders) if folders else self.spark.createDataFrame([], columns)
 
-    def replace(self, parts: list[int], df: DataFrame, high_water_mark: dt.datetime | None = None, last_key: int | None = None) -> int:
-        """Commit a version in which ``df`` holds all rows of ``parts``; returns the version."""
-        old = self._newest()
-        version = old[0]["version"] + 1 if old else 1
+    def replace(self, parts: list[int], df: DataFrame, high_water_mark: dt.datetime | None = None, last_key: int | None = None,
+                after: int | None = None) -> int:
+        """Commit a version in which ``df`` holds all rows of ``parts``; returns the version.
+
+        Other parts are those of the newest version or, if given, of version ``after`` (0: none).
+        """
+        newest = self._newest()
+        version = newest[0]["version"] + 1 if newest else 1
+        old = newest if after is None else self._newest(after)
         folder = f"{self.root}/v={version}-{uuid.uuid4().hex[:12]}"
         df.withColumn("part_no", self._part()).repartition("part_no").write.partitionBy("part_no").parquet(folder)
         written = try_read(self.spark, folder)

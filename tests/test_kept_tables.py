@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from helpers import assert_same, base_tables, duck, payment, rows_of, tiny_sources
 from starloom.plans import cube_refresh, customer_history
-from starloom.sources.store import VersionedTable
+from starloom.sources.store import PartedTable, VersionedTable
 
 
 def test_customer_history_matches_sql_and_repeats(spark, sf001):
@@ -44,3 +46,20 @@ def test_refresh_moves_corrected_payments_and_repeats_nothing(spark, scratch):
     expected = [("Alpha", 1, "Hillview", 6.0, 1, 5.0, "changed"), ("Beta", 3, "Riverton", 4.0, 1, 4.0, "same")]
     for _ in range(2):
         assert rows_of(cube_refresh.refresh(spark, src, scratch)) == expected
+
+
+def test_refresh_after_a_stop_between_facts_and_cube(spark, scratch):
+    """Facts of a refresh whose cube was never committed are not counted, and only changed parts are written."""
+    day = [dt.datetime(2000, 1, n + 1) for n in range(9)]
+    first = [payment(i, 7001, 8001, 1 + i, day[0]) for i in range(30)]
+    later = [payment(3, 7001, 8001, 50, day[0], day[6]), payment(31, 7002, 8002, 2, day[6])]
+    src = tiny_sources(spark, **{**base_tables(), "payments": first + later})
+    cube_refresh.refresh(spark, src, scratch, day[5], part_width=10)
+    facts = PartedTable(spark, f"{scratch}/facts", "payment_id", 10)
+    stopped = facts.current().withColumn("sales_amount", F.lit(77).cast("decimal(5,2)"))
+    facts.replace([0, 1, 2], stopped)
+    expected = [("Alpha", 1, "Hillview", 511.0, 30, 465.0, "changed"), ("Beta", 1, "Riverton", 2.0, 1, None, "new")]
+    assert rows_of(cube_refresh.refresh(spark, src, scratch, part_width=10)) == expected
+    assert facts.current().agg(F.sum("sales_amount")).first()[0] == 513
+    versions = [{r.path for r in facts._newest(v)} for v in (1, 3)]
+    assert len(versions[0] & versions[1]) == 2 and len(versions[1]) == 4

@@ -107,7 +107,9 @@ def mix(docs: DataFrame, size: Column | None = None, key: str = "doc_id", max_re
     shards = dealt.groupBy("source", "source_size", "target", "shard").agg(F.sum("size").alias("shard_size"))
     quotas = broadcast_if_small(shard_quotas(shards, block_words, max_repeats).withColumnsRenamed(
         {"source": "_source", "shard": "_shard"}))
-    in_shard = Window.partitionBy("source", "shard").orderBy(F.xxhash64("key", F.lit(seed + 1)), "key", "size")
+    # Rows without words give none, wherever they stand, so they are spread over all tasks.
+    spread = F.when(F.col("size") == 0, F.xxhash64("key"))
+    in_shard = Window.partitionBy("source", "shard", spread).orderBy(F.xxhash64("key", F.lit(seed + 1)), "key", "size")
     start = F.sum("size").over(in_shard.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     length = F.greatest(F.col("shard_size"), F.lit(1))
     rest = F.greatest(F.least(F.col("quota") % length - F.col("start"), F.col("size")), F.lit(0))

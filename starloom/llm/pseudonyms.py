@@ -20,16 +20,19 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import secrets
 from collections.abc import Callable
 from hashlib import blake2b
 from math import isqrt
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-_EMAIL = re.compile(r"(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})")
+KEY_SETTING = "starloom.pseudonyms.secret"
+_EMAIL_HERE = re.compile(r"(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})")
+_EMAIL = re.compile(rf"(?<![\w.+%-]){_EMAIL_HERE.pattern}")
 _ACCOUNT = re.compile(r"\b(?P<account>[A-Z]{2}\d{2}(?: ?[A-Z0-9]){11,30})\b")
 _ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 _DATE = r"(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)"
@@ -182,6 +185,16 @@ _KINDS: dict[str, Callable[[str, bytes, bool], str]] = {
 _ENDS: dict[str, Callable[[str], int]] = {"account": _account_end, "card": _card_end}
 
 
+def _next(pattern: re.Pattern, text: str, at: int, stop: int) -> re.Match | None:
+    """The next match from ``at`` on.
+
+    An e-mail address begins where a run of its characters does, or right behind another one.  Looking for one at
+    every character of a long run would take time with the square of its length.
+    """
+    here = _EMAIL_HERE.match(text, at, stop) if pattern is _EMAIL else None
+    return here or pattern.search(text, at, stop)
+
+
 def pseudonymize_text(text: str | None, key: bytes, restore: bool = False) -> tuple[str | None, int]:
     """The text with its personal data replaced, and how many values were; null stays null.
 
@@ -196,7 +209,7 @@ def pseudonymize_text(text: str | None, key: bytes, restore: bool = False) -> tu
         left = []
         for begin, stop in gaps:
             at = begin
-            while m := pattern.search(text, at, stop):
+            while m := _next(pattern, text, at, stop):
                 kind = str(m.lastgroup)
                 end_of = _ENDS.get(kind, len)
                 size = end_of(m[0])
@@ -221,6 +234,16 @@ def pseudonymize_text(text: str | None, key: bytes, restore: bool = False) -> tu
     return "".join([*out, text[at:]]), replaced
 
 
+def session_key(spark: SparkSession) -> bytes:
+    """The secret key in the session's setting ``KEY_SETTING``.  A session without one draws a key, which the setting then holds.
+
+    Keep the key to restore values, or to give equal values in later texts the same pseudonyms.
+    """
+    if not spark.conf.get(KEY_SETTING, ""):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING).encode()
+
+
 def pseudonymize(text: str | Column, key: bytes, restore: bool = False) -> Column:
     """``pseudonymize_text`` of a text column: a struct ``text``, ``replaced``."""
     @F.pandas_udf("text string, replaced int")

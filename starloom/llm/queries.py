@@ -26,9 +26,6 @@ from starloom.llm import (
 from starloom.llm.text import stored, word_count
 from starloom.operators.keys import ensure_checkpoint_dir
 
-#: Set a secret one for data that leaves the house; whoever has it can restore the values.
-PSEUDONYM_KEY = b"starloom"
-
 URL_RULES = [
     url_filter.Rule("allow", "org", "/"),
     url_filter.Rule("block", "example.org", "/es/"),
@@ -82,7 +79,7 @@ def score_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pseudonymize_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text with personal data replaced, and the number of replaced values."""
     docs = documents(spark, sf_dir)
-    return docs.select("doc_id", pseudonyms.pseudonymize("text", PSEUDONYM_KEY).alias("p")).select("doc_id", "p.text", "p.replaced")
+    return docs.select("doc_id", pseudonyms.pseudonymize("text", pseudonyms.session_key(spark)).alias("p")).select("doc_id", "p.text", "p.replaced")
 
 
 def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import datetime as dt
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -335,3 +336,34 @@ def test_rare_words_are_modelled_in_context(spark, monkeypatch):
             assert got[i].score == pytest.approx(score) and got[i].n_tokens == len(tokens) - 1
             assert got[i].n_known == sum(w in known for w in tokens[1:])
         assert got[20].score > got[21].score + 1
+
+
+def test_long_runs_beside_an_at_sign_take_little_time():
+    for text in ("x" * 300_000 + " @", "@" + "x" * 300_000, "a@" + "b." * 150_000 + "1", "a.b" * 100_000 + "@"):
+        begin = time.process_time()
+        assert pseudonyms.pseudonymize_text(text, b"key") == (text, 0)
+        assert time.process_time() - begin < 1
+
+
+def test_addresses_that_touch_are_all_replaced():
+    text = "mira@example.com.j_o@example.org,ann@example.net"
+    new, replaced = pseudonyms.pseudonymize_text(text, b"key")
+    assert replaced == 3 and not any(name in new for name in ("mira", "j_o@", "ann"))
+    assert pseudonyms.pseudonymize_text(new, b"key", restore=True)[0] == text
+
+
+def test_the_sessions_key_decides(spark):
+    docs = spark.createDataFrame([("call +1 (826) 555-4081",)], "text string")
+
+    def replaced():
+        return docs.select(pseudonyms.pseudonymize("text", pseudonyms.session_key(spark))["text"]).first()[0]
+
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+    drawn = replaced()
+    assert len(spark.conf.get(pseudonyms.KEY_SETTING)) == 64 and replaced() == drawn
+    found = {drawn}
+    for key in ("one", "two"):
+        spark.conf.set(pseudonyms.KEY_SETTING, key)
+        found.add(replaced())
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+    assert len(found) == 3

@@ -7,6 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from starloom.llm import pseudonyms
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, copy string, _found string, row string"
 PASSAGE = "Which of the seven rivers named in the old treaty runs north through the marshes before it meets the sea at Varn?"
@@ -69,10 +70,20 @@ def test_foreign_texts_in_latin_letters_are_dropped(spark, sf001):
 def test_the_run_mixes_what_the_stages_keep(spark, corpus):
     mixed = corpus_pipeline.run(spark, corpus).collect()
     assert {r.doc_id for r in mixed} <= {None, *range(40), 43} and not any("mira.holt" in r.text for r in mixed)
-    assert len({(r.doc_id, r["copy"]) for r in mixed}) == len(mixed) > 20
+    assert len({(r.doc_id, r["copy"]) for r in mixed}) == len(mixed) > 20 and all(r.n_chars == len(r.text) for r in mixed)
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_another_key_gives_other_pseudonyms(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").where("doc_id = 43")
+    texts = set()
+    for key in ("one", "two"):
+        spark.conf.set(pseudonyms.KEY_SETTING, key)
+        texts.add(corpus_pipeline.replace_personal_data(spark, docs, corpus).first().text)
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+    assert len(texts) == 2

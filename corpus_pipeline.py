@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import decontamination, language_id, mixing, near_duplicates, pseudonyms
-from starloom.llm.queries import PSEUDONYM_KEY, documents
+from starloom.llm.queries import documents
 from starloom.llm.text import stored
 
 #: Texts less like their nearest language are taken for no language at all.  Prose in a learned language scores 0.32 and more,
@@ -46,13 +46,14 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by pseudonyms."""
-    changed = docs.select(F.struct("*").alias("row"), F.inline(F.array(pseudonyms.pseudonymize("text", PSEUDONYM_KEY))))
+    replaced = pseudonyms.pseudonymize("text", pseudonyms.session_key(spark))
+    changed = docs.select(F.struct("*").alias("row"), F.inline(F.array(replaced)))
     return changed.select(columns(docs, text=F.col("text"), n_chars=F.length("text").cast("long")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's share of words: one row for each copy of a document in the mix."""
-    return mixing.mixed_texts(mixing.mix(docs))
+    return mixing.mixed_texts(mixing.mix(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [

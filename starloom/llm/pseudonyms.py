@@ -25,11 +25,13 @@ from collections.abc import Callable
 from hashlib import blake2b
 from math import isqrt
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+_ROWS = 500
+_PAIR = pa.struct([("text", pa.string()), ("replaced", pa.int32())])
 KEY_SETTING = "starloom.pseudonyms.secret"
 _EMAIL_HERE = re.compile(r"(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})")
 _EMAIL = re.compile(rf"(?<![\w.+%-]){_EMAIL_HERE.pattern}")
@@ -246,8 +248,11 @@ def session_key(spark: SparkSession) -> bytes:
 
 def pseudonymize(text: str | Column, key: bytes, restore: bool = False) -> Column:
     """``pseudonymize_text`` of a text column: a struct ``text``, ``replaced``."""
-    @F.pandas_udf("text string, replaced int")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([pseudonymize_text(t, key, restore) for t in texts], columns=["text", "replaced"])
+    @F.arrow_udf("text string, replaced int")
+    def of(texts: pa.Array) -> pa.Array:
+        # In small parts, so that few texts at a time are Python strings.
+        parts = [pa.array([pseudonymize_text(t, key, restore) for t in texts[at:at + _ROWS].to_pylist()], _PAIR)
+                 for at in range(0, len(texts), _ROWS)]
+        return pa.concat_arrays(parts) if parts else pa.array([], _PAIR)
 
     return of(text)

@@ -77,7 +77,7 @@ class Model(NamedTuple):
     unseen_score: float
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches in parts of about 16 MB of text, one text at least."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -88,7 +88,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = stop
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words, the end being the last, each token's place among them and the text it is in."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     flat, text = lists.flatten(), pc.list_parent_indices(lists)
@@ -106,32 +106,56 @@ def _pairs(words: pa.Array, tokens: np.ndarray) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _slices(batches):
-        words, tokens, _ = _tokens(part["text"])
+    for part in slices(batches):
+        words, tokens, _ = tokenize(part["text"])
         yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(tokens, minlength=len(words)))], ["word", "n"])
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _slices(batches):
-        words, tokens, _ = _tokens(part["text"])
+    for part in slices(batches):
+        words, tokens, _ = tokenize(part["text"])
         pairs, n = np.unique(_pairs(words, tokens), return_counts=True)
         yield pa.RecordBatch.from_arrays([words.take(pa.array(pairs // len(words))), words.take(pa.array(pairs % len(words))),
                                           pa.array(n)], ["history", "word", "n"])
 
 
-def train(texts: DataFrame) -> Model:
-    """Learn a model from column ``text``; null counts as an empty text.  Without any text, all words are unseen."""
-    texts = texts.select("text")
-    counted = stored(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count")))
+class Unigrams(NamedTuple):
+    """The words' counts and probabilities (``own``), and what is left to the words not seen (``free``)."""
+
+    words: DataFrame
+    tokens: int
+    types: int
+    free: float
+    unseen_score: float
+
+
+def weigh_words(counted: DataFrame) -> Unigrams:
+    """Probabilities of single words from a stored table with ``word`` and ``count``."""
     tokens, types = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     is_end = F.col("word") == F.lit(_END_WORD)
     seen_types = _types(counted.where(~is_end), "count")
     factors = discounts(seen_types)
-    free = 1 + sum((1 - f) * r * seen_types.get(r, 0) for r, f in factors.items())
+    free = (1 + sum((1 - f) * r * seen_types.get(r, 0) for r, f in factors.items())) / (tokens + 2)
     unseen = max(1.0, seen_types.get(1, 0) ** 2 / (2 * max(1, seen_types.get(2, 0))))
     # Neither an end nor a new word is impossible.
     own = F.when(is_end, F.col("count") + 1).otherwise(F.col("count") * _factor("count", factors)) / (tokens + 2)
-    words = counted.withColumn("own", own)
+    return Unigrams(counted.withColumn("own", own), tokens, types, free, log10(free / unseen))
+
+
+def weigh_histories(sums: DataFrame, free: float) -> DataFrame:
+    """``word``, ``scale`` and ``backoff`` of histories from their ``total``, ``kept`` (discounted) and ``covered`` sums."""
+    # A history without discounted counts gives half a count to what was not seen after it.
+    scale = F.col("total") + F.when(F.col("kept") > F.col("total") - 1e-9, 0.5).otherwise(0.0)
+    left = F.greatest(1 - F.col("covered"), F.lit(free))  # new words are never seen after a history
+    return sums.select(F.col("history").alias("word"), F.log10(scale).alias("scale"),
+                       F.log10((1 - F.col("kept") / scale) / left).alias("backoff"))
+
+
+def train(texts: DataFrame) -> Model:
+    """Learn a model from column ``text``; null counts as an empty text.  Without any text, all words are unseen."""
+    texts = texts.select("text")
+    words, tokens, types, free, unseen_score = weigh_words(stored(
+        texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count"))))
     frequent = F.col("count") * WORDS >= tokens
 
     seen = stored(texts.mapInArrow(_count_pairs, "history binary, word binary, n long").groupBy("history", "word").agg(
@@ -140,12 +164,7 @@ def train(texts: DataFrame) -> Model:
     sums = looked_up(seen.select("history", "word", "count", discounted.alias("kept")), words.select("word", "own"),
                      words.where(frequent).select("word", "own")).groupBy("history").agg(
         F.sum("count").alias("total"), F.sum("kept").alias("kept"), F.sum("own").alias("covered"))
-    # A history without discounted counts gives half a count to what was not seen after it.
-    scale = F.col("total") + F.when(F.col("kept") > F.col("total") - 1e-9, 0.5).otherwise(0.0)
-    left = F.greatest(1 - F.col("covered"), F.lit(free / (tokens + 2)))  # new words are never seen after a history
-    histories = sums.select(F.col("history").alias("word"), F.log10(scale).alias("scale"),
-                            F.log10((1 - F.col("kept") / scale) / left).alias("backoff"))
-    words = stored(words.join(histories, "word").select("word", "count", F.log10("own").alias("own"), "scale", "backoff"))
+    words = stored(words.join(weigh_histories(sums, free), "word").select("word", "count", F.log10("own").alias("own"), "scale", "backoff"))
     bigrams = seen.select("history", "word", F.log10(discounted).alias("gain"))
     hot = words.where(frequent).toArrow().combine_chunks()
     top = seen.where(F.col("count") * BIGRAMS >= tokens).select("history", "word", F.log10(discounted).alias("gain")).toArrow()
@@ -153,7 +172,7 @@ def train(texts: DataFrame) -> Model:
     local = (first >= 0) & (second >= 0)
     pairs, gains = (first * len(hot) + second)[local], top["gain"].to_numpy()[local]
     order = np.argsort(pairs)
-    return Model(words, bigrams, hot, pairs[order], gains[order], tokens, types, log10(free / (tokens + 2) / unseen))
+    return Model(words, bigrams, hot, pairs[order], gains[order], tokens, types, unseen_score)
 
 
 def looked_up(rows: DataFrame, words: DataFrame, hot: DataFrame) -> DataFrame:
@@ -176,8 +195,8 @@ def _local_words(shared):
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot, _, _, tokens_seen, types = shared.value
         base, scale = _base(hot["count"].to_numpy(), tokens_seen, types), hot["scale"].to_numpy()
-        for part in _slices(batches):
-            words, tokens, text = _tokens(part["text"])
+        for part in slices(batches):
+            words, tokens, text = tokenize(part["text"])
             docs = part["doc"].to_numpy()
             at = pc.fill_null(pc.index_in(words, hot["word"]), -1).to_numpy()[tokens]
             near, size = at >= 0, len(docs)
@@ -198,8 +217,8 @@ def _local_pairs(shared):
     """A row for each text with the sum over its frequent bigrams, and rows to be joined for its other bigrams."""
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot, hot_pairs, hot_gains, _, _ = shared.value
-        for part in _slices(batches):
-            words, tokens, text = _tokens(part["text"])
+        for part in slices(batches):
+            words, tokens, text = tokenize(part["text"])
             docs = part["doc"].to_numpy()
             pairs, place = np.unique(_pairs(words, tokens), return_inverse=True)
             ids = pc.fill_null(pc.index_in(words, hot["word"]), -1).to_numpy().astype(np.int64)

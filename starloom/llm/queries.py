@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
+    corpus_scores,
     decontamination,
     fingerprints,
-    katz,
     language_id,
     manifest,
     mixing,
@@ -70,10 +70,10 @@ def count_section_tokens(spark: SparkSession, sf_dir: str, tokenizer: str | None
 def score_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probabilities of every document under a backoff model and a unigram baseline, learned from nine tenths of them."""
     docs = documents(spark, sf_dir).select("doc_id", "text", (remainder("doc_id", 10) == 0).alias("held_out"))
-    model = katz.train(docs.where("not held_out"))
-    return katz.score(docs, model).select(
+    scores, train_tokens = corpus_scores.score_corpus(docs, ~F.col("held_out"))
+    return scores.select(
         "doc_id", (remainder("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+        F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def pseudonymize_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

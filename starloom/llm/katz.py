@@ -29,7 +29,7 @@ from starloom.llm.text import stored
 WORDS = 1 << 17
 BIGRAMS = 1 << 20
 LARGEST_DISCOUNTED = 5
-_END_WORD = b"\n"  # no word holds white space
+END_WORD = b"\n"  # no word holds white space
 _SLICE = 1 << 24
 
 
@@ -49,6 +49,13 @@ def discounts(types: dict[int, int]) -> dict[int, float]:
     return factors
 
 
+def word_factors(types: dict[int, int], tokens: int) -> tuple[dict[int, float], float, float]:
+    """Single words' discounts, the probability left to all words not seen, and log10 of that of one of them."""
+    factors = discounts(types)
+    free = (1 + sum((1 - f) * r * types.get(r, 0) for r, f in factors.items())) / (tokens + 2)
+    return factors, free, log10(free / max(1.0, types.get(1, 0) ** 2 / (2 * max(1, types.get(2, 0)))))
+
+
 def _factor(count: str, factors: dict[int, float]) -> Column:
     chosen = F.lit(1.0)
     for r, factor in factors.items():
@@ -95,7 +102,7 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     full = pc.greater(pc.binary_length(flat), 0)
     coded, text = flat.filter(full).cast(pa.binary()).dictionary_encode(), text.filter(full).to_numpy()
     ends = np.cumsum(np.bincount(text, minlength=len(texts)))
-    words = pa.concat_arrays([coded.dictionary, pa.array([_END_WORD], pa.binary())])
+    words = pa.concat_arrays([coded.dictionary, pa.array([END_WORD], pa.binary())])
     return (words, np.insert(coded.indices.to_numpy().astype(np.int64), ends, len(words) - 1),
             np.insert(text.astype(np.int64), ends, np.arange(len(texts))))
 
@@ -119,43 +126,17 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(n)], ["history", "word", "n"])
 
 
-class Unigrams(NamedTuple):
-    """The words' counts and probabilities (``own``), and what is left to the words not seen (``free``)."""
-
-    words: DataFrame
-    tokens: int
-    types: int
-    free: float
-    unseen_score: float
-
-
-def weigh_words(counted: DataFrame) -> Unigrams:
-    """Probabilities of single words from a stored table with ``word`` and ``count``."""
+def train(texts: DataFrame) -> Model:
+    """Learn a model from column ``text``; null counts as an empty text.  Without any text, all words are unseen."""
+    texts = texts.select("text")
+    counted = stored(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count")))
     tokens, types = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    is_end = F.col("word") == F.lit(_END_WORD)
+    is_end = F.col("word") == F.lit(END_WORD)
     seen_types = _types(counted.where(~is_end), "count")
-    factors = discounts(seen_types)
-    free = (1 + sum((1 - f) * r * seen_types.get(r, 0) for r, f in factors.items())) / (tokens + 2)
-    unseen = max(1.0, seen_types.get(1, 0) ** 2 / (2 * max(1, seen_types.get(2, 0))))
+    factors, free, unseen_score = word_factors(seen_types, tokens)
     # Neither an end nor a new word is impossible.
     own = F.when(is_end, F.col("count") + 1).otherwise(F.col("count") * _factor("count", factors)) / (tokens + 2)
-    return Unigrams(counted.withColumn("own", own), tokens, types, free, log10(free / unseen))
-
-
-def weigh_histories(sums: DataFrame, free: float) -> DataFrame:
-    """``word``, ``scale`` and ``backoff`` of histories from their ``total``, ``kept`` (discounted) and ``covered`` sums."""
-    # A history without discounted counts gives half a count to what was not seen after it.
-    scale = F.col("total") + F.when(F.col("kept") > F.col("total") - 1e-9, 0.5).otherwise(0.0)
-    left = F.greatest(1 - F.col("covered"), F.lit(free))  # new words are never seen after a history
-    return sums.select(F.col("history").alias("word"), F.log10(scale).alias("scale"),
-                       F.log10((1 - F.col("kept") / scale) / left).alias("backoff"))
-
-
-def train(texts: DataFrame) -> Model:
-    """Learn a model from column ``text``; null counts as an empty text.  Without any text, all words are unseen."""
-    texts = texts.select("text")
-    words, tokens, types, free, unseen_score = weigh_words(stored(
-        texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count"))))
+    words = counted.withColumn("own", own)
     frequent = F.col("count") * WORDS >= tokens
 
     seen = stored(texts.mapInArrow(_count_pairs, "history binary, word binary, n long").groupBy("history", "word").agg(
@@ -164,7 +145,12 @@ def train(texts: DataFrame) -> Model:
     sums = looked_up(seen.select("history", "word", "count", discounted.alias("kept")), words.select("word", "own"),
                      words.where(frequent).select("word", "own")).groupBy("history").agg(
         F.sum("count").alias("total"), F.sum("kept").alias("kept"), F.sum("own").alias("covered"))
-    words = stored(words.join(weigh_histories(sums, free), "word").select("word", "count", F.log10("own").alias("own"), "scale", "backoff"))
+    # A history without discounted counts gives half a count to what was not seen after it.
+    scale = F.col("total") + F.when(F.col("kept") > F.col("total") - 1e-9, 0.5).otherwise(0.0)
+    left = F.greatest(1 - F.col("covered"), F.lit(free))  # new words are never seen after a history
+    histories = sums.select(F.col("history").alias("word"), F.log10(scale).alias("scale"),
+                            F.log10((1 - F.col("kept") / scale) / left).alias("backoff"))
+    words = stored(words.join(histories, "word").select("word", "count", F.log10("own").alias("own"), "scale", "backoff"))
     bigrams = seen.select("history", "word", F.log10(discounted).alias("gain"))
     hot = words.where(frequent).toArrow().combine_chunks()
     top = seen.where(F.col("count") * BIGRAMS >= tokens).select("history", "word", F.log10(discounted).alias("gain")).toArrow()

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starloom.llm import katz
 from starloom.llm.text import stored
 
-PART_TOKENS = 1 << 21
+PART_TOKENS = 1 << 20
 _LAST = katz.LARGEST_DISCOUNTED
 _END, _NEW = 0, -1  # numbers of the end and of words not learned
 _PACKED = "part int, slice long, texts boolean, data array<binary>, sums array<double>, split array<array<double>>"
@@ -185,10 +185,16 @@ class _Words(NamedTuple):
             before = np.cumsum(before)
             found.append((ids[before], ids[tokens], count[before], count[tokens], (at << 32) + text, n))
             columns[at] = None
-        history, word, total, word_count, text, n = (np.concatenate(c) for c in zip(*found, strict=True))
+        joined = list(zip(*found, strict=True))
         del found
-        order = np.lexsort((word, history))
-        history, word, total, word_count, text, n = (c[order] for c in (history, word, total, word_count, text, n))
+        for i, column in enumerate(joined):  # one by one, so that few copies are held at a time
+            joined[i] = np.concatenate(column)
+        del column
+        order = np.lexsort((joined[1], joined[0]))
+        for i in range(len(joined)):
+            joined[i] = joined[i][order]
+        history, word, total, word_count, text, n = joined
+        del joined, order
         own, learned, text = self.own(word, word_count), text % 2, text // 2
 
         new_history = np.append(True, history[1:] != history[:-1])

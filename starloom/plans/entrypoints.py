@@ -31,7 +31,9 @@ from starloom.plans import (
     sale_profiles,
     star_reports,
     store_weeks,
+    unique_columns,
 )
+from starloom.plans import store_visits as visits
 from starloom.plans.rental import DEFAULT_AS_OF, Star, build_star_frames
 from starloom.sources.raw import Sources, read_sources
 from starloom.sources.specs import DIM_CUSTOMER, DIM_DATE, DIM_STORE
@@ -330,3 +332,5 @@ rental_return_curve = over_sources(return_times.rental_return_curve)
 revenue_change_drivers = over_star(change_drivers.revenue_change_drivers)
 store_level_shifts = over_star(store_weeks.store_level_shifts)
 forecast_store_revenue = over_star(store_weeks.forecast_store_revenue)
+find_unique_columns = over_sources(unique_columns.raw_unique_columns)
+store_visits = over_sources(visits.store_visits)

@@ -158,6 +158,11 @@ class PartedTable:
         rows = self._newest()
         return rows[0] if rows else None
 
+    def version_before(self, last_key: int) -> int:
+        """The newest version committed with a smaller ``last_key``; 0 if there is none."""
+        log = try_read(self.spark, f"{self.root}/_commits")
+        return 0 if log is None else log.where(F.col("last_key") < last_key).agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+
     def _part(self) -> Column:
         return F.floor(F.col(self.key) / self.width)
 

@@ -15,10 +15,11 @@ applies the rule itself:
   time of earlier buckets is a running maximum over one row per bucket, and
   of earlier rows in the same bucket a window partitioned by the bucket.
 
-The kept versions and per-day deltas (new contribution minus the replaced
-version's contribution) are appended per batch and skipped when a batch is
-replayed, so restarts from the checkpoint never count twice.  The report is
-the sum of the deltas per day.
+The kept versions lie in parts of payment ids, and a batch reads and writes only
+the parts of its own payments.  Per-day deltas (new contribution minus the replaced
+version's contribution) are appended per batch.  A replayed batch starts again
+from the versions before it and appends no deltas twice, so restarts from the
+checkpoint never count twice.  The report is the sum of the deltas per day.
 """
 
 from __future__ import annotations
@@ -31,15 +32,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.calendar import in_key_window
 from starloom.operators.versions import latest_version
-from starloom.sources.store import AppendLog
+from starloom.sources.store import AppendLog, PartedTable
 
 HORIZON_DAYS = 150
 _EPOCH = dt.datetime(1970, 1, 1)
 
-VERSIONS_SCHEMA = (
-    "payment_id bigint, last_update timestamp_ntz, payment_date timestamp_ntz, amount decimal(5,2), "
-    "batch_id bigint"
-)
 DELTAS_SCHEMA = "day date, revenue decimal(38,2), payments bigint"
 
 
@@ -78,12 +75,13 @@ class DailyRevenueSink:
     """foreachBatch handler maintaining per-day revenue deltas."""
 
     def __init__(
-        self, spark: SparkSession, root: str, horizon_days: int = HORIZON_DAYS, compact_every: int = 50
+        self, spark: SparkSession, root: str, horizon_days: int = HORIZON_DAYS, compact_every: int = 50,
+        part_width: int = PartedTable.width,
     ):
         self.spark = spark
         self.compact_every = compact_every
         self.horizon_days = horizon_days
-        self.versions = AppendLog(spark, f"{root}/kept_versions")
+        self.versions = PartedTable(spark, f"{root}/kept_versions", "payment_id", part_width)
         self.deltas = AppendLog(spark, f"{root}/day_deltas")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -98,11 +96,9 @@ class DailyRevenueSink:
             new = latest_version(
                 kept.select("payment_id", "last_update", "payment_date", "amount"), "payment_id", "last_update"
             )
-            # Versions of earlier batches only: a replayed batch may already have appended its own.
-            stored = self.versions.read(VERSIONS_SCHEMA).where(F.col("batch_id") < batch_id).drop("batch_id")
-            old = latest_version(
-                stored.join(new.select("payment_id"), "payment_id", "left_semi"), "payment_id", "last_update"
-            )
+            parts = self.versions.parts(new)
+            before = self.versions.version_before(batch_id)
+            old = self.versions.current(parts, before) if before else new.limit(0)
             olds = old.select(*[F.col(c).alias(f"old_{c}") for c in old.columns])
             paired = new.join(olds, new.payment_id == olds.old_payment_id, "left")
             wins = paired.where(F.col("old_last_update").isNull() | (F.col("last_update") > F.col("old_last_update")))
@@ -119,14 +115,13 @@ class DailyRevenueSink:
                 .groupBy("day")
                 .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("payments").alias("payments"))
             )
-            if not self.versions.has_batch(batch_id):
-                self.versions.append(winners.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+            kept_on = old.join(winners.select("payment_id"), "payment_id", "left_anti")
+            self.versions.replace(parts, kept_on.unionByName(winners), last_key=batch_id, after=before)
             seen = max([d for d in (prior_max, batch_max) if d is not None], default=None)
             self.deltas.append(delta, batch_id, extra=seen)
         finally:
             batch.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.versions.compact(VERSIONS_SCHEMA, lambda rows: latest_version(rows, "payment_id", "last_update"))
             self.deltas.compact(DELTAS_SCHEMA)
 
 

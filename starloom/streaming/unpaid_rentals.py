@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.operators.versions import latest_version
 from starloom.sources.store import AppendLog
 
 DAYS_TO_PAY = 30
@@ -35,6 +36,11 @@ def rental_states(rentals: DataFrame, payments: DataFrame) -> DataFrame:
         F.max("rental").alias("rental"), F.min("paid").alias("first_paid"), F.max("paid").alias("last_paid"))
 
 
+def newest_states(states: DataFrame) -> DataFrame:
+    """Each rental's state as the latest batch left it."""
+    return latest_version(states, "rental_id", "batch_id")
+
+
 def start_unpaid_rentals_stream(rentals: DataFrame, payments: DataFrame, root: str, checkpoint: str,
                                 compact_every: int = 50) -> StreamingQuery:
     """Process what both feeds hold now into the states stored under ``root``."""
@@ -44,7 +50,7 @@ def start_unpaid_rentals_stream(rentals: DataFrame, payments: DataFrame, root: s
         if not log.has_batch(batch_id):
             log.append(changed.select("rental_id", "rental.*", "first_paid", "last_paid", F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
         if (batch_id + 1) % compact_every == 0:
-            log.compact(STATE_SCHEMA)
+            log.compact(STATE_SCHEMA, newest_states)
 
     return (
         rental_states(rentals, payments).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -56,11 +62,9 @@ def unpaid_rentals(spark: SparkSession, root: str) -> DataFrame:
     """Decided rentals without a payment that arrived by the deadline."""
     states = AppendLog(spark, f"{root}/rental_states").read(STATE_SCHEMA)
     feed_is_at = states.agg(F.max("last_paid")).scalar()
-    columns = [*RENTAL, "first_paid"]
-    newest = states.groupBy("rental_id").agg(*[F.max_by(c, "batch_id").alias(c) for c in columns])
     deadline = F.col("rental_date") + F.expr(f"INTERVAL {DAYS_TO_PAY * 24} HOURS")
     return (
-        newest.withColumn("deadline", deadline)
+        newest_states(states).withColumn("deadline", deadline)
         .where((F.col("deadline") < feed_is_at) & (F.col("first_paid").isNull() | (F.col("first_paid") > F.col("deadline"))))
         .select("rental_id", "customer_id", "inventory_id", "rental_date", "deadline")
     )

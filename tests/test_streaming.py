@@ -5,12 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
-from pyspark.sql import functions as F
-
 from helpers import base_tables, payment, tiny_sources
 from starloom.sources.raw import RAW_SCHEMAS
-from starloom.streaming.daily_revenue import DailyRevenueSink, daily_revenue, within_horizon
-from starloom.streaming.fact_stream import FactStreamSink, current_fact
+from starloom.sources.store import AppendLog
+from starloom.streaming.daily_revenue import DailyRevenueSink, daily_revenue, start_daily_revenue_stream, within_horizon
+from starloom.streaming.fact_stream import FactStreamSink, current_fact, read_feed, start_fact_stream
+from starloom.streaming.unpaid_rentals import STATE_SCHEMA, start_unpaid_rentals_stream, unpaid_rentals
 
 D = dt.datetime(2001, 1, 1, 10)
 
@@ -44,13 +44,10 @@ def test_corrections_replace_and_replays_do_not_double(spark, scratch):
     sink = DailyRevenueSink(spark, scratch)
     sink(_batch(spark, [payment(1, 1, 1, 2.0, D), payment(2, 1, 1, 3.0, D)]), 0)
     late = _batch(spark, [payment(1, 1, 1, 5.0, D, arrived=D + dt.timedelta(days=1))])
-    # A stop after the versions were appended, then the replay of the same batch.
-    sink.versions.append(
-        late.select("payment_id", "last_update", "payment_date", "amount").withColumn(
-            "batch_id", F.lit(1).cast("bigint")
-        ),
-        1,
-    )
+    # A stop after the versions were stored, then the replay of the same batch.
+    stored = sink.versions.current()
+    changed = late.select(stored.columns).unionByName(stored.where("payment_id = 2"))
+    sink.versions.replace(sink.versions.parts(changed), changed, last_key=1)
     sink(late, 1)
     sink(late, 1)
     assert _revenue(spark, scratch) == [(D.date(), decimal.Decimal("8.00"), 2)]
@@ -70,8 +67,6 @@ def test_fact_sink_upserts_and_skips_replayed_batches(spark, scratch):
 
 
 def test_compaction_keeps_rows_batches_and_state(spark, scratch):
-    from starloom.sources.store import AppendLog
-
     log = AppendLog(spark, scratch)
     schema = "k long, v long"
     for b in range(3):
@@ -90,3 +85,43 @@ def test_daily_sink_with_compaction_every_batch(spark, scratch):
     sink(_batch(spark, [payment(1, 1, 1, 2.0, D), payment(2, 1, 1, 3.0, D)]), 0)
     sink(_batch(spark, [payment(1, 1, 1, 5.0, D, arrived=D + dt.timedelta(days=1))]), 1)
     assert _revenue(spark, scratch) == [(D.date(), decimal.Decimal("8.00"), 2)]
+
+
+def test_daily_sink_leaves_other_parts_in_use(spark, scratch):
+    sink = DailyRevenueSink(spark, scratch, part_width=10)
+    sink(_batch(spark, [payment(1, 1, 1, 2.0, D), payment(25, 1, 1, 3.0, D)]), 0)
+    untouched = set(sink.versions.current([2]).inputFiles())
+    sink(_batch(spark, [payment(2, 1, 1, 5.0, D)]), 1)
+    assert set(sink.versions.current([2]).inputFiles()) == untouched
+    assert _revenue(spark, scratch) == [(D.date(), decimal.Decimal("10.00"), 3)]
+
+
+def _run_twice(spark, scratch, start, early, late):
+    """Start a stream on two slices of its feeds, one after the other, from the same checkpoint."""
+    for rows in (early, late):
+        for table, values in rows.items():
+            spark.createDataFrame(values, RAW_SCHEMAS[table]).write.mode("append").parquet(f"{scratch}/{table}")
+        start({t: read_feed(spark, f"{scratch}/{t}", t) for t in rows}).awaitTermination()
+
+
+def test_payment_streams_go_on_after_a_restart(spark, scratch):
+    src = tiny_sources(spark, **base_tables())
+    early = {"payments": [payment(1, 7001, 8001, 2.0, D), payment(2, 7002, 8002, 3.0, D)]}
+    late = {"payments": [payment(1, 7001, 8001, 9.0, D, arrived=D + dt.timedelta(days=1)), payment(1, 7001, 8001, 2.0, D)]}
+    _run_twice(spark, f"{scratch}/a", lambda f: start_fact_stream(spark, f["payments"], src, f"{scratch}/fact", f"{scratch}/c1"), early, late)
+    _run_twice(spark, f"{scratch}/b", lambda f: start_daily_revenue_stream(f["payments"], f"{scratch}/daily", f"{scratch}/c2"), early, late)
+    assert {r.payment_id: r.sales_amount for r in current_fact(spark, f"{scratch}/fact").collect()} == {
+        1: decimal.Decimal("9.00"), 2: decimal.Decimal("3.00")}
+    assert _revenue(spark, f"{scratch}/daily") == [(D.date(), decimal.Decimal("12.00"), 2)]
+
+
+def test_unpaid_rentals_with_compaction(spark, scratch):
+    def rental(key, day):
+        return (key, D + dt.timedelta(days=day), 9001, 7001, None, 501, D)
+
+    early = {"rentals": [rental(1, 0), rental(2, 0)], "payments": [payment(1, 7001, 1, 2.0, D + dt.timedelta(days=3))]}
+    late = {"rentals": [rental(3, 50)], "payments": [payment(2, 7001, 3, 2.0, D + dt.timedelta(days=60)), payment(3, 7001, 2, 2.0, D + dt.timedelta(days=40))]}
+    _run_twice(spark, f"{scratch}/feeds", lambda f: start_unpaid_rentals_stream(
+        f["rentals"], f["payments"], f"{scratch}/out", f"{scratch}/checkpoint", compact_every=1), early, late)
+    assert [r.rental_id for r in unpaid_rentals(spark, f"{scratch}/out").collect()] == [2]
+    assert AppendLog(spark, f"{scratch}/out/rental_states").read(STATE_SCHEMA).count() == 3

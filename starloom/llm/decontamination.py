@@ -8,7 +8,8 @@ diagonals; a band with fewer holds no such passage.  The others are verified by
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Iterable, Iterator
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.text import stored
+
 Q = 12
 EDIT_RATE = 0.05
-MOST_CHARACTERS = 20_000_000
+#: Characters of a benchmark that are searched for at once.
+BLOCK_CHARACTERS = 4_000_000
 _FILTER_BITS = 23
 _BASE = 0x9E3779B97F4A7C15
 _BATCH = 1 << 21
@@ -68,13 +72,9 @@ def build_index(benchmark: DataFrame, key: str = "item_id", text: str = "text",
     """The index of a benchmark, which is sent to every task.
 
     An item allows ``edit_rate`` of its length in edits, fewer if a match would not have to share a q-gram then.
-    Items that repeat or have fewer than 12 letters and digits are left out.  Raises ``ValueError`` if the
-    texts together have more than 20 million characters.
+    Items that repeat or have fewer than 12 letters and digits are left out.  ``index_blocks`` takes benchmarks of any size.
     """
     rows = benchmark.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null and text is not null")
-    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > MOST_CHARACTERS:
-        raise ValueError(f"the benchmark has {size} characters; the limit is {MOST_CHARACTERS}")
     distinct = sorted({(r["key"], (c := _codes(r["text"]))[c > 0].tobytes()) for r in rows.collect()})
     items = [(k, np.frombuffer(c, np.uint32)) for k, c in distinct if len(c) >= 4 * Q]
     lengths = np.array([len(c) for _, c in items], np.int64)
@@ -89,6 +89,18 @@ def build_index(benchmark: DataFrame, key: str = "item_id", text: str = "text",
                  np.concatenate([np.empty(0, np.int64), *[np.arange(len(g)) for g in grams]])[order], known)
 
 
+def index_blocks(benchmark: DataFrame, key: str = "item_id", text: str = "text", edit_rate: float = EDIT_RATE,
+                 block_characters: int = BLOCK_CHARACTERS) -> Iterator[Index]:
+    """Indexes that together hold a benchmark of any size, each built when it is asked for.
+
+    Items are dealt to blocks by a hash, twice as many blocks as ``block_characters`` calls for, if one isn't enough.
+    """
+    size = benchmark.agg(F.sum(F.length(text))).first()[0] or 0
+    blocks = 1 if size <= block_characters else -(-2 * size // block_characters)
+    for block in range(blocks):
+        yield build_index(benchmark.where(F.pmod(F.xxhash64(key, text), F.lit(blocks)) == block), key, text, edit_rate)
+
+
 def align(item: np.ndarray, region: np.ndarray, band: int) -> tuple[int, int]:
     """Fewest edits between the item and a part of the region, and where that part ends.
 
@@ -160,3 +172,15 @@ def passages(text: str | Column, index: Index) -> Column:
         return pd.Series([[dict(zip(("item_id", "start", "end", "edits"), p, strict=True)) for p in found] for found in out], dtype=object)
 
     return of(text)
+
+
+def find_benchmark(docs: DataFrame, key: str, indexes: Iterable[Index], text: str = "text") -> DataFrame:
+    """``key`` and ``item_id``, ``start``, ``end`` and ``edits`` of every passage; the documents are searched once for each index."""
+    return reduce(DataFrame.unionByName, [docs.select(key, F.inline(passages(text, index))) for index in indexes])
+
+
+def without_benchmark(docs: DataFrame, indexes: Iterable[Index], text: str = "text") -> DataFrame:
+    """The documents without any passage.  What one index leaves is stored before the next, so that a task holds one at a time."""
+    for i, index in enumerate(indexes):
+        docs = (stored(docs) if i else docs).where(F.size(passages(text, index)) == 0)
+    return docs

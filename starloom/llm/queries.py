@@ -84,8 +84,8 @@ def pseudonymize_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every place in a document that holds a benchmark item, with up to one edit in twenty characters."""
-    index = decontamination.build_index(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return documents(spark, sf_dir).select("doc_id", F.inline(decontamination.passages("text", index)))
+    indexes = decontamination.index_blocks(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return decontamination.find_benchmark(documents(spark, sf_dir), "doc_id", indexes)
 
 
 def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -135,9 +135,9 @@ def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, and by which rule."""
+    """Whether each page's URL is allowed or blocked, and by which rule; hosts with an unwanted word are listed."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
-    return url_filter.judge_urls(pages, URL_RULES).drop("url")
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.unwanted_hosts(pages)).drop("url")
 
 
 def verify_rows(rows: DataFrame, fields: list[str], claimed: list[str], group: str = "lang", key: str = "doc_id") -> DataFrame:

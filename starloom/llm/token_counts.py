@@ -20,18 +20,20 @@ from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LINE = re.compile(rb"[^\n]*\n|[^\n]+\Z")
-#: White space longer than this is encoded in parts, as the tokenizer's pattern can't match it at once.
-_LONG_SPACE = re.compile(r"(\s{500000})")
+#: Very long white space, which the tokenizer's pattern can't match.  By that pattern it is one piece, without its last
+#: character if other text follows.
+_LONG_SPACE = re.compile(r"((?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}(?:(?=[^\S\x1c-\x1f][\S\x1c-\x1f])|\Z))")
 
 
 @cache
-def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The tokenizer of a rank file's content, and each token's length in bytes."""
+def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """The tokenizer of a rank file's content, one that takes any text as a single piece, and each token's length in bytes."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     lengths = np.zeros(max(table.values()) + 1, np.int64)
     for token, rank in table.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}), lengths
+    pieces, single = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=table, special_tokens={}) for p in (SPLIT, r"[\s\S]+"))
+    return pieces, single, lengths
 
 
 def lines(text: bytes) -> np.ndarray:
@@ -41,8 +43,9 @@ def lines(text: bytes) -> np.ndarray:
 
 def token_starts(text: str, ranks: bytes) -> np.ndarray:
     """The first byte of each token of the whole text."""
-    encoding, lengths = _encoding(ranks)
-    sizes = lengths[[token for part in _LONG_SPACE.split(text) if part for token in encoding.encode_ordinary(part)]]
+    pieces, single, lengths = _encoding(ranks)
+    parts = enumerate(_LONG_SPACE.split(text))  # every second one is long white space
+    sizes = lengths[[token for i, part in parts for token in (single if i % 2 else pieces).encode_ordinary(part)]]
     return np.cumsum(sizes) - sizes
 
 

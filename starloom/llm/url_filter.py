@@ -88,33 +88,47 @@ def host_and_path(url: str | Column) -> tuple[Column, Column]:
     return ascii_lower(F.regexp_extract(whole(url), pattern, 1)), F.regexp_extract(whole(url), pattern, 2)
 
 
-def _keys(lengths: list[int]) -> Column:
-    """Every key that can decide a URL: its host and parent domains, each with the path's beginnings of these lengths."""
+def _domains(depth: int) -> Column:
+    """The host and its parent domains, those of up to ``depth`` labels."""
     labels = F.split("host", r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    n = F.size(labels)
+    return F.transform(F.sequence(F.greatest(F.lit(1), n - (depth - 1)), n), lambda i: F.array_join(F.slice(labels, i, n), "."))
+
+
+def _keys(lengths: list[int], depth: int) -> Column:
+    """Every key that a rule for a URL can have: its domains, each with the path's beginnings of these lengths."""
     return F.array_distinct(F.flatten(F.transform(
-        domains, lambda d: F.array(*[F.concat(d, F.substring("path", 1, n)) for n in lengths]))))
+        _domains(depth), lambda d: F.array(*[F.concat(d, F.substring("path", 1, n)) for n in lengths]))))
+
+
+def unwanted_hosts(pages: DataFrame, url: str = "url", words: tuple[str, ...] = UNWANTED_WORDS) -> DataFrame:
+    """``host``: the hosts of ``pages`` that have one of the words between dots or hyphens."""
+    host, _ = host_and_path(url)
+    return pages.select(host.alias("host")).where(F.col("host").rlike(rf"(^|[.-])({'|'.join(words)})([.-]|$)")).distinct()
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", unwanted: tuple[str, ...] = UNWANTED_WORDS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], listed: DataFrame, url: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
 
     The longest rule that fits decides; ``rule`` names it as host and path.  Without one, ``rule`` is null, and a
-    host with an unwanted word is blocked, any other URL allowed.  Columns of ``pages`` with these names are replaced.
+    URL is blocked if its host or a parent domain is in the column ``host`` of ``listed`` (lower case, nulls are passed over), else
+    allowed.  Columns of ``pages`` with these names are replaced.
     """
     host, path = host_and_path(url)
     added = ["host", "path", "rule", "verdict"]
-    lengths = sorted({0, *(len(r.path) for r in rules)}, reverse=True)
+    lengths = sorted({len(r.path) for r in rules} or {0}, reverse=True)
     urls = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
-    universe = stored(urls.select("host", "path").select(F.explode(_keys(lengths)).alias("key"), "host").distinct())
-    given = pages.sparkSession.createDataFrame([(r.host + r.path, r.verdict) for r in rules], "key string, verdict string")
-    word = rf"(^|[.-])({'|'.join(unwanted)})([.-]|$)"
-    hosts = universe.where((F.col("key") == F.col("host")) & F.col("host").rlike(word)).select("key")
-    is_rule = cascade(given, universe)
-    is_blocked = cascade(given.where("verdict = 'block'").select("key").unionByName(hosts), universe)
-    fitting = F.filter(_keys(lengths), is_rule)
+    rule_depth = max([r.host.count(".") + 1 for r in rules], default=1)
+    listed = listed.select(F.col("host").alias("key")).where("key is not null")
+    list_depth = listed.agg(F.max(F.size(F.split("key", r"\.")))).first()[0] or 1
+    given = pages.sparkSession.createDataFrame([(r.host + r.path,) for r in rules], "key string")
+    places = stored(urls.select("host", "path").distinct())
+    is_rule = cascade(given, places.select(F.explode(_keys(lengths, rule_depth)).alias("key")))
+    is_listed = cascade(listed, places.select("host").distinct().select(F.explode(_domains(list_depth)).alias("key")))
+    fitting = F.filter(_keys(lengths, rule_depth), is_rule)
     longest = F.array_max(F.transform(fitting, lambda k: F.struct(F.length(k).alias("length"), k.alias("key"))))["key"]
     judged = urls.withColumn("rule", longest)
-    blocked = is_blocked(F.coalesce("rule", "host"))
+    by_rule = F.col("rule").isin([r.host + r.path for r in rules if r.verdict == "block"])
+    blocked = F.when(F.col("rule").isNotNull(), by_rule).otherwise(F.exists(_domains(list_depth), is_listed))
     return judged.withColumn("verdict", F.when(blocked, "block").otherwise("allow")).select(
         *[F.col("row")[c].alias(c) for c in pages.columns if c not in added], *added)

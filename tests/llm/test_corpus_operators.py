@@ -182,10 +182,20 @@ def test_longest_rule_decides(spark):
     rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "a.org", "/x/")]
     urls = ["http://A.org/x/1?q", "http://b.a.org/y", "http://ba.org/x/", "http://casino-win.com/", "http://a.org", None, "none", "http://"]
     pages = spark.createDataFrame([(i, u, "own") for i, u in enumerate(urls)], "page_id int, url string, host string")
-    got = [(r.host, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).orderBy("page_id").collect()]
+    listed = url_filter.unwanted_hosts(pages)
+    got = [(r.host, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules, listed).orderBy("page_id").collect()]
     assert got == [("a.org", "a.org/x/", "block"), ("b.a.org", "org/", "allow"), ("ba.org", "org/", "allow"),
                    ("casino-win.com", None, "block"), ("a.org", None, "allow"), *[("", None, "allow")] * 3]
-    assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+    assert url_filter.judge_urls(pages.limit(0), rules, listed).count() == 0
+
+
+def test_listed_hosts_block_their_subdomains(spark):
+    hosts = [*(f"h{i}.net" for i in range(2000)), "a.h1.net", "b.a.h2001.net", "h20010.net", "net", "", "a." * 3000 + "h7.net"]
+    pages = spark.createDataFrame([(f"http://{h}/",) for h in hosts], "url string")
+    listed = spark.createDataFrame([(f"h{i}.net",) for i in range(0, 2000) if i % 3 == 1] + [("a.h2001.net",), ("elsewhere.org",), (None,)], "host string")
+    known = {r.host for r in listed.collect()}
+    got = {r.host: r.verdict for r in url_filter.judge_urls(pages, [], listed).collect()}
+    assert got == {h: "block" if any(h == k or h.endswith(f".{k}") for k in known if k) else "allow" for h in hosts}
 
 
 def test_languages_of_held_out_texts(spark, odd_rows, no_rows):
@@ -269,6 +279,12 @@ def test_benchmark_passages_with_edits(spark, odd_rows):
     for (item, start), found in zip(truth, decontamination.find_passages(texts, index), strict=True):
         assert [p[0] for p in found] == [item] and abs(found[0][1] - start) <= 4 and found[0][3] <= 5
     assert decontamination.find_passages([" ".join(rng.choices(words, k=4000)), None, ""], index) == [[], [], []]
+    docs = spark.createDataFrame([*enumerate(texts), (100, words[0]), (101, None)], "doc_id long, text string")
+    whole = decontamination.find_benchmark(docs, "doc_id", [index])
+    blocks = list(decontamination.index_blocks(benchmark, block_characters=1500))
+    assert len(blocks) > 2 and max(len(b.items) for b in blocks) < 20
+    assert sorted(decontamination.find_benchmark(docs, "doc_id", blocks).collect()) == sorted(whole.collect()) and whole.count() == 20
+    assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, blocks).collect()) == [100, 101]
     got = odd_rows.select(decontamination.passages("text", index).alias("p")).collect()
     assert len(got) == 9 and not any(r.p for r in got)
     assert decontamination.find_passages(texts, decontamination.build_index(benchmark.limit(0))) == [[]] * 20
@@ -282,6 +298,10 @@ def test_section_tokens_add_up(odd_rows):
     assert "".join(text[s[1]:s[2]] for s in found) == text and [s[0] for s in found] == list(range(5))
     assert sum(s[3] for s in found) == len(token_counts.token_starts(text, ranks))
     assert token_counts.section_tokens(" " * 1_200_000 + "a", ranks)[0][2] == 1_200_001
+    pieces = token_counts._encoding(ranks)[0]
+    for text in ("a" + " \n\t" * 50_000 + " b  c", "x" + " " * 150_000, "\n" * 120_000 + "\x1c y", " " * 99_999 + "end"):  # the pattern still takes these
+        sizes = [len(pieces.decode_single_token_bytes(t)) for t in pieces.encode_ordinary(text)]
+        assert token_counts.token_starts(text, ranks).tolist() == np.cumsum([0, *sizes[:-1]]).tolist()
     got = {r.doc_id: r.s for r in odd_rows.select("doc_id", token_counts.count_section_tokens("text", ranks).alias("s")).collect()}
     assert got[0] == got[1] == [] and len(got[2]) == 1 and got[4][0].tokens >= 60_000
 

@@ -39,9 +39,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without a passage of the benchmark."""
-    index = decontamination.build_index(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    found = docs.select(F.struct("*").alias("row"), decontamination.passages("text", index).alias("found"))
-    return found.where(F.size("found") == 0).select(columns(docs))
+    return decontamination.without_benchmark(docs, decontamination.index_blocks(spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,17 @@ def test_nothing_is_stored_that_saves_nothing():
     assert cuboid_choice.choose({"a,b": 5, "a": 5, "b": 5, "": 5}) == (["a,b"], dict.fromkeys(["a,b", "a", "b", ""], "a,b"))
 
 
+def test_cells_are_counted_without_making_them(spark, monkeypatch):
+    rows = [(c, d, m, r, s, t, 100) for c, d, m, r, s, t in [
+        ("A", 1, 1, "G", "X", "one"), ("A", 31, 1, "G", "X", "one"), ("A", 1, 2, "G", "Y", "one"), (None, 1, 12, None, "X", "two"), ("", 1, 12, "G", "X", None)]]
+    cells = spark.createDataFrame(rows, "customer_city string, day short, month short, rating string, store_city string, title string, cents long")
+    kept = []
+    monkeypatch.setattr(cuboid_choice, "materialize", lambda df: kept.append(df.count()) or df)
+    names = [c for n in range(7) for c in combinations(cuboid_choice.ATTRIBUTES, n)]
+    assert cuboid_choice.count_cells(cells) == {",".join(c): len({tuple(r[cuboid_choice.ATTRIBUTES.index(a)] for a in c) for r in rows}) for c in names}
+    assert sum(kept) <= len(rows)
+
+
 def test_stored_groupings(spark, sf001, scratch):
     con = duck(sf001)
     expected = dict(con.sql(f"SELECT name, count(*) FROM ({cuboid_choice.GROUPING_CELLS_SQL}) GROUP BY name").fetchall())

@@ -6,7 +6,9 @@ summed to one row per month and combination of attributes first, so the groups a
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,46 +32,79 @@ def monthly_profiles(star: Star) -> DataFrame:
         "month", *ATTRIBUTES).agg(F.sum("revenue").cast(MONEY).alias("revenue"))
 
 
-def _groups(attributes: list[str], most: int) -> Column:
-    """All groups a row is in, each with its name and number of attributes."""
-    def name(chosen: tuple[str, ...]) -> Column:
-        parts = [F.concat(F.lit(f"{a}="), F.coalesce(F.col(a).cast("string"), F.lit("null"))) for a in chosen]
-        return F.struct(F.concat_ws("; ", *parts).alias("driver"), F.lit(len(chosen)).alias("fixed"))
+def _in_groups(rows: DataFrame, attributes: list[str], most: int, always: str | None = None) -> DataFrame:
+    """Each row once for every group it is in: ``fixed`` has a bit for each attribute that the group fixes, the others are null.
 
-    return F.array(*[name(chosen) for n in range(1, most + 1) for chosen in combinations(attributes, n)])
+    All groups fix the attribute ``always``, if given; the rows stay where they lie.
+    """
+    types = dict(rows.dtypes)
+    free = [a for a in attributes if a != always]
+    chosen = [c for n in range(0 if always else 1, most + (0 if always else 1)) for c in combinations(free, n)]
+    groups = F.array(*[F.struct(
+        F.lit(sum(1 << attributes.index(a) for a in (*c, *([always] if always else [])))).alias("fixed"),
+        *[(F.col(a) if a in c else F.lit(None).cast(types[a])).alias(f"{a}_") for a in free]) for c in chosen])
+    others = [c for c in rows.columns if c not in free]
+    return rows.select(*others, F.inline(groups)).withColumnsRenamed({f"{a}_": a for a in free})
+
+
+def _with_key(groups: DataFrame, attributes: list[str]) -> DataFrame:
+    """The groups with a 128-bit hash of what they fix, ``key_1`` and ``key_2``."""
+    nulls = sum((F.col(a).isNull().cast("int") * (1 << i) for i, a in enumerate(attributes)), F.lit(0))
+    return groups.withColumns({f"key_{i}": F.xxhash64(F.lit(i), "fixed", nulls, *attributes) for i in (1, 2)})
+
+
+def _driver(attributes: list[str]) -> Column:
+    """A group's name."""
+    return F.concat_ws("; ", *[
+        F.when(F.col("fixed").bitwiseAND(1 << i) != 0, F.concat(F.lit(f"{a}="), F.coalesce(F.col(a).cast("string"), F.lit("null"))))
+        for i, a in enumerate(attributes)])
 
 
 def change_drivers(profiles: DataFrame, attributes: list[str], most_fixed: int = 3, ranks: int = 5, least_score: float = 0.01) -> DataFrame:
     """For each month the groups whose revenue moved most out of line; no two of a month share a sale.
 
     ``profiles`` has ``month``, the attributes and ``revenue``.  A month is compared with the one before it if both have revenue above 0.
-    Groups are taken in order of their score; of equal ones, that with fewer attributes, then the first by name.
+    Groups are taken in order of their score; of equal ones, that with fewer attributes, then the first by name.  The last attribute should
+    be the one with most values: groups that fix it are summed where its rows lie.
     """
-    profiles = materialize(profiles)
-    totals = profiles.groupBy("month").agg(F.sum("revenue").alias("total")).where("total > 0")
+    profiles = materialize(profiles.select("month", *attributes, (F.col("revenue") * 100).cast("long").alias("cents")))
+    totals = profiles.groupBy("month").agg(F.sum("cents").alias("total")).where("total > 0")
     compared = F.broadcast(materialize(totals.join(  # one row per month
         totals.select(F.add_months("month", 1).alias("month"), F.col("total").alias("total_before")), "month")))
+    none = F.lit(0).cast("long")
     sides = F.array(*[F.struct(day.alias("month"), before.alias("previous"), now.alias("revenue")) for day, before, now in (
-        (F.add_months("month", 1), F.col("revenue"), F.lit(0).cast(MONEY)), (F.col("month"), F.lit(0).cast(MONEY), F.col("revenue")))])
-    rows = materialize(profiles.select(*attributes, F.inline(sides)).join(compared, "month").withColumn("groups", _groups(attributes, most_fixed)))
-    sums = rows.select("month", "previous", "revenue", "total", "total_before", F.inline("groups")).groupBy("month", "driver", "fixed").agg(
-        F.sum("previous").cast(MONEY).alias("previous"), F.sum("revenue").cast(MONEY).alias("revenue"),
-        F.max("total").cast("double").alias("total"), F.max("total_before").cast("double").alias("total_before"))
-    expected = F.col("previous").cast("double") * F.col("total") / F.col("total_before")
-    size = F.abs(F.col("revenue").cast("double")) + F.abs("expected")
-    left = materialize(sums.withColumn("expected", expected).withColumn(
-        "score", F.when(size > 0, (F.col("revenue").cast("double") - F.col("expected")) ** 2 / size).otherwise(0.0)).where(F.col("score") >= least_score))
+        (F.add_months("month", 1), F.col("cents"), none), (F.col("month"), none, F.col("cents")))])
+    *others, last = attributes
+
+    def both_months(rows: DataFrame) -> DataFrame:
+        return rows.select(*[a for a in attributes if a in rows.columns], F.inline(sides)).join(compared.select("month"), "month")
+
+    def summed(groups: DataFrame) -> DataFrame:
+        return groups.groupBy("month", "fixed", *[a for a in attributes if a in groups.columns]).agg(
+            F.sum("previous").alias("previous"), F.sum("revenue").alias("revenue"))
+
+    without_last = profiles.groupBy("month", *others).agg(F.sum("cents").alias("cents"))
+    sums = summed(_in_groups(both_months(profiles.repartition(last)), attributes, most_fixed, last)).unionByName(
+        summed(_in_groups(both_months(without_last), others, most_fixed)), allowMissingColumns=True)
+    before, now = F.col("previous") / 100, F.col("revenue") / 100
+    size = F.abs(now) + F.abs("expected")
+    left = materialize(_with_key(sums.join(compared, "month").withColumn("expected", before * (F.col("total") / 100) / (F.col("total_before") / 100)).withColumn(
+        "score", F.when(size > 0, (now - F.col("expected")) ** 2 / size).otherwise(0.0)).where(F.col("score") >= least_score), attributes).drop("total", "total_before"))
     listed = None
     for rank in range(1, ranks + 1):
-        first = F.min(F.struct((-F.col("score")).alias("score"), "fixed", "driver", "previous", "revenue", "expected")).alias("first")
-        best = materialize(left.groupBy("month").agg(first).select("month", F.lit(rank).alias("rank"), "first.driver", "first.previous",
-                                                                   "first.revenue", "first.expected"))
-        listed = best if listed is None else listed.unionByName(best)
+        highest = F.broadcast(left.groupBy("month").agg(F.max("score").alias("score")))
+        first = F.min_by(F.struct(*left.columns[1:], _driver(attributes).alias("driver")), F.struct(F.bit_count("fixed"), _driver(attributes)))
+        best = materialize(left.join(highest, ["month", "score"]).select(*left.columns).groupBy("month").agg(first.alias("first")).select("month", "first.*"))
+        money = [(F.col(c).cast("decimal(20,0)") / 100).cast(MONEY).alias(c) for c in ("previous", "revenue")]
+        ranked = best.select("month", F.lit(rank).alias("rank"), "driver", *money, "expected")
+        listed = ranked if listed is None else listed.unionByName(ranked)
         if rank < ranks:
             # The sales of the chosen group, and every group that one of them is in.
-            chosen = F.broadcast(best.select("month", F.col("driver").alias("chosen")))
-            taken = rows.join(chosen, "month").where(F.exists("groups", lambda g: g["driver"] == F.col("chosen")))
-            left = materialize(left.join(taken.select("month", F.inline("groups")).select("month", "driver").distinct(), ["month", "driver"], "left_anti"))
+            chosen = F.broadcast(best.select("month", F.col("fixed").alias("chosen"), *[F.col(a).alias(f"chosen_{a}") for a in attributes]))
+            inside = [(F.col("chosen").bitwiseAND(1 << i) == 0) | F.col(a).eqNullSafe(F.col(f"chosen_{a}")) for i, a in enumerate(attributes)]
+            taken = both_months(profiles).join(chosen, "month").where(reduce(and_, inside)).select("month", *attributes).distinct()
+            keys = _with_key(_in_groups(taken, attributes, most_fixed), attributes).select("month", "key_1", "key_2").distinct()
+            left = materialize(left.join(keys, ["month", "key_1", "key_2"], "left_anti").select(*left.columns))
     return listed
 
 

@@ -127,3 +127,15 @@ def test_change_drivers(spark, sf001):
     _, profiles = sql_rows(duck(sf001), change_drivers.MONTHLY_PROFILES_SQL)
     rows = rows_of(jobs.revenue_change_drivers(spark, sf001))
     assert {(*r[:3], round(r[3], 2), round(r[4], 2)) for r in rows} == brute_drivers(profiles) and len(rows) > 100
+
+
+def test_change_drivers_keep_few_sums(spark, monkeypatch):
+    """A month's sales are kept once, not once for each group that they are in."""
+    months = [dt.date(2000, m, 1) for m in (1, 2, 3)]
+    rows = [(m, c, w, None, "G", s, 10 * s + i) for i, m in enumerate(months) for c in ("A", None) for w in (True, False) for s in range(5)]
+    profiles = spark.createDataFrame(rows, "month date, customer_country string, is_weekend boolean, language string, rating string, store_key long, revenue long")
+    kept, materialize = [], change_drivers.materialize
+    monkeypatch.setattr(change_drivers, "materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    found = rows_of(change_drivers.change_drivers(profiles, change_drivers.ATTRIBUTES, least_score=0.0001))
+    assert found and {r[0] for r in found} == set(months[1:]) and kept[0].count() == len(rows)
+    assert not any(kind.startswith("array") for frame in kept for _, kind in frame.dtypes)

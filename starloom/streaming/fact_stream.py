@@ -29,12 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.functions.calendar import date_key
+from starloom.operators.keys import materialize
 from starloom.operators.versions import latest_version
 from starloom.plans.rental import (
     DEFAULT_AS_OF,
     dim_customer,
     dim_date,
-    fact_rows,
     quarantine_rows,
     resolve_payments,
 )
@@ -98,7 +99,7 @@ class FactStreamSink:
         self.dates = AppendLog(spark, f"{root}/dim_date")
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        # The batch feeds three appends; keep it so the stateful step runs once.
+        # The batch is read for its rentals and for its payments; keep it so the stateful step runs once.
         changed = changed.persist()
         try:
             self._apply(changed, batch_id)
@@ -110,41 +111,32 @@ class FactStreamSink:
             self.dates.compact(DATE_SCHEMA, DataFrame.distinct)
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
+        if self.facts.has_batch(batch_id):  # the last of the three appends
+            return
         # Only the batch's own rentals go on to be joined to copies and films.
         rentals = self.src.rentals.join(changed.select("rental_id").distinct(), "rental_id", "left_semi")
-        resolved = resolve_payments(changed, self.src.replace(rentals=rentals), self.customers.select("customer_key"))
+        # Resolved once: facts, quarantine and days are all taken from the stored rows.
+        resolved = materialize(resolve_payments(changed, self.src.replace(rentals=rentals), self.customers.select("customer_key")))
         if not self.dates.has_batch(batch_id):
-            self.dates.append(dim_date(changed), batch_id)
+            self.dates.append(dim_date(resolved), batch_id)
         if not self.quarantine.has_batch(batch_id):
             rejected = quarantine_rows(resolved).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             self.quarantine.append(rejected, batch_id)
-        if not self.facts.has_batch(batch_id):
-            upserts = fact_rows(resolved).join(changed.select("payment_id", "last_update"), "payment_id")
-            deletes = resolved.where(F.col("reason").isNotNull()).select("payment_id", "last_update")
-            changes = upserts.select(
-                "payment_id",
-                F.lit("upsert").alias("op"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-                "last_update",
-                "date_key",
-                "customer_key",
-                "movie_key",
-                "store_key",
-                "sales_amount",
-            ).unionByName(
-                deletes.select(
-                    "payment_id",
-                    F.lit("delete").alias("op"),
-                    F.lit(batch_id).cast("bigint").alias("batch_id"),
-                    "last_update",
-                    F.lit(None).cast("int").alias("date_key"),
-                    F.lit(None).cast("bigint").alias("customer_key"),
-                    F.lit(None).cast("bigint").alias("movie_key"),
-                    F.lit(None).cast("bigint").alias("store_key"),
-                    F.lit(None).cast("decimal(5,2)").alias("sales_amount"),
-                )
-            )
-            self.facts.append(changes, batch_id)
+        valid = F.col("reason").isNull()
+        values = {
+            "date_key": date_key("payment_date"),
+            "customer_key": F.col("customer_id"),
+            "movie_key": F.col("film_id"),
+            "store_key": F.col("store_id"),
+            "sales_amount": F.col("amount"),
+        }
+        self.facts.append(resolved.select(
+            "payment_id",
+            F.when(valid, "upsert").otherwise("delete").alias("op"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            "last_update",
+            *[F.when(valid, value).alias(name) for name, value in values.items()],
+        ), batch_id)
 
 
 def start_fact_stream(

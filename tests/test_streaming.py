@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+from pyspark.sql import functions as F
+
 from helpers import base_tables, payment, tiny_sources
 from starloom.sources.raw import RAW_SCHEMAS
 from starloom.sources.store import AppendLog
+from starloom.streaming import fact_stream
 from starloom.streaming.daily_revenue import DailyRevenueSink, daily_revenue, start_daily_revenue_stream, within_horizon
 from starloom.streaming.fact_stream import FactStreamSink, current_fact, read_feed, start_fact_stream
 from starloom.streaming.unpaid_rentals import STATE_SCHEMA, start_unpaid_rentals_stream, unpaid_rentals
@@ -66,6 +69,19 @@ def test_fact_sink_upserts_and_skips_replayed_batches(spark, scratch):
     assert facts == {1: decimal.Decimal("9.00")}
 
 
+def test_fact_sink_resolves_a_batch_once(spark, scratch, monkeypatch):
+    calls, resolve = spark.sparkContext.accumulator(0), fact_stream.resolve_payments
+
+    def counted(*args):
+        seen = F.udf(lambda key: calls.add(1) or key, "long").asNondeterministic()
+        return resolve(*args).withColumn("payment_id", seen("payment_id"))
+
+    monkeypatch.setattr(fact_stream, "resolve_payments", counted)
+    sink = FactStreamSink(spark, tiny_sources(spark, **base_tables()), scratch)
+    sink(_batch(spark, [payment(1, 7001, 8001, 2.0, D), payment(2, 7002, 8999, 3.0, D)]), 0)
+    assert calls.value == 2 and [r.payment_id for r in current_fact(spark, scratch).collect()] == [1]
+
+
 def test_compaction_keeps_rows_batches_and_state(spark, scratch):
     log = AppendLog(spark, scratch)
     schema = "k long, v long"

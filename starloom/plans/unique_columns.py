@@ -1,13 +1,12 @@
 """Find from the values alone which few columns together identify a table's rows.
 
-Sets of columns are tried by size.  A set is not tried if it holds a smaller one that identifies the rows already, or if its columns
-have too few different values to tell all rows apart.
+Sets of columns are tried by size.  A set is not tried if it holds a smaller one that identifies the rows already.  Most others are
+refuted by two rows that agree among a small class of their values; only sets that pass this are counted over all values.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
-from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +17,49 @@ from starloom.sources.raw import RAW_TABLES, Sources
 Sets = dict[str, list[tuple[str, ...]]]
 
 
-def _values(table: str, columns: tuple[str, ...]) -> Column:
+#: Values fall into so many classes; one of them is searched for repeats first.
+CLASSES = 64
+
+
+def _hashes(columns: tuple[str, ...]) -> list[Column]:
     """A row's values in some columns as a 128-bit hash; nulls differ from every value."""
     cells = [F.col(f"`{c}`") for c in columns]
     nulls = F.concat(*[c.isNull().cast("int").cast("string") for c in cells])
-    return F.struct(F.lit(table).alias("table_name"), F.lit("\n".join(columns)).alias("columns"),
-                    F.xxhash64(F.lit(1), nulls, *cells).alias("a"), F.xxhash64(F.lit(2), nulls, *cells).alias("b"))
+    return [F.xxhash64(F.lit(1), nulls, *cells).alias("a"), F.xxhash64(F.lit(2), nulls, *cells).alias("b")]
+
+
+def _numbered(sets: Sets) -> list[tuple[str, tuple[str, ...]]]:
+    return [(name, columns) for name, tried in sets.items() for columns in tried]
 
 
 def _count_values(tables: dict[str, DataFrame], sets: Sets) -> dict[tuple[str, tuple[str, ...]], int]:
     """How many different values each set of columns has, from one pass over each table."""
-    frames = [tables[name].select(F.inline(F.array(*[_values(name, s) for s in tried]))) for name, tried in sets.items() if tried]
-    if not frames:
+    listed = _numbered(sets)
+    if not listed:
         return {}
-    counts = union_all(frames).distinct().groupBy("table_name", "columns").count()
-    return {(r["table_name"], tuple(r["columns"].split("\n"))): r["count"] for r in counts.collect()}
+    frames = [tables[name].select(F.inline(F.array(*[F.struct(F.lit(listed.index((name, s))).alias("set"), *_hashes(s)) for s in tried])))
+              for name, tried in sets.items() if tried]
+    return {listed[r["set"]]: r["count"] for r in union_all(frames).distinct().groupBy("set").count().collect()}
+
+
+def repeated(tables: dict[str, DataFrame], sets: Sets) -> set[tuple[str, tuple[str, ...]]]:
+    """Sets of columns in which two different rows are seen to agree.
+
+    All rows are read, but only values of one class are compared.  Whatever is found is certain; a set that is not found may still have
+    repeats among the other values.
+    """
+    listed = _numbered(sets)
+    if not listed:
+        return set()
+    frames = []
+    for name, tried in sets.items():
+        if tried:
+            values = F.array(*[F.struct(F.lit(listed.index((name, s))).alias("set"), *_hashes(s)) for s in tried])
+            row = _hashes(tuple(tables[name].columns))[0].alias("row")
+            frames.append(tables[name].select(row, F.inline(F.filter(values, lambda v: F.pmod(v["a"], F.lit(CLASSES)) == 0))))
+    agree = F.min("row") != F.max("row")
+    found = union_all(frames).groupBy("set", "a", "b").agg(agree.alias("agree")).where("agree").select("set").distinct()
+    return {listed[r["set"]] for r in found.collect()}
 
 
 def find_unique_columns(tables: dict[str, DataFrame], most: int = 3) -> dict[str, tuple[int, list[tuple[str, ...]]]]:
@@ -46,21 +73,12 @@ def find_unique_columns(tables: dict[str, DataFrame], most: int = 3) -> dict[str
     for name in rows:
         nulls = tables[name].agg(*[F.count_if(F.col(f"`{c}`").isNull()) for c in tables[name].columns]).first()
         filled[name] = [c for c, n in zip(tables[name].columns, nulls, strict=True) if n == 0]
-    counts: dict[tuple[str, tuple[str, ...]], int] = {}
     found: Sets = {name: [] for name in tables}
-
-    def may_identify(name: str, columns: tuple[str, ...]) -> bool:
-        if any(set(known) <= set(columns) for known in found[name]):
-            return False
-        return len(columns) == 1 or all(
-            counts.get((name, tuple(c for c in columns if c != one)), prod(counts[name, (c,)] for c in columns if c != one))
-            * counts[name, (one,)] >= rows[name] for one in columns)
-
     for size in range(1, most + 1):
-        tried = {name: [s for s in combinations(filled[name], size) if may_identify(name, s)] for name in rows}
-        new = _count_values(tables, tried)
-        counts |= new
-        for (name, columns), n in new.items():
+        tried = {name: [s for s in combinations(filled[name], size) if not any(set(known) <= set(s) for known in found[name])] for name in rows}
+        refuted = repeated(tables, tried)
+        left = {name: [s for s in sets if (name, s) not in refuted] for name, sets in tried.items()}
+        for (name, columns), n in _count_values(tables, left).items():
             if n == rows[name]:
                 found[name].append(columns)
     return {name: (rows.get(name, 0), sorted(found[name])) for name in tables}

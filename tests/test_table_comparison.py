@@ -68,3 +68,12 @@ def test_differences_compare_only_ranges_that_differ(spark):
     assert {tuple(r) for r in differences(old, new, "id", 10).collect()} == {
         (0, "removed", None), (42, "changed", "a"), (43, "changed", "b"), (100, "added", None)}
     assert differences(old, old, "id").count() == 0
+
+
+def test_repeats_refute_most_sets_before_all_values_are_counted(spark, monkeypatch):
+    rows = [(i, i // 2, i // 2 % 500, i % 2) for i in range(4000)]
+    table = spark.createDataFrame(rows, "id long, pair long, few long, side long")
+    counted, count = [], unique_columns._count_values
+    monkeypatch.setattr(unique_columns, "_count_values", lambda tables, sets: counted.append(sets) or count(tables, sets))
+    assert unique_columns.find_unique_columns({"t": table}) == {"t": (4000, [("id",), ("pair", "side")])}
+    assert ("pair",) not in counted[1]["t"] and ("pair", "few") not in counted[2]["t"]
